@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.operators import scoring
+from clickscore.operators import campaigns, cookies, event_time, graph, scoring, sketches, smoothing
 from clickscore.sources import tables
 
 # Reference SQL (DuckDB) for the flagship score, written as two counts and an
@@ -126,3 +126,174 @@ def deduplicated_click_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clicks = tables.click_log(spark, tables_dir).select("cookie", "campId", "isFake", "timestamp")
     return scoring.click_fraud_counts(clicks.dropDuplicates())
+
+
+# --- cookie and campaign behaviour -------------------------------------------
+
+DISTINCT_COOKIES_PER_CAMPAIGN_SQL = """
+SELECT campId AS campaign, count(DISTINCT cookie) AS cookies,
+       count(DISTINCT cookie) FILTER (WHERE isFake) AS fake_cookies
+FROM click_log WHERE campId IS NOT NULL GROUP BY campId
+"""
+
+COOKIE_CLICK_PROFILE_SQL = """
+SELECT cookie, count(*) AS clicks, count(*) FILTER (WHERE isFake) AS fake_clicks,
+       CAST(count(*) FILTER (WHERE isFake) AS DOUBLE) / count(*) AS fake_share,
+       count(DISTINCT campId) AS campaigns, min(seq) AS first_seq, max(seq) AS last_seq
+FROM click_log WHERE cookie IS NOT NULL GROUP BY cookie
+"""
+
+CAMPAIGN_FIRST_FAKE_SQL = """
+WITH keyed AS (SELECT * FROM click_log WHERE campId IS NOT NULL),
+first AS (
+  SELECT campId, min(seq) AS first_fake_seq FROM keyed WHERE isFake GROUP BY campId
+)
+SELECT f.campId AS campaign, f.first_fake_seq,
+       (SELECT count(*) FROM keyed k WHERE k.campId = f.campId AND k.seq < f.first_fake_seq) AS clicks_before,
+       (SELECT k."timestamp" FROM keyed k WHERE k.seq = f.first_fake_seq) AS first_fake_timestamp
+FROM first f
+"""
+
+SCORE_CHANGELOG_SQL = """
+WITH running AS (
+  SELECT seq, campId AS campaign,
+         count(*) OVER w AS t,
+         count(*) FILTER (WHERE isFake) OVER w AS f
+  FROM click_log WHERE campId IS NOT NULL
+  WINDOW w AS (PARTITION BY campId ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT seq, campaign, CAST(f AS DOUBLE) / t AS clickFraud FROM running WHERE f >= 1
+"""
+
+EVENT_TIME_SQL = """
+CASE WHEN regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
+     THEN try_strptime(
+            substr("timestamp", 1, 19) || '.' ||
+            rpad(substr(coalesce(regexp_extract("timestamp", '\\.(\\d+)', 1), ''), 1, 6), 6, '0') ||
+            CASE WHEN "timestamp" LIKE '%Z' THEN '+00:00' ELSE right("timestamp", 6) END,
+            '%Y-%m-%dT%H:%M:%S.%f%z')
+END
+"""
+
+HOURLY_FRAUD_SHARE_SQL = f"""
+WITH timed AS (
+  SELECT campId, isFake, {EVENT_TIME_SQL} AS ev FROM click_log WHERE campId IS NOT NULL
+)
+SELECT campId AS campaign, date_trunc('hour', ev) AS hour, count(*) AS clicks,
+       count(*) FILTER (WHERE isFake) AS fake_clicks,
+       CAST(count(*) FILTER (WHERE isFake) AS DOUBLE) / count(*) AS share
+FROM timed WHERE ev IS NOT NULL GROUP BY 1, 2
+"""
+
+COOKIE_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT cookie, campId, isFake, {EVENT_TIME_SQL} AS ev FROM click_log WHERE cookie IS NOT NULL
+), times AS (
+  SELECT DISTINCT cookie, ev FROM timed WHERE ev IS NOT NULL
+), marked AS (
+  SELECT cookie, ev,
+         CASE WHEN lag(ev) OVER (PARTITION BY cookie ORDER BY ev) IS NULL
+                OR ev - lag(ev) OVER (PARTITION BY cookie ORDER BY ev) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS is_start
+  FROM times
+), numbered AS (
+  SELECT cookie, ev, sum(is_start) OVER (PARTITION BY cookie ORDER BY ev) AS sid FROM marked
+), starts AS (
+  SELECT cookie, sid, min(ev) AS session_start FROM numbered GROUP BY 1, 2
+)
+SELECT t.cookie, s.session_start, max(t.ev) AS session_end, count(*) AS clicks,
+       count(*) FILTER (WHERE t.isFake) AS fake_clicks, count(DISTINCT t.campId) AS campaigns
+FROM timed t JOIN numbered n ON t.cookie = n.cookie AND t.ev = n.ev
+JOIN starts s ON s.cookie = n.cookie AND s.sid = n.sid
+GROUP BY t.cookie, s.session_start
+"""
+
+CLICK_BURSTS_SQL = f"""
+WITH timed AS (
+  SELECT cookie, isFake, {EVENT_TIME_SQL} AS ev FROM click_log WHERE cookie IS NOT NULL
+), t AS (SELECT * FROM timed WHERE ev IS NOT NULL),
+per_time AS (SELECT DISTINCT cookie, ev FROM t),
+counted AS (
+  SELECT p.cookie, p.ev, count(*) AS n, count(*) FILTER (WHERE t.isFake) AS f
+  FROM per_time p JOIN t ON t.cookie = p.cookie AND t.ev >= p.ev AND t.ev < p.ev + INTERVAL 60 SECOND
+  GROUP BY 1, 2
+), best AS (
+  SELECT cookie, arg_max(ev, (n, -epoch_us(ev))) AS burst_start, max(n) AS burst_clicks
+  FROM counted GROUP BY cookie
+)
+SELECT b.cookie, b.burst_start, b.burst_clicks, c.f AS burst_fakes
+FROM best b JOIN counted c ON c.cookie = b.cookie AND c.ev = b.burst_start
+WHERE b.burst_clicks >= 10
+"""
+
+CLICK_AUDIT_SAMPLE_SQL = """
+SELECT * FROM click_log
+WHERE ('0x' || substr(md5('0:' || CAST(seq AS VARCHAR)), 1, 8))::BIGINT < 0.01 * 4294967296
+"""
+
+
+def distinct_cookies_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cookies per campaign, overall and among fake clicks."""
+    return cookies.distinct_cookies_per_campaign(tables.click_log(spark, tables_dir))
+
+
+def cookie_click_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cookie's volume, fake share, campaign spread and seq range."""
+    return cookies.cookie_click_profile(tables.click_log(spark, tables_dir))
+
+
+def cookie_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cookie's sessions split at 30-minute gaps in event time."""
+    return cookies.cookie_sessions(tables.click_log(spark, tables_dir))
+
+
+def click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cookies with at least 10 clicks within one minute of event time."""
+    return cookies.click_bursts(tables.click_log(spark, tables_dir))
+
+
+def campaign_first_fake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each campaign got its first fake click, in arrival order."""
+    return campaigns.campaign_first_fake(tables.click_log(spark, tables_dir))
+
+
+def campaign_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign names that differ only by case, surrounding space or Unicode form."""
+    return campaigns.campaign_key_variants(tables.click_log(spark, tables_dir))
+
+
+def score_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score after each click of a campaign, from its first fake click on."""
+    return campaigns.score_changelog(tables.click_log(spark, tables_dir))
+
+
+def hourly_fraud_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud share per campaign and UTC hour of event time."""
+    return event_time.hourly_fraud_share(tables.click_log(spark, tables_dir))
+
+
+def approx_distinct_cookies_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of distinct cookies per campaign."""
+    return sketches.approx_distinct_cookies_per_campaign(tables.click_log(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distribution of campaign scores."""
+    return sketches.approx_score_quantiles(tables.click_log(spark, tables_dir))
+
+
+def heavy_hitter_campaigns_approx(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
+    """Campaigns drawing more than ``phi`` of all fake clicks."""
+    return sketches.heavy_hitter_campaigns(tables.click_log(spark, tables_dir), phi)
+
+
+def fraud_share_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign shares shrunk toward a beta prior fitted on all campaigns."""
+    counts = scoring.campaign_counts(tables.click_log(spark, tables_dir)).persist()
+    alpha, beta = smoothing.fit_beta_prior(counts)
+    return smoothing.smoothed_shares(counts, alpha, beta)
+
+
+def campaign_cookie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of cookies and campaigns linked by fake clicks."""
+    return graph.campaign_cookie_components(tables.click_log(spark, tables_dir))
