@@ -16,3 +16,11 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions shipped to executors (pandas UDFs, mapInPandas and state
+# functions) are pickled by value, so executors need PySpark but not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

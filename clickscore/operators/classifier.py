@@ -59,8 +59,8 @@ def click_features(clicks: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
           for c in ("cookie_clicks", "cookie_campaigns", "cookie_hour_clicks", "cookie_days",
                     "campaign_clicks", "campaign_cookies", "repeats")],
-        F.length(frac).cast("double").alias("fraction_digits"),
-        F.col("timestamp").rlike(r"[+-]\d{2}:\d{2}$").cast("double").alias("has_offset"),
+        F.coalesce(F.length(frac).cast("double"), F.lit(-1.0)).alias("fraction_digits"),
+        F.coalesce(F.col("timestamp").rlike(r"[+-]\d{2}:\d{2}$").cast("double"), F.lit(0.0)).alias("has_offset"),
         F.coalesce(F.hour(F.col("_event")).cast("double"), F.lit(-1.0)).alias("event_hour"),
         F.col("cookie").isNull().cast("double").alias("cookie_missing"),
         F.col("campId").isNull().cast("double").alias("campaign_missing"),

@@ -173,12 +173,14 @@ def encode_scores(scores: DataFrame, as_binary: bool = False) -> DataFrame:
     return scores.select(key.alias("key"), value.alias("value"))
 
 
-def decode_scores(records: DataFrame) -> DataFrame:
+def decode_scores(records: DataFrame, lenient_score: bool = False) -> DataFrame:
     """Parse score records; keeps every row.
 
     A null value is a deletion marker (``error='deleted'``). A value that is not
     a JSON object with a string ``campaign`` and a numeric ``clickFraud`` gives
     ``error='malformed'``. Escapes are resolved and any number notation accepted.
+    With ``lenient_score`` a numeric ``clickFraud`` is kept even when the
+    campaign field is unusable.
     """
     value = F.col("value")
     parsed = F.from_json(payload_text(value), SCORE_PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
@@ -194,6 +196,7 @@ def decode_scores(records: DataFrame) -> DataFrame:
         *keep,
         payload_text(F.col("key")).alias("key_text"),
         F.when(good, F.variant_get(j["campaign"], "$", "string")).alias("campaign"),
-        F.when(good, F.variant_get(j["clickFraud"], "$", "double")).alias("clickFraud"),
+        F.when(score_ok if lenient_score else good,
+               F.variant_get(j["clickFraud"], "$", "double")).alias("clickFraud"),
         error.alias("error"),
     )

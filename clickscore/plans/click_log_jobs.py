@@ -6,10 +6,14 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.operators import campaigns, cookies, event_time, graph, scoring, sketches, smoothing
+from clickscore.operators import (campaigns, classifier, cookies, event_time, graph, sampling, scoring, sketches,
+                                  smoothing)
+from clickscore.session import new_work_dir
 from clickscore.sources import tables
 
 # Reference SQL (DuckDB) for the flagship score, written as two counts and an
@@ -105,13 +109,6 @@ def global_fraud_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.global_fraud_share(tables.click_log(spark, tables_dir))
 
 
-def fake_click_extract_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fake clicks with their campaign (seq, cookie, campaign, timestamp)."""
-    clicks = tables.click_log(spark, tables_dir)
-    return (scoring.key_by_campaign(scoring.fake_clicks(clicks))
-            .select("seq", "cookie", "campaign", "timestamp"))
-
-
 def top_fraud_campaigns(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k campaigns with the most fake clicks, with counts and score."""
     return scoring.top_fraud_campaigns(tables.click_log(spark, tables_dir), k)
@@ -297,3 +294,48 @@ def fraud_share_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_cookie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of cookies and campaigns linked by fake clicks."""
     return graph.campaign_cookie_components(tables.click_log(spark, tables_dir))
+
+
+# --- review exports, samples and the classifier ------------------------------
+
+
+def export_fake_clicks(clicks: DataFrame, folder: str) -> None:
+    """Write the fake clicks with a campaign to ``folder``, replacing it."""
+    extract = scoring.key_by_campaign(scoring.fake_clicks(clicks)).select("seq", "cookie", "campaign", "timestamp")
+    extract.write.mode("overwrite").parquet(folder)
+
+
+def fake_click_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the fake clicks to a folder and return the export."""
+    folder = os.path.join(new_work_dir(spark, "fake_click_extract"), "extract")
+    export_fake_clicks(tables.click_log(spark, tables_dir), folder)
+    return spark.read.parquet(folder)
+
+
+def click_audit_sample(spark: SparkSession, tables_dir: str, rate: float = 0.01, seed: int = 0) -> DataFrame:
+    """Write a repeatable sample of clicks for label review and return it."""
+    folder = os.path.join(new_work_dir(spark, "click_audit_sample"), "sample")
+    sampling.audit_sample(tables.click_log(spark, tables_dir), rate, seed).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def fake_click_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the fake-click model on labelled clicks outside the held-out fifth,
+    save it with its held-out AUC, and return p_fake for the held-out clicks."""
+    work = new_work_dir(spark, "fake_click_classifier")
+    features = classifier.click_features(tables.click_log(spark, tables_dir)).persist()
+    model = classifier.train(features)
+    model.write().overwrite().save(os.path.join(work, "model"))
+    held_out = features.where(F.col("isFake").isNotNull() & classifier.is_held_out())
+    scored = classifier.score(model, held_out).persist()
+    auc = classifier.held_out_auc(scored)
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
+        os.path.join(work, "metrics"))
+    return scored.select("seq", "p_fake")
+
+
+def generate_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded synthetic clicks, one per click_log row, for load tests: the
+    generated table grows with the real one."""
+    ids = tables.click_log(spark, tables_dir).select(F.col("seq").alias("id"))
+    return sampling.generate_clicks(ids)

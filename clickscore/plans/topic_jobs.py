@@ -180,3 +180,52 @@ def event_time_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition, approximate quantiles of broker time minus event time."""
     decoded = decoded_records(spark, tables_dir).where(F.col("error").isNull())
     return event_time.event_time_lag_quantiles(decoded)
+
+
+CLICK_TABLE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "cookie", "campId", "isFake", "timestamp"]
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "key", "value", "error"]
+
+
+def _new_positions(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of ``rows`` (one per position) whose position ``table`` lacks.
+
+    Only the part of the table inside each partition's offset range of the
+    new rows is compared, and only positions cross the anti-join's shuffle.
+    """
+    spark = rows.sparkSession
+    try:
+        existing = spark.read.parquet(table).select(*topic.POSITION)
+    except Exception:
+        return rows
+    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    overlap = (existing.join(ranges, ["topic", "partition"])
+               .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+               .select(*topic.POSITION))
+    return rows.join(overlap, topic.POSITION, "left_anti")
+
+
+def merge_click_table(records: DataFrame, table: str, quarantine: str) -> None:
+    """Ingest raw records into a typed click table keyed by record position.
+
+    Decodable records are appended to ``table`` when their position is new;
+    undecodable ones go to ``quarantine`` with raw value and reason, again only
+    for new positions. Existing rows are never rewritten, so running again on
+    the same or an overlapping input only adds new positions.
+    """
+    decoded = _with_raw_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    decoded = decoded.persist()
+    try:
+        good = decoded.where(F.col("error").isNull()).select(*CLICK_TABLE_COLUMNS).dropDuplicates(topic.POSITION)
+        bad = decoded.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(topic.POSITION)
+        _new_positions(good, table).write.mode("append").parquet(table)
+        _new_positions(bad, quarantine).write.mode("append").parquet(quarantine)
+    finally:
+        decoded.unpersist()
+
+
+def decode_to_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the input topic into a new click table and return the table."""
+    work = new_work_dir(spark, "decode_to_click_table")
+    table, quarantine = os.path.join(work, "clicks"), os.path.join(work, "quarantine")
+    merge_click_table(_records(spark, tables_dir), table, quarantine)
+    return spark.read.parquet(table)

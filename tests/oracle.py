@@ -22,7 +22,7 @@ def duck_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value

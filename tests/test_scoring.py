@@ -60,7 +60,7 @@ def test_adding_genuine_click_lowers_score(spark):
     (jobs.fake_clicks_per_campaign, jobs.FAKE_CLICKS_PER_CAMPAIGN_SQL),
     (jobs.click_fraud_score_with_zero, jobs.CLICK_FRAUD_SCORE_WITH_ZERO_SQL),
     (jobs.global_fraud_share, jobs.GLOBAL_FRAUD_SHARE_SQL),
-    (jobs.fake_click_extract_frame, jobs.FAKE_CLICK_EXTRACT_SQL),
+    (jobs.fake_click_extract, jobs.FAKE_CLICK_EXTRACT_SQL),
     (jobs.top_fraud_campaigns, jobs.TOP_FRAUD_CAMPAIGNS_SQL),
     (jobs.deduplicated_click_score, jobs.DEDUPLICATED_CLICK_SCORE_SQL),
 ])
