@@ -15,9 +15,14 @@ that stop once the available input is processed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators import codec, scoring
@@ -135,6 +140,49 @@ def start_hourly_share(records: DataFrame, checkpoint: str, folder: str, waterma
             .option("path", folder).outputMode("append").start())
 
 
+CHANGELOG_SCHEMA = "seq long, campaign string, clickFraud double"
+COUNT_STATE_SCHEMA = "total long, fake long"
+
+
+def _changelog_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Continue one campaign's running counts over its clicks in this trigger.
+
+    The trigger's clicks of the campaign are ordered by seq (across all
+    chunks); the state holds the counts before them.
+    """
+    total, fake = state.get if state.exists else (0, 0)
+    chunk = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    if chunk.empty:
+        return
+    flags = chunk["isFake"].fillna(False).astype(bool).to_numpy(np.int64)
+    totals = total + np.arange(1, len(chunk) + 1, dtype=np.int64)
+    fakes = fake + np.cumsum(flags)
+    state.update((int(totals[-1]), int(fakes[-1])))
+    keep = fakes >= 1
+    yield pd.DataFrame({
+        "seq": chunk["seq"].to_numpy(np.int64)[keep],
+        "campaign": key[0],
+        "clickFraud": fakes[keep] / totals[keep],
+    })
+
+
+def changelog_stream(clicks: DataFrame) -> DataFrame:
+    """The score after each click, from a campaign's first fake click on, as a
+    stream. Clicks must arrive in seq order across triggers; within a trigger
+    they are sorted. State is two longs per campaign; a group's clicks within
+    one trigger are held together, so bound the trigger size
+    (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``)."""
+    keyed = scoring.key_by_campaign(clicks).select("campaign", "seq", "isFake")
+    return keyed.groupBy("campaign").applyInPandasWithState(
+        _changelog_step, CHANGELOG_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_changelog(clicks: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the score changelog to a Parquet folder."""
+    return (_writer(changelog_stream(clicks), checkpoint, trigger).format("parquet").option("path", folder)
+            .outputMode("append").start())
+
+
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for queries started with an available-now trigger; re-raise failures."""
     for q in queries if isinstance(queries, list) else [queries]:
