@@ -6,10 +6,12 @@ alpha and beta are fitted by maximum likelihood over all campaigns, and each
 campaign's share is shrunk to (fake + alpha) / (total + alpha + beta).
 
 The fit runs on Spark: campaigns are reduced to distinct (fake, total) pairs
-with a multiplicity, and each step of a zooming grid search evaluates the
-log-likelihood of a grid of candidates for all pairs in ``mapInPandas`` tasks,
-summed by one aggregate. Only the candidate grid and its sums travel to the
-driver.
+with a multiplicity. A coarse grid over (prior mean, prior strength) finds the
+basin, then Newton steps in (log alpha, log beta) with a backtracking line
+search finish the fit. Every evaluation of the log-likelihood, its gradient and
+its Hessian at a batch of candidate points is one ``mapInPandas`` pass over the
+pairs summed by one aggregate; only the candidates and five sums per candidate
+travel between the driver and the tasks.
 """
 
 from __future__ import annotations
@@ -24,65 +26,163 @@ from pyspark.sql import functions as F
 
 # Fallback prior strength when the likelihood keeps rising with alpha + beta.
 FALLBACK_STRENGTH = 1e6
-GRID = 21
-ROUNDS = 14
-LOG_S_RANGE = (math.log(1e-4), math.log(1e9))
-
-
-def _lgamma(x: np.ndarray) -> np.ndarray:
-    """Log-gamma for positive arguments: recurrence up to 8, then Stirling's series."""
-    x = np.asarray(x, dtype=np.float64)
-    shift = np.zeros_like(x)
-    z = x.copy()
-    for _ in range(8):
-        small = z < 8.0
+# Beyond this strength the likelihood is taken to be still rising.
+RUNAWAY_STRENGTH = 1e9
+GRID = 25
+NEWTON_STEPS = 100
+STEP_SIZES = (1.0, 0.5, 0.25, 0.125, 0.0625, 1 / 32, 1 / 128, 1 / 1024)
+HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
+
+
+def _shift_up(x: np.ndarray, below: float):
+    """Shift arguments up to at least ``below``; returns shifted x and the
+    list of (mask, value) recurrence terms applied."""
+    z = np.array(x, dtype=np.float64, copy=True)
+    steps = []
+    while True:
+        small = z < below
         if not small.any():
-            break
-        shift = np.where(small, shift + np.log(np.where(small, z, 1.0)), shift)
+            return z, steps
+        steps.append((small, np.where(small, z, 1.0)))
         z = np.where(small, z + 1.0, z)
+
+
+def lgamma(x: np.ndarray) -> np.ndarray:
+    """log Gamma(x) for x > 0: recurrence up to 10, then Stirling's series."""
+    z, steps = _shift_up(x, 10.0)
     inv = 1.0 / z
     inv2 = inv * inv
     series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680 - inv2 / 1188))))
-    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series - shift
+    out = (z - 0.5) * np.log(z) - z + HALF_LOG_2PI + series
+    for mask, value in steps:
+        out = out - np.where(mask, np.log(value), 0.0)
+    return out
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function for x > 0."""
+    z, steps = _shift_up(x, 10.0)
+    inv = 1.0 / z
+    inv2 = inv * inv
+    out = np.log(z) - 0.5 * inv - inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    for mask, value in steps:
+        out = out - np.where(mask, 1.0 / value, 0.0)
+    return out
+
+
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The trigamma function for x > 0."""
+    z, steps = _shift_up(x, 10.0)
+    inv = 1.0 / z
+    inv2 = inv * inv
+    out = inv + 0.5 * inv2 + inv * inv2 * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * 5 / 66))))
+    for mask, value in steps:
+        out = out + np.where(mask, 1.0 / (value * value), 0.0)
+    return out
+
+
+def _stirling_tail(z: np.ndarray) -> np.ndarray:
+    inv = 1.0 / z
+    inv2 = inv * inv
+    return inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680 - inv2 / 1188))))
+
+
+def log_rising(x: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """log Gamma(x + m) - log Gamma(x), without cancellation for large x.
 
+    For x >= 10 the Stirling forms are subtracted analytically:
+    (x - 1/2) log1p(m / x) + m log(x + m) - m plus the difference of the tails.
+    """
+    x = np.asarray(x, dtype=np.float64)
+    m = np.asarray(m, dtype=np.float64)
+    x, m = np.broadcast_arrays(x, m)
+    big = x >= 10.0
+    xs = np.where(big, x, 10.0)
+    stable = (xs - 0.5) * np.log1p(m / xs) + m * np.log(xs + m) - m + _stirling_tail(xs + m) - _stirling_tail(xs)
+    direct = lgamma(np.where(big, 1.0, x) + m) - lgamma(np.where(big, 1.0, x))
+    return np.where(big, stable, direct)
 
-def _loglik_parts(candidates: np.ndarray):
-    """A mapInPandas function summing each candidate's log-likelihood over pairs."""
-    alphas = candidates[:, 0][None, :]
-    betas = candidates[:, 1][None, :]
+
+def digamma_rising(x: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """digamma(x + m) - digamma(x), without cancellation for large x."""
+    x = np.asarray(x, dtype=np.float64)
+    m = np.asarray(m, dtype=np.float64)
+    x, m = np.broadcast_arrays(x, m)
+    big = x >= 10.0
+    xs = np.where(big, x, 10.0)
+
+    def tail(z):
+        inv2 = 1.0 / (z * z)
+        return inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+
+    stable = np.log1p(m / xs) - 0.5 / (xs + m) + 0.5 / xs - (tail(xs + m) - tail(xs))
+    xd = np.where(big, 1.0, x)
+    direct = digamma(xd + m) - digamma(xd)
+    return np.where(big, stable, direct)
+
+
+def _sums(candidates: np.ndarray):
+    """A mapInPandas function: per candidate (alpha, beta), the partial sums of
+    the log-likelihood, its gradient (2) and Hessian (3) over the pairs."""
+    a = candidates[:, 0][None, :]
+    b = candidates[:, 1][None, :]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(candidates))
+        acc = np.zeros((len(candidates), 6))
         for pdf in batches:
             if pdf.empty:
                 continue
             k = pdf["fake_clicks"].to_numpy(np.float64)[:, None]
             n = pdf["total_clicks"].to_numpy(np.float64)[:, None]
             w = pdf["weight"].to_numpy(np.float64)[:, None]
-            ll = (_lgamma(k + alphas) + _lgamma(n - k + betas) - _lgamma(n + alphas + betas)
-                  - _lgamma(alphas) - _lgamma(betas) + _lgamma(alphas + betas))
-            total += (w * ll).sum(axis=0)
-        yield pd.DataFrame({"i": np.arange(len(candidates)), "ll": total})
+            ll = log_rising(a, k) + log_rising(b, n - k) - log_rising(a + b, n)
+            t_ab, t_nab = trigamma(a + b), trigamma(n + a + b)
+            ga = digamma_rising(a, k) - digamma_rising(a + b, n)
+            gb = digamma_rising(b, n - k) - digamma_rising(a + b, n)
+            haa = trigamma(k + a) - t_nab - trigamma(a) + t_ab
+            hbb = trigamma(n - k + b) - t_nab - trigamma(b) + t_ab
+            hab = t_ab - t_nab
+            for j, term in enumerate((ll, ga, gb, haa, hbb, hab)):
+                acc[:, j] += (w * term).sum(axis=0)
+        yield pd.DataFrame({"i": np.arange(len(candidates)), "ll": acc[:, 0], "ga": acc[:, 1], "gb": acc[:, 2],
+                            "haa": acc[:, 3], "hbb": acc[:, 4], "hab": acc[:, 5]})
 
     return run
 
 
-def _grid(mu_lo, mu_hi, s_lo, s_hi):
-    mus = np.linspace(mu_lo, mu_hi, GRID)
-    ss = np.linspace(s_lo, s_hi, GRID)
-    logit_mu, log_s = np.meshgrid(mus, ss, indexing="ij")
-    mu = 1.0 / (1.0 + np.exp(-logit_mu.ravel()))
-    s = np.exp(log_s.ravel())
-    return np.column_stack([mu * s, (1 - mu) * s]), logit_mu.ravel(), log_s.ravel()
+def _evaluate(pairs: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """Rows (ll, ga, gb, haa, hbb, hab) per candidate, summed on Spark."""
+    parts = pairs.mapInPandas(_sums(candidates), "i long, ll double, ga double, gb double, haa double, "
+                                                 "hbb double, hab double")
+    totals = parts.groupBy("i").agg(*[F.sum(c).alias(c) for c in ("ll", "ga", "gb", "haa", "hbb", "hab")])
+    out = np.zeros((len(candidates), 6))
+    for r in totals.collect():
+        out[r["i"]] = [r["ll"], r["ga"], r["gb"], r["haa"], r["hbb"], r["hab"]]
+    return out
+
+
+def _newton_direction(alpha: float, beta: float, s: np.ndarray) -> np.ndarray:
+    """Ascent direction in (log alpha, log beta) from sums at (alpha, beta)."""
+    _ll, ga, gb, haa, hbb, hab = s
+    g = np.array([alpha * ga, beta * gb])
+    h = np.array([[alpha * alpha * haa + alpha * ga, alpha * beta * hab],
+                  [alpha * beta * hab, beta * beta * hbb + beta * gb]])
+    try:
+        step = -np.linalg.solve(h, g)
+        if float(step @ g) > 0:
+            return step
+    except np.linalg.LinAlgError:
+        pass
+    return g / max(1.0, float(np.linalg.norm(g)))
 
 
 def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
-    """Fit (alpha, beta) by maximum likelihood over campaign counts.
+    """Fit (alpha, beta) by maximum likelihood over campaign counts
+    (``fake_clicks`` out of ``total_clicks``).
 
-    The search works in (logit of the prior mean, log of alpha + beta) and
-    narrows the grid around the best point each round. If the best strength
-    stays at the top of its range, the likelihood is still rising there and the
-    prior falls back to the pooled share with strength 1e6.
+    If the fit runs off to ever larger alpha + beta, the likelihood keeps
+    rising with the prior strength and the prior falls back to the pooled share
+    with strength 1e6.
     """
     pairs = (counts.groupBy("fake_clicks", "total_clicks").agg(F.count(F.lit(1)).alias("weight"))
              .select(F.col("fake_clicks").cast("double"), F.col("total_clicks").cast("double"),
@@ -91,28 +191,39 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     try:
         pooled = pairs.agg((F.sum(F.col("fake_clicks") * F.col("weight"))
                             / F.sum(F.col("total_clicks") * F.col("weight"))).alias("p")).first()["p"]
-        if pooled is None:
+        if pooled is None or pooled <= 0.0 or pooled >= 1.0:
             return float("nan"), float("nan")
-        eps = 1e-9
-        centre = math.log(max(pooled, eps) / max(1 - pooled, eps))
-        mu_lo, mu_hi = centre - 12.0, centre + 12.0
-        s_lo, s_hi = LOG_S_RANGE
-        best_mu = best_s = None
-        for _ in range(ROUNDS):
-            cands, lmu, ls = _grid(mu_lo, mu_hi, s_lo, s_hi)
-            sums = pairs.mapInPandas(_loglik_parts(cands), "i long, ll double")
-            totals = sums.groupBy("i").agg(F.sum("ll").alias("ll")).orderBy(F.col("ll").desc()).first()
-            i = int(totals["i"])
-            best_mu, best_s = lmu[i], ls[i]
-            mu_step = (mu_hi - mu_lo) / (GRID - 1)
-            s_step = (s_hi - s_lo) / (GRID - 1)
-            mu_lo, mu_hi = best_mu - 2 * mu_step, best_mu + 2 * mu_step
-            s_lo, s_hi = best_s - 2 * s_step, best_s + 2 * s_step
-        if best_s >= LOG_S_RANGE[1] - 1e-6:
-            return pooled * FALLBACK_STRENGTH, (1 - pooled) * FALLBACK_STRENGTH
-        mu = 1.0 / (1.0 + math.exp(-best_mu))
-        strength = math.exp(best_s)
-        return mu * strength, (1 - mu) * strength
+        fallback = (pooled * FALLBACK_STRENGTH, (1 - pooled) * FALLBACK_STRENGTH)
+        centre = math.log(pooled / (1 - pooled))
+        mus = 1 / (1 + np.exp(-np.linspace(centre - 6, centre + 6, GRID)))
+        strengths = np.exp(np.linspace(math.log(1e-2), math.log(RUNAWAY_STRENGTH), GRID))
+        grid = np.array([(m * s, (1 - m) * s) for m in mus for s in strengths])
+        sums = _evaluate(pairs, grid)
+        best = int(np.argmax(sums[:, 0]))
+        alpha, beta = grid[best]
+        current = sums[best]
+        for _ in range(NEWTON_STEPS):
+            step = _newton_direction(alpha, beta, current)
+            tries = np.array([(alpha * math.exp(t * step[0]), beta * math.exp(t * step[1])) for t in STEP_SIZES])
+            evaluated = _evaluate(pairs, tries)
+            better = [i for i in range(len(tries)) if evaluated[i, 0] > current[0]]
+            if not better:
+                break
+            i = better[0]
+            gain = evaluated[i, 0] - current[0]
+            alpha, beta = tries[i]
+            current = evaluated[i]
+            if alpha + beta > RUNAWAY_STRENGTH:
+                return fallback
+            if gain < 1e-11 * max(1.0, abs(current[0])):
+                break
+        # Still rising toward infinite strength: the likelihood at the runaway
+        # strength, with the same prior mean, is at least as high.
+        mean = alpha / (alpha + beta)
+        far = _evaluate(pairs, np.array([(mean * RUNAWAY_STRENGTH, (1 - mean) * RUNAWAY_STRENGTH)]))[0, 0]
+        if far >= current[0] - 1e-9 * max(1.0, abs(current[0])):
+            return fallback
+        return float(alpha), float(beta)
     finally:
         pairs.unpersist()
 
