@@ -7,14 +7,15 @@ shape of the timestamp text. Each feature is an aggregate joined back on its
 key (cookie, cookie and hour, campaign, or the full click), so busy cookies
 are split by partial aggregation rather than sorted in one task.
 
-The model is Spark MLlib's gradient-boosted trees. Rows are split by
-``seq mod 5``: 0 is held out for evaluation, the rest train.
+The model is Spark MLlib's random forest, whose trees grow together level by
+level in a few distributed passes. Rows are split by ``seq mod 5``: 0 is held
+out for evaluation, the rest train.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.functions.timestamps import parse_event_time
+from clickscore.operators.once import with_column_once
 
 FEATURES = [
     "cookie_clicks", "cookie_campaigns", "cookie_hour_clicks", "cookie_days", "campaign_clicks",
@@ -32,10 +34,9 @@ FEATURES = [
 
 def click_features(clicks: DataFrame) -> DataFrame:
     """seq, isFake and the behaviour features of every click."""
-    base = clicks.select(
-        "seq", "cookie", "campId", "timestamp", "isFake",
-        parse_event_time("timestamp").alias("_event"),
-    ).withColumn("_hour", F.date_trunc("hour", F.col("_event")))
+    base = with_column_once(clicks.select("seq", "cookie", "campId", "timestamp", "isFake"),
+                            "_event", parse_event_time("timestamp"))
+    base = base.withColumn("_hour", F.date_trunc("hour", F.col("_event")))
     by_cookie = base.where(F.col("cookie").isNotNull()).groupBy("cookie").agg(
         F.count(F.lit(1)).alias("cookie_clicks"),
         F.count_distinct("campId").alias("cookie_campaigns"),
@@ -72,14 +73,14 @@ def is_held_out(seq_col: str = "seq"):
     return F.pmod(F.col(seq_col), F.lit(5)) == 0
 
 
-def train(features: DataFrame, max_iter: int = 30, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+def train(features: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 7) -> PipelineModel:
     """Fit the model on labelled rows that are not held out."""
     train_rows = features.where(F.col("isFake").isNotNull() & ~is_held_out()).withColumn(
         "label", F.col("isFake").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                      seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
+                               seed=seed),
     ])
     return pipeline.fit(train_rows)
 

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from clickscore.functions.scores import fraud_ratio
 from clickscore.functions.timestamps import parse_event_time
+from clickscore.operators.once import with_column_once
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -49,9 +50,8 @@ def distinct_cookies_per_campaign(clicks: DataFrame) -> DataFrame:
 
 def timed_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks with a cookie and a parseable event time (column ``event``)."""
-    return (clicks.where(F.col("cookie").isNotNull())
-            .withColumn("event", parse_event_time("timestamp"))
-            .where(F.col("event").isNotNull()))
+    rows = clicks.where(F.col("cookie").isNotNull())
+    return with_column_once(rows, "event", parse_event_time("timestamp")).where(F.col("event").isNotNull())
 
 
 def _micros(col: str = "event") -> Column:

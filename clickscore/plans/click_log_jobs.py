@@ -286,7 +286,7 @@ def heavy_hitter_campaigns_approx(spark: SparkSession, tables_dir: str, phi: flo
 
 def fraud_share_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign shares shrunk toward a beta prior fitted on all campaigns."""
-    counts = scoring.campaign_counts(tables.click_log(spark, tables_dir)).persist()
+    counts = scoring.campaign_counts(tables.click_log(spark, tables_dir))
     alpha, beta = smoothing.fit_beta_prior(counts)
     return smoothing.smoothed_shares(counts, alpha, beta)
 
@@ -324,10 +324,15 @@ def fake_click_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     save it with its held-out AUC, and return p_fake for the held-out clicks."""
     work = new_work_dir(spark, "fake_click_classifier")
     features = classifier.click_features(tables.click_log(spark, tables_dir)).persist()
-    model = classifier.train(features)
-    model.write().overwrite().save(os.path.join(work, "model"))
-    held_out = features.where(F.col("isFake").isNotNull() & classifier.is_held_out())
-    scored = classifier.score(model, held_out).persist()
+    try:
+        model = classifier.train(features)
+        model.write().overwrite().save(os.path.join(work, "model"))
+        held_out = features.where(F.col("isFake").isNotNull() & classifier.is_held_out())
+        scores_path = os.path.join(work, "held_out_scores")
+        classifier.score(model, held_out).write.mode("overwrite").parquet(scores_path)
+    finally:
+        features.unpersist()
+    scored = spark.read.parquet(scores_path)
     auc = classifier.held_out_auc(scored)
     spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
         os.path.join(work, "metrics"))

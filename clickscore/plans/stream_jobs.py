@@ -80,7 +80,8 @@ def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
     topic_folder = os.path.join(work, "topic")
     queries = jobs.start_topic_scorer(records, os.path.join(work, "checkpoint"), topic_folder,
-                                      os.path.join(work, "quarantine"), print_updates=False)
+                                      os.path.join(work, "quarantine"), print_updates=False,
+                                      parse_partitions=spark.sparkContext.defaultParallelism)
     jobs.await_all(queries)
     return current_scores(spark, topic_folder)
 
@@ -91,5 +92,6 @@ def windowed_fraud_stream(spark: SparkSession, tables_dir: str, watermark: str =
     work = new_work_dir(spark, "windowed_fraud_stream")
     records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
     folder = os.path.join(work, "hourly")
-    jobs.await_all(jobs.start_hourly_share(records, os.path.join(work, "checkpoint"), folder, watermark))
+    jobs.await_all(jobs.start_hourly_share(records, os.path.join(work, "checkpoint"), folder, watermark,
+                                           parse_partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(folder)

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators import codec, scoring
+from clickscore.operators.once import with_column_once
 from clickscore.plans.publish_jobs import fan_out
 from clickscore.sources import sinks
 
@@ -86,7 +87,7 @@ def start_score_updates(clicks: DataFrame, checkpoint: str, folder: str,
 
 def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: str, quarantine_folder: str,
                        console_folder: str | None = None, print_updates: bool = True, on_error: str = "keep",
-                       trigger: dict | None = None) -> list[StreamingQuery]:
+                       trigger: dict | None = None, parse_partitions: int | None = None) -> list[StreamingQuery]:
     """Score campaigns continuously from the raw input topic.
 
     Payloads are decoded with a fixed click schema. In ``keep`` mode a second
@@ -95,9 +96,11 @@ def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: s
     publishes, for every scored campaign whose counts changed, a record keyed
     by campaign with a JSON value, to the topic folder and the console, from
     one computation. Counts and read positions are kept under
-    ``checkpoint_root``.
+    ``checkpoint_root``. ``parse_partitions`` spreads each micro-batch over
+    that many tasks before parsing.
     """
-    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"), on_error=on_error)
+    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"), on_error=on_error,
+                                  stream_partitions=parse_partitions)
     clicks = decoded.where(F.col("error").isNull() & F.col("campId").isNotNull())
     updates = score_updates(clicks)
 
@@ -110,20 +113,22 @@ def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: s
     ]
     if on_error == "keep":
         raw = records.withColumnRenamed("timestamp", "broker_ts").withColumn("_raw", F.col("value"))
-        bad = codec.decode_clicks(raw).where(F.col("error").isNotNull()).select(
+        bad = codec.decode_clicks(raw, stream_partitions=parse_partitions).where(F.col("error").isNotNull()).select(
             "topic", "partition", "offset", "broker_ts", "key", F.col("_raw").alias("value"), "error")
         queries.append(_writer(bad, f"{checkpoint_root}/quarantine", trigger).format("parquet")
                        .option("path", quarantine_folder).outputMode("append").start())
     return queries
 
 
-def hourly_share_stream(records: DataFrame, watermark: str = "2 hours") -> DataFrame:
+def hourly_share_stream(records: DataFrame, watermark: str = "2 hours",
+                        parse_partitions: int | None = None) -> DataFrame:
     """Hourly fraud share per campaign by event time. The watermark trails the
     greatest event time seen; an hour is emitted once the watermark passes its
     end, and clicks older than the watermark are dropped."""
-    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"))
-    timed = (scoring.key_by_campaign(decoded.where(F.col("error").isNull()))
-             .withColumn("event", parse_event_time("timestamp"))
+    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"),
+                                  stream_partitions=parse_partitions)
+    keyed = scoring.key_by_campaign(decoded.where(F.col("error").isNull()))
+    timed = (with_column_once(keyed, "event", parse_event_time("timestamp"))
              .where(F.col("event").isNotNull())
              .withWatermark("event", watermark))
     hourly = timed.groupBy(F.window("event", "1 hour").alias("w"), "campaign").agg(
@@ -134,9 +139,9 @@ def hourly_share_stream(records: DataFrame, watermark: str = "2 hours") -> DataF
 
 
 def start_hourly_share(records: DataFrame, checkpoint: str, folder: str, watermark: str = "2 hours",
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, parse_partitions: int | None = None) -> StreamingQuery:
     """Append closed hours to a Parquet folder."""
-    return (_writer(hourly_share_stream(records, watermark), checkpoint, trigger).format("parquet")
+    return (_writer(hourly_share_stream(records, watermark, parse_partitions), checkpoint, trigger).format("parquet")
             .option("path", folder).outputMode("append").start())
 
 

@@ -42,8 +42,8 @@ def test_fused_and_joined_forms_agree(spark, medium):
 def test_flagship_plan_has_one_shuffle_and_no_python(spark, medium):
     df = jobs.click_fraud_score(spark, medium)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
-    assert "Python" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("Exchange") == 1, plan
+    assert "Python" not in plan and "BatchEvalPython" not in plan, plan
 
 
 def test_adding_genuine_click_lowers_score(spark):
