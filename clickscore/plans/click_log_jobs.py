@@ -344,3 +344,57 @@ def generate_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     generated table grows with the real one."""
     ids = tables.click_log(spark, tables_dir).select(F.col("seq").alias("id"))
     return sampling.generate_clicks(ids)
+
+
+# --- building blocks of the score, each over the whole click table ----------
+
+KEY_BY_CAMPAIGN_SQL = """
+SELECT seq, campId AS campaign, cookie, isFake, "timestamp" FROM click_log WHERE campId IS NOT NULL
+"""
+
+FILTER_FAKE_CLICKS_SQL = """
+SELECT seq, cookie, campId, isFake, "timestamp" FROM click_log WHERE isFake
+"""
+
+JOIN_CAMPAIGN_COUNTS_SQL = """
+WITH totals AS (
+  SELECT campId AS campaign, count(*) AS total_clicks FROM click_log WHERE campId IS NOT NULL GROUP BY campId
+), fakes AS (
+  SELECT campId AS campaign, count(*) AS fake_clicks FROM click_log WHERE campId IS NOT NULL AND isFake
+  GROUP BY campId
+)
+SELECT campaign, total_clicks, fake_clicks FROM totals JOIN fakes USING (campaign)
+"""
+
+FRAUD_RATIO_SQL = """
+SELECT campaign, total_clicks, fake_clicks,
+       CASE WHEN total_clicks = 0 THEN NULL ELSE CAST(fake_clicks AS DOUBLE) / total_clicks END AS clickFraud
+FROM count_state
+"""
+
+
+def key_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks keyed by campaign; clicks without one are dropped."""
+    keyed = scoring.key_by_campaign(tables.click_log(spark, tables_dir))
+    return keyed.select("seq", "campaign", "cookie", "isFake", "timestamp")
+
+
+def filter_fake_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clicks flagged as fake."""
+    return scoring.fake_clicks(tables.click_log(spark, tables_dir))
+
+
+def join_campaign_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separate total and fake count tables joined on the campaign (inner)."""
+    clicks = tables.click_log(spark, tables_dir)
+    return scoring.join_counts(scoring.total_counts(clicks), scoring.fake_counts(clicks))
+
+
+def score_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score record (campaign, clickFraud) shaped from joined counts."""
+    return scoring.to_scores(join_campaign_counts(spark, tables_dir))
+
+
+def fraud_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored counts with their ratio; a zero total gives null, never an error."""
+    return scoring.with_score(tables.count_state(spark, tables_dir))

@@ -118,3 +118,13 @@ def score_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic_rows = current_scores(spark, topic_folder).withColumn("sink", F.lit("topic"))
     console_rows = current_scores(spark, console_folder).withColumn("sink", F.lit("console"))
     return topic_rows.unionByName(console_rows).select("sink", "campaign", "clickFraud")
+
+
+def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print every score update as one JSON line from the tasks holding it, keep
+    the printed lines as the console's log, and return the log parsed."""
+    log = os.path.join(new_work_dir(spark, "console_sink"), "console")
+    records = score_update_records(scoring.click_fraud_score(tables.click_log(spark, tables_dir)))
+    sinks.print_lines(records, "value")
+    sinks.write_batch(records, log, 0)
+    return current_scores(spark, log)

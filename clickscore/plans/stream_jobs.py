@@ -95,3 +95,13 @@ def windowed_fraud_stream(spark: SparkSession, tables_dir: str, watermark: str =
     jobs.await_all(jobs.start_hourly_share(records, os.path.join(work, "checkpoint"), folder, watermark,
                                            parse_partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(folder)
+
+
+def score_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score changelog computed as a stream with per-campaign state; equal
+    to the batch changelog when clicks arrive in seq order."""
+    work = new_work_dir(spark, "score_changelog_stream")
+    clicks = streams.clicks_stream(spark, tables_dir, glob=_glob(tables.CLICK_LOG))
+    folder = os.path.join(work, "changelog")
+    jobs.await_all(jobs.start_changelog(clicks, os.path.join(work, "checkpoint"), folder))
+    return spark.read.parquet(folder)

@@ -40,6 +40,13 @@ CASES = [
     (sj.score_updates, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.incremental_score_runs, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.running_click_counts, sj.RUNNING_CLICK_COUNTS_SQL),
+    (sj.score_changelog_stream, cl.SCORE_CHANGELOG_SQL),
+    (cl.key_by_campaign, cl.KEY_BY_CAMPAIGN_SQL),
+    (cl.filter_fake_clicks, cl.FILTER_FAKE_CLICKS_SQL),
+    (cl.join_campaign_counts, cl.JOIN_CAMPAIGN_COUNTS_SQL),
+    (cl.score_projection, cl.CLICK_FRAUD_SCORE_SQL),
+    (cl.fraud_ratio, cl.FRAUD_RATIO_SQL),
+    (pj.console_sink, cl.CLICK_FRAUD_SCORE_SQL),
 ]
 
 
