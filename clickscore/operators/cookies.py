@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from clickscore.functions.scores import fraud_ratio
 from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators.once import with_column_once
+from clickscore.session import materialize
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -63,17 +64,19 @@ def cookie_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     time since the previous click exceeds ``gap_seconds``. Clicks at equal
     times share a session.
 
-    Plan: distinct (cookie, time) pairs are ordered within (cookie, hour
-    bucket); the previous bucket's last time and the last session start carried
-    over from earlier buckets come from per-bucket summaries, which are the
-    only rows ordered per cookie. Each click then joins its session start on
-    (cookie, time), and one aggregate per session counts clicks, fakes and
-    campaigns.
+    Plan: clicks are reduced once to counts per (cookie, time, campaign) and
+    materialized. Distinct (cookie, time) pairs are ordered within (cookie,
+    hour bucket); the previous bucket's last time and the last session start
+    carried over from earlier buckets come from per-bucket summaries, which are
+    the only rows ordered per cookie. The counts then join their session start
+    on (cookie, time), and one aggregate per session sums clicks and fakes and
+    counts campaigns.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     width = bucket_seconds * MICROS_PER_SECOND
-    timed = timed_clicks(clicks).select("cookie", "event", "isFake", "campId")
-    times = timed.select("cookie", "event").distinct().withColumn(
+    per_time = materialize(timed_clicks(clicks).groupBy("cookie", "event", "campId").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFake")).alias("f")))
+    times = per_time.select("cookie", "event").distinct().withColumn(
         "bucket", F.floor(_micros() / F.lit(width)))
     in_bucket = Window.partitionBy("cookie", "bucket").orderBy("event")
     times = times.withColumn("prev_in", F.lag("event").over(in_bucket))
@@ -88,7 +91,7 @@ def cookie_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     times = times.withColumn("start_here", F.when(is_start, F.col("event")))
     running = Window.partitionBy("cookie", "bucket").orderBy("event").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    times = times.withColumn("start_in", F.max("start_here").over(running))
+    times = materialize(times.withColumn("start_in", F.max("start_here").over(running)))
 
     starts = times.groupBy("cookie", "bucket").agg(F.max("start_here").alias("last_start"))
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
@@ -97,10 +100,10 @@ def cookie_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     assigned = times.select("cookie", "event",
                             F.coalesce("start_in", "carried").alias("session_start"))
 
-    sessions = timed.join(assigned, ["cookie", "event"]).groupBy("cookie", "session_start").agg(
+    sessions = per_time.join(assigned, ["cookie", "event"]).groupBy("cookie", "session_start").agg(
         F.max("event").alias("session_end"),
-        F.count(F.lit(1)).alias("clicks"),
-        F.count_if(F.col("isFake")).alias("fake_clicks"),
+        F.sum("n").cast("bigint").alias("clicks"),
+        F.sum("f").cast("bigint").alias("fake_clicks"),
         F.count_distinct("campId").alias("campaigns"),
     )
     return sessions.select("cookie", "session_start", "session_end", "clicks", "fake_clicks", "campaigns")
@@ -121,8 +124,8 @@ def click_bursts(clicks: DataFrame, span_seconds: int = 60, min_clicks: int = 10
     ``max`` of a struct, a partial aggregate.
     """
     span = span_seconds * MICROS_PER_SECOND
-    per_time = timed_clicks(clicks).groupBy("cookie", "event").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFake")).alias("f"))
+    per_time = materialize(timed_clicks(clicks).groupBy("cookie", "event").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFake")).alias("f")))
     per_time = per_time.withColumn("us", _micros()).withColumn("bucket", F.floor(F.col("us") / F.lit(span)))
     own = per_time.withColumn("own", F.lit(True))
     spill = per_time.withColumn("bucket", F.col("bucket") - 1).withColumn("own", F.lit(False))

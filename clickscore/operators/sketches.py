@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.operators import scoring
+from clickscore.session import materialize
 
 # log2 of the HLL sketch's bucket count: relative standard error about 1.04 / 2^(k/2) = 0.8%.
 HLL_LG_K = 14
@@ -56,7 +57,7 @@ def heavy_hitter_campaigns(clicks: DataFrame, phi: float = 0.01) -> DataFrame:
     counters (a scalar subquery over the small count table), and the reported
     counts are exact, which is within any additive error bound.
     """
-    counts = scoring.fake_counts(clicks)
+    counts = materialize(scoring.fake_counts(clicks))
     total = counts.select(F.sum("fake_clicks")).scalar()
     return (counts.where(F.col("fake_clicks") > F.lit(phi) * total)
             .select("campaign", F.col("fake_clicks").alias("fake_estimate")))

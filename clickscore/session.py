@@ -61,3 +61,12 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting
+    its lineage. Used for intermediates that several branches of a job read,
+    so the input is scanned and parsed once; a lost executor re-reads the
+    checkpoint instead of recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
