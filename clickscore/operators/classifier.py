@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.functions.timestamps import parse_event_time
-from clickscore.operators.once import with_column_once
+from clickscore.operators.once import spread_over_cores, with_column_once
 
 FEATURES = [
     "cookie_clicks", "cookie_campaigns", "cookie_hour_clicks", "cookie_days", "campaign_clicks",
@@ -34,7 +34,7 @@ FEATURES = [
 
 def click_features(clicks: DataFrame) -> DataFrame:
     """seq, isFake and the behaviour features of every click."""
-    base = with_column_once(clicks.select("seq", "cookie", "campId", "timestamp", "isFake"),
+    base = with_column_once(spread_over_cores(clicks.select("seq", "cookie", "campId", "timestamp", "isFake")),
                             "_event", parse_event_time("timestamp"))
     base = base.withColumn("_hour", F.date_trunc("hour", F.col("_event")))
     by_cookie = base.where(F.col("cookie").isNotNull()).groupBy("cookie").agg(
@@ -75,8 +75,8 @@ def is_held_out(seq_col: str = "seq"):
 
 def train(features: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 7) -> PipelineModel:
     """Fit the model on labelled rows that are not held out."""
-    train_rows = features.where(F.col("isFake").isNotNull() & ~is_held_out()).withColumn(
-        "label", F.col("isFake").cast("double"))
+    train_rows = spread_over_cores(features.where(F.col("isFake").isNotNull() & ~is_held_out()).withColumn(
+        "label", F.col("isFake").cast("double")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth,

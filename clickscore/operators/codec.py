@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscore.functions.flags import flag_form, flag_from_text
-from clickscore.operators.once import with_column_once
+from clickscore.operators.once import spread_over_cores, with_column_once
 
 CLICK_FIELDS = ("cookie", "campId", "isFake", "timestamp")
 CORRUPT = "_corrupt"
@@ -79,23 +79,6 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def spread_for_parsing(records: DataFrame, stream_partitions: int | None = None) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores.
-
-    JSON parsing is CPU-bound per row. A large batch input already arrives in
-    many splits and is left as it is; a small one (a single Parquet row group
-    reads as one task) is dealt round-robin over the cores first. A stream is
-    spread only when ``stream_partitions`` is given (for Kafka, prefer the
-    source's ``minPartitions`` option, which splits without a shuffle).
-    """
-    if records.isStreaming:
-        return records.repartition(stream_partitions) if stream_partitions else records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
 def _is_empty(value: Column) -> Column:
     return value.isNull() | (F.octet_length(value) == 0)
 
@@ -113,7 +96,7 @@ def decode_clicks(records: DataFrame, value_col: str = "value", on_error: str =
         raise ValueError("on_error must be 'keep' or 'fail'")
     value = F.col(value_col)
     parsed = F.from_json(payload_text(value), PAYLOAD_SCHEMA, LENIENT_JSON)
-    df = with_column_once(spread_for_parsing(records, stream_partitions), "_j", parsed)
+    df = with_column_once(spread_over_cores(records, stream_partitions), "_j", parsed)
     j = F.col("_j")
     flag = flag_from_text(j["isFake"])
     error = (
@@ -156,7 +139,7 @@ def flag_encoding(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Rows whose payload is a JSON object, with ``form``: how ``isFake`` is encoded."""
     value = F.col(value_col)
     parsed = F.from_json(payload_text(value), PAYLOAD_FORM_SCHEMA, LENIENT_JSON)
-    df = with_column_once(spread_for_parsing(records), "_j", parsed)
+    df = with_column_once(spread_over_cores(records), "_j", parsed)
     j = F.col("_j")
     ok_object = ~_is_empty(value) & j.isNotNull() & j[CORRUPT].isNull()
     keep = [c for c in records.columns if c != value_col]

@@ -6,9 +6,9 @@ labelled by its least cookie.
 
 Components are found by min-label propagation over the distinct edges, as
 repeated joins and aggregates: campaigns take the least label of their
-cookies, cookies the least label of their campaigns. Each round's labels are
-checkpointed to the shared checkpoint folder to cut the lineage, and rounds
-stop when no label changes. Min aggregates are partial, and adaptive execution
+cookies, cookies the least label of their campaigns, then every cookie jumps
+to its label's label. Each round's labels are checkpointed to the shared
+checkpoint folder to cut the lineage, and rounds stop when no label changes. Min aggregates are partial, and adaptive execution
 splits the join partitions of a hot campaign.
 """
 
@@ -29,8 +29,11 @@ def fake_click_edges(clicks: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """cookie, component for every cookie with an edge.
 
-    ``max_rounds`` only guards against a runaway loop; reaching it raises
-    instead of returning unfinished labels.
+    Each round propagates labels across campaigns, then lets every cookie jump
+    to its label's label (pointer jumping), which halves label chains, so long
+    paths converge in a logarithmic number of rounds. ``max_rounds`` only
+    guards against a runaway loop; reaching it raises instead of returning
+    unfinished labels.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -41,8 +44,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
                            .agg(F.min("label").alias("clabel")))
         proposed = (edges.join(campaign_labels, "campaign").groupBy("cookie")
                     .agg(F.min("clabel").alias("proposed")))
-        updated = (labels.join(proposed, "cookie", "left")
-                   .select("cookie", "label", F.least("label", "proposed").alias("new_label"))
+        spread = (labels.join(proposed, "cookie", "left")
+                  .select("cookie", "label", F.least("label", "proposed").alias("step")))
+        parents = spread.select(F.col("cookie").alias("step"), F.col("step").alias("parent_step"))
+        updated = (spread.join(parents, "step", "left")
+                   .select("cookie", "label", F.least("step", "parent_step").alias("new_label"))
                    .checkpoint())
         changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
         labels = updated.select("cookie", F.col("new_label").alias("label"))

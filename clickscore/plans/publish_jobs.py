@@ -114,7 +114,7 @@ def score_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score_fanout")
     topic_folder, console_folder = os.path.join(work, "topic"), os.path.join(work, "console")
     scores = scoring.click_fraud_score(tables.click_log(spark, tables_dir))
-    fan_out(scores, 0, topic_folder, console_folder, print_updates=False)
+    fan_out(scores, 0, topic_folder, console_folder, print_updates=True)
     topic_rows = current_scores(spark, topic_folder).withColumn("sink", F.lit("topic"))
     console_rows = current_scores(spark, console_folder).withColumn("sink", F.lit("console"))
     return topic_rows.unionByName(console_rows).select("sink", "campaign", "clickFraud")

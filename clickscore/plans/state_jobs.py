@@ -101,16 +101,20 @@ def score_topic_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest published score against the score implied by the stored counts."""
+    """Latest published score against the score implied by the stored counts.
+
+    A campaign counts as published when compaction keeps a row for it, even if
+    that row's score could not be parsed.
+    """
     published = score_topic_compact(spark, tables_dir).select(
-        "campaign", F.col("clickFraud").alias("published"))
+        "campaign", F.col("clickFraud").alias("published"), F.lit(True).alias("_p"))
     state = tables.count_state(spark, tables_dir)
     expected = scoring.scored(state).select(
-        "campaign", fraud_ratio("fake_clicks", "total_clicks").alias("expected"))
+        "campaign", fraud_ratio("fake_clicks", "total_clicks").alias("expected"), F.lit(True).alias("_e"))
     both = published.join(expected, "campaign", "full_outer")
     close = F.abs(F.col("published") - F.col("expected")) <= F.lit(1e-9) * F.abs(F.col("expected"))
-    status = (F.when(F.col("published").isNull() & F.col("expected").isNotNull(), F.lit("unpublished"))
-              .when(F.col("expected").isNull(), F.lit("unexpected"))
+    status = (F.when(F.col("_p").isNull(), F.lit("unpublished"))
+              .when(F.col("_e").isNull(), F.lit("unexpected"))
               .when(close, F.lit("match"))
               .otherwise(F.lit("mismatch")))
     return both.select("campaign", "published", "expected", status.alias("status"))

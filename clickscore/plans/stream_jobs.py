@@ -80,7 +80,7 @@ def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
     topic_folder = os.path.join(work, "topic")
     queries = jobs.start_topic_scorer(records, os.path.join(work, "checkpoint"), topic_folder,
-                                      os.path.join(work, "quarantine"), print_updates=False,
+                                      os.path.join(work, "quarantine"), print_updates=True,
                                       parse_partitions=spark.sparkContext.defaultParallelism)
     jobs.await_all(queries)
     return current_scores(spark, topic_folder)

@@ -220,3 +220,31 @@ def test_classifier_held_out_auc(spark, folder):
         F.col("isFake").isNotNull() & (F.col("seq") % 5 == 0)).count()
     rows = out.collect()
     assert len(rows) == expected and all(0.0 <= r.p_fake <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_changelog_blocks_give_the_same_rows(spark, block):
+    from clickscore.operators import campaigns
+    from tests.oracle import assert_same_rows
+    d = tables_dir("odd")
+    clicks = spark.read.parquet(f"{d}/click_log.parquet")
+    assert_same_rows(campaigns.score_changelog(clicks, block=block), cl.SCORE_CHANGELOG_SQL, d)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 600, 86_400])
+def test_session_buckets_give_the_same_rows(spark, bucket_seconds):
+    from tests.oracle import assert_same_rows
+    d = tables_dir("sf0.01")
+    clicks = spark.read.parquet(f"{d}/click_log.parquet")
+    assert_same_rows(cookies.cookie_sessions(clicks, bucket_seconds=bucket_seconds), cl.COOKIE_SESSIONS_SQL, d)
+
+
+def test_components_on_a_long_chain(spark):
+    # A path k0 - p0 - k1 - p1 - ... - k40: one component labelled k0 (made-up ids).
+    rows = []
+    for i in range(40):
+        rows.append((2 * i, f"k{i:02d}", f"p{i:02d}", True, None))
+        rows.append((2 * i + 1, f"k{i + 1:02d}", f"p{i:02d}", True, None))
+    got = graph.campaign_cookie_components(spark.createDataFrame(rows, CLICKS)).collect()
+    assert {(r.component, r.cookies, r.campaigns) for r in got} == {("k00", 41, 40)}
+    assert len(got) == 41
