@@ -87,18 +87,23 @@ def score_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_scores(spark, folder)
 
 
-def fan_out(updates: DataFrame, batch_id: int, topic_folder: str, console_folder: str | None = None,
-            print_updates: bool = True) -> None:
+def fan_out(updates: DataFrame, batch_id: int, topic_folder: str | None, console_folder: str | None = None,
+            print_updates: bool = True, kafka: dict[str, str] | None = None) -> None:
     """Send one batch of score updates to the keyed topic and to the console.
 
-    The updates are computed once and cached for both sinks. The console
-    prints one JSON line per update from the tasks that hold them; with
+    The topic is ``topic_folder`` (a ``batch_id=N`` folder per batch, replaced
+    on replay) or, with ``kafka`` options (see ``sinks.kafka_options``), a
+    Kafka topic. The updates are computed once and cached for both sinks. The
+    console prints one JSON line per update from the tasks that hold them; with
     ``console_folder`` the same lines are also kept as the console's log, per
     batch.
     """
     records = score_update_records(updates).persist()
     try:
-        sinks.write_batch(records, topic_folder, batch_id)
+        if kafka is not None:
+            sinks.write_records(records, "", fmt="kafka", **kafka)
+        if topic_folder is not None:
+            sinks.write_batch(records, topic_folder, batch_id)
         lines = records.select(F.col("key"), F.col("value"))
         if print_updates:
             sinks.print_lines(lines, "value")

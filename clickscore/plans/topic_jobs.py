@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from clickscore.functions.timestamps import format_click_timestamp
 from clickscore.operators import codec, event_time, scoring, topic
-from clickscore.session import new_work_dir
+from clickscore.session import materialize, new_work_dir
 from clickscore.sources import sinks, tables
 
 FORMAT_CLICK_TIMESTAMP_SQL = """
@@ -73,17 +73,20 @@ def validate_records(records: DataFrame, on_error: str = "keep", quarantine: str
     if on_error == "fail":
         decoded = codec.decode_clicks(records.select(*cols), on_error="fail")
         return decoded.select("partition", "offset", "error")
-    decoded = _with_raw_value(records.select(*cols))
+    decoded = decode_keeping_value(records.select(*cols))
     if quarantine is not None:
         sinks.write_quarantine(decoded, quarantine)
     return decoded.select("partition", "offset", "error")
 
 
-def _with_raw_value(raw: DataFrame) -> DataFrame:
-    """Records with their decode error and the raw value kept alongside."""
+def decode_keeping_value(raw: DataFrame, errors_only: bool = True) -> DataFrame:
+    """Records decoded, with the raw value kept alongside: only on rows with
+    an error (for a quarantine) unless ``errors_only`` is false. The record
+    timestamp is renamed ``broker_ts``."""
     kept = raw.withColumnRenamed("timestamp", "broker_ts").withColumn("_raw", F.col("value"))
     decoded = codec.decode_clicks(kept)
-    return decoded.withColumnRenamed("_raw", "value")
+    value = F.when(F.col("error").isNotNull(), F.col("_raw")) if errors_only else F.col("_raw")
+    return decoded.withColumn("value", value).drop("_raw")
 
 
 def click_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,16 +145,34 @@ def score_records_batch(records: DataFrame, scores_out: str, quarantine_out: str
     """Replay a whole input export once: write the score table (replacing
     earlier output) and the undecodable records with their reasons.
 
-    The decoded rows are persisted so both outputs come from one read and one
-    parse of the payloads.
+    One read and one parse feed both outputs through a single aggregate:
+    countable clicks group by campaign, undecodable records by position (their
+    copies are identical). Its small result, campaigns plus rare bad records,
+    is materialized and split into the two outputs, so no decoded copy of the
+    input is ever cached.
     """
-    decoded = _with_raw_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
-    decoded = decoded.persist()
-    try:
-        sinks.write_table(scoring.click_fraud_counts(counted_clicks(decoded)), scores_out)
-        sinks.write_quarantine(decoded, quarantine_out, mode="overwrite")
-    finally:
-        decoded.unpersist()
+    decoded = decode_keeping_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    ok = F.col("error").isNull()
+    counted = ok & F.col("campId").isNotNull()
+    bad = ~ok
+
+    def on_bad(name: str):
+        return F.when(bad, F.col(name)).alias(name)
+
+    keyed = decoded.where(counted | bad).select(
+        F.when(counted, F.col("campId")).alias("campaign"),
+        on_bad("topic"), on_bad("partition"), on_bad("offset"),
+        "isFake", "error", on_bad("broker_ts"), on_bad("key"), "value")
+    summary = materialize(keyed.groupBy("campaign", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("total_clicks"),
+        F.count_if(F.col("isFake")).alias("fake_clicks"),
+        F.first("error", ignorenulls=True).alias("error"),
+        F.first("broker_ts", ignorenulls=True).alias("broker_ts"),
+        F.first("key", ignorenulls=True).alias("key"),
+        F.first("value", ignorenulls=True).alias("value")))
+    counts = summary.where(F.col("campaign").isNotNull()).select("campaign", "total_clicks", "fake_clicks")
+    sinks.write_table(scoring.with_score(scoring.scored(counts)), scores_out)
+    sinks.write_quarantine(summary.where(F.col("campaign").isNull()), quarantine_out, mode="overwrite")
 
 
 def score_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +233,7 @@ def merge_click_table(records: DataFrame, table: str, quarantine: str) -> None:
     for new positions. Existing rows are never rewritten, so running again on
     the same or an overlapping input only adds new positions.
     """
-    decoded = _with_raw_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    decoded = decode_keeping_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
     decoded = decoded.persist()
     try:
         good = decoded.where(F.col("error").isNull()).select(*CLICK_TABLE_COLUMNS).dropDuplicates(topic.POSITION)

@@ -85,9 +85,10 @@ def start_score_updates(clicks: DataFrame, checkpoint: str, folder: str,
             .foreachBatch(write).start())
 
 
-def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: str, quarantine_folder: str,
+def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: str | None, quarantine_folder: str,
                        console_folder: str | None = None, print_updates: bool = True, on_error: str = "keep",
-                       trigger: dict | None = None, parse_partitions: int | None = None) -> list[StreamingQuery]:
+                       trigger: dict | None = None, parse_partitions: int | None = None,
+                       kafka: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Score campaigns continuously from the raw input topic.
 
     Payloads are decoded with a fixed click schema. In ``keep`` mode a second
@@ -97,7 +98,8 @@ def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: s
     by campaign with a JSON value, to the topic folder and the console, from
     one computation. Counts and read positions are kept under
     ``checkpoint_root``. ``parse_partitions`` spreads each micro-batch over
-    that many tasks before parsing.
+    that many tasks before parsing. With ``kafka`` options the updates also go
+    to a Kafka topic (at least once, keyed by campaign).
     """
     decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"), on_error=on_error,
                                   stream_partitions=parse_partitions)
@@ -105,7 +107,7 @@ def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: s
     updates = score_updates(clicks)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fan_out(batch, batch_id, topic_folder, console_folder, print_updates)
+        fan_out(batch, batch_id, topic_folder, console_folder, print_updates, kafka)
 
     queries = [
         _writer(updates, f"{checkpoint_root}/scores", trigger, None).outputMode("update")

@@ -129,7 +129,7 @@ def _python_decode(value: bytes):
 def test_decode_agrees_with_python_json_on_strict_payloads(spark, folder):
     from tests.conftest import tables_dir
     records = spark.read.parquet(f"{tables_dir(folder)}/click_records.parquet")
-    rows = topic_jobs._with_raw_value(records).collect()
+    rows = topic_jobs.decode_keeping_value(records, errors_only=False).collect()
     checked = 0
     for r in rows:
         if not r.value:

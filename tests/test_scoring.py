@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickscore.operators import scoring
@@ -69,3 +71,26 @@ def test_click_log_jobs_match_sql(spark, job, sql, folder):
     from tests.conftest import tables_dir
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), sql, d) >= 0
+
+campaign_names = st.sampled_from(["a", "A", " a", "", "\u00e9t\u00e9", "e\u0301te\u0301", None])
+click_rows = st.lists(st.tuples(campaign_names, st.one_of(st.none(), st.booleans())), min_size=1, max_size=30)
+
+
+@settings(max_examples=25, deadline=None)
+@given(click_rows, st.integers(min_value=1, max_value=4))
+def test_score_is_independent_of_split_and_order(spark, rows, parts):
+    clicks = spark.createDataFrame([(i, "c", camp, fake, None) for i, (camp, fake) in enumerate(rows)], CLICK_COLS)
+    whole = {r.campaign: r.clickFraud for r in scoring.click_fraud_score(clicks).collect()}
+    merged = None
+    for p in range(parts):
+        counts = scoring.campaign_counts(clicks.where(F.col("seq") % parts == p))
+        merged = counts if merged is None else scoring.merge_counts(merged, counts)
+    split = {r.campaign: r.clickFraud for r in scoring.to_scores(scoring.scored(merged)).collect()}
+    assert split == whole
+    assert all(0.0 < v <= 1.0 for v in whole.values())
+    totals = {}
+    for camp, fake in rows:
+        if camp is not None:
+            t, f = totals.get(camp, (0, 0))
+            totals[camp] = (t + 1, f + (fake is True))
+    assert whole == {c: f / t for c, (t, f) in totals.items() if f}

@@ -182,3 +182,14 @@ def test_score_resume(spark, folder, decoded):
     want = {k: (t, f, f / t) for k, (t, f) in counts.items() if f >= 1}
     got = _as_dict(state_jobs.score_resume(spark, folder), ["campaign"], ["total_clicks", "fake_clicks", "clickFraud"])
     assert got == want
+
+
+def test_score_topic_batch_quarantine(spark, folder, decoded):
+    work = new_work_dir(spark, "test_batch")
+    scores, quarantine = os.path.join(work, "s"), os.path.join(work, "q")
+    topic_jobs.score_records_batch(spark.read.parquet(f"{folder}/click_records.parquet"), scores, quarantine)
+    bad = spark.read.parquet(quarantine)
+    want = decoded[decoded.error.notna()].drop_duplicates(["topic", "partition", "offset"])
+    assert bad.count() == len(want)
+    got = {(r.partition, r.offset): (r.error, r.value is not None or r.error == "empty_payload") for r in bad.collect()}
+    assert got == {(p, o): (e, True) for p, o, e in zip(want.partition, want.offset, want.error)}
