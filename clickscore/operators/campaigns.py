@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from clickscore.functions.scores import fraud_ratio
 from clickscore.operators import scoring
 
-DEFAULT_BLOCK = 1 << 20
+DEFAULT_BLOCK = 1 << 17
 
 
 def campaign_first_fake(clicks: DataFrame) -> DataFrame:
