@@ -1,15 +1,17 @@
 """Jobs over the scorer's stored state and output: published scores, stored
 counts and consumer commits.
 
-Stored-state updates follow one rule: the new state is written to a new
-folder in full, and only then does it become current, so readers see the old
-or the new state and never a mix.
+Stored-state updates follow one rule: the new state is written to a new,
+numbered folder in full, and only a committed folder counts as current, so
+readers see the old or the new state and never a mix.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,39 +135,46 @@ def offset_reset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_counts(spark: SparkSession, state_dir: str, new_clicks: DataFrame) -> str:
     """Merge a batch of clicks into the stored counts under ``state_dir``.
 
-    ``state_dir`` holds numbered versions (``v=000001`` ...) and a ``CURRENT``
-    marker naming the latest complete one. The merged counts are written in
-    full to the next version; the marker is replaced only after that write
-    committed, so the change is all or nothing. Returns the new version's path.
+    Versions are immutable folders. The merged counts are written in full as a
+    new version; only after that write committed is a small commit record for
+    it written, and readers take the newest committed version, so the change
+    is all or nothing. Returns the new version's path.
     """
     current = read_current_version(spark, state_dir)
-    stored = spark.read.parquet(current) if current else None
     delta = scoring.campaign_counts(new_clicks)
-    merged = scoring.merge_counts(stored, delta) if stored is not None else delta
+    merged = scoring.merge_counts(spark.read.parquet(current), delta) if current else delta
     return commit_new_version(spark, state_dir, merged)
 
 
-def _marker(state_dir: str) -> str:
-    return os.path.join(state_dir, "CURRENT")
+def _commit_log(state_dir: str) -> str:
+    return os.path.join(state_dir, "commits")
 
 
-def read_current_version(spark: SparkSession, state_dir: str) -> str | None:
-    """Path of the current version of a versioned table, or None when empty."""
-    marker = _marker(state_dir)
+def _read_commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
     try:
-        rows = spark.read.text(marker).collect()
-    except Exception:
+        return spark.read.schema("version long, path string").json(_commit_log(state_dir))
+    except AnalysisException:
         return None
-    return rows[0][0] if rows else None
+
+
+def read_current_version(spark: SparkSession, state_dir: str) -> str | None:
+    """Path of the newest committed version of a versioned table, or None."""
+    log = _read_commits(spark, state_dir)
+    last = log.orderBy(F.col("version").desc()).select("path").first() if log is not None else None
+    return last["path"] if last else None
 
 
 def commit_new_version(spark: SparkSession, state_dir: str, df: DataFrame) -> str:
-    """Write ``df`` as the next version and point the marker at it."""
-    current = read_current_version(spark, state_dir)
-    number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
-    path = os.path.join(state_dir, f"v={number:06d}")
+    """Write ``df`` as a new version of the table under ``state_dir`` and
+    record it as current. A write that fails before its record leaves a
+    folder no reader ever uses."""
+    log = _read_commits(spark, state_dir)
+    latest = (log.agg(F.max("version")).first()[0] if log is not None else None) or 0
+    number = latest + 1
+    path = os.path.join(state_dir, "versions", f"v={number:06d}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(_marker(state_dir))
+    record = spark.createDataFrame([(number, path)], "version long, path string").coalesce(1)
+    record.write.mode("errorifexists").json(os.path.join(_commit_log(state_dir), f"v={number:06d}"))
     return path
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -216,7 +217,7 @@ def _new_positions(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     try:
         existing = spark.read.parquet(table).select(*topic.POSITION)
-    except Exception:
+    except AnalysisException:
         return rows
     ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     overlap = (existing.join(ranges, ["topic", "partition"])

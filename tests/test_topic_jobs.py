@@ -193,3 +193,21 @@ def test_score_topic_batch_quarantine(spark, folder, decoded):
     assert bad.count() == len(want)
     got = {(r.partition, r.offset): (r.error, r.value is not None or r.error == "empty_payload") for r in bad.collect()}
     assert got == {(p, o): (e, True) for p, o, e in zip(want.partition, want.offset, want.error)}
+
+
+def test_versioned_counts_switch_whole(spark, small):
+    state_dir = os.path.join(new_work_dir(spark, "test_versions"), "counts")
+    assert state_jobs.read_current_version(spark, state_dir) is None
+    clicks = spark.read.parquet(f"{small}/click_log.parquet")
+    first = state_jobs.upsert_counts(spark, state_dir, clicks)
+    second = state_jobs.upsert_counts(spark, state_dir, clicks)
+    assert state_jobs.read_current_version(spark, state_dir) == second != first
+    once = {r.campaign: (r.total_clicks, r.fake_clicks) for r in spark.read.parquet(first).collect()}
+    twice = {r.campaign: (r.total_clicks, r.fake_clicks) for r in spark.read.parquet(second).collect()}
+    assert twice == {k: (2 * t, 2 * f) for k, (t, f) in once.items()}
+    # A version written without its commit record (an interrupted job) is never current.
+    spark.createDataFrame([("x", 1, 1)], "campaign string, total_clicks long, fake_clicks long").write.parquet(
+        os.path.join(state_dir, "versions", "v=000003-interrupted"))
+    assert state_jobs.read_current_version(spark, state_dir) == second
+    third = state_jobs.upsert_counts(spark, state_dir, clicks)
+    assert state_jobs.read_current_version(spark, state_dir) == third and "interrupted" not in third
