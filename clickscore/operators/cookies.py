@@ -66,39 +66,41 @@ def cookie_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
 
     Plan: clicks are reduced once to counts per (cookie, time, campaign) and
     materialized. Distinct (cookie, time) pairs are ordered within (cookie,
-    hour bucket); the previous bucket's last time and the last session start
-    carried over from earlier buckets come from per-bucket summaries, which are
-    the only rows ordered per cookie. The counts then join their session start
-    on (cookie, time), and one aggregate per session sums clicks and fakes and
-    counts campaigns.
+    hour bucket), which finds every session start except possibly a bucket's
+    first time. A per-bucket summary (first and last time, last inner start),
+    ordered per cookie, settles each bucket's first time against the previous
+    bucket's last and carries the latest start into buckets without one. Only
+    these summaries are ordered per cookie, never a cookie's clicks. The counts
+    then join their session start on (cookie, time), and one aggregate per
+    session sums clicks and fakes and counts campaigns.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
     width = bucket_seconds * MICROS_PER_SECOND
     per_time = materialize(timed_clicks(clicks).groupBy("cookie", "event", "campId").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFake")).alias("f")))
     times = per_time.select("cookie", "event").distinct().withColumn(
         "bucket", F.floor(_micros() / F.lit(width)))
     in_bucket = Window.partitionBy("cookie", "bucket").orderBy("event")
-    times = times.withColumn("prev_in", F.lag("event").over(in_bucket))
-
-    buckets = times.groupBy("cookie", "bucket").agg(F.max("event").alias("bucket_last"))
+    prev_in = F.lag("event").over(in_bucket)
+    times = times.withColumn(
+        "inner_start", F.when(prev_in.isNotNull() & ((_micros() - F.unix_micros(prev_in)) > gap), F.col("event")))
+    times = times.withColumn("start_in", F.max("inner_start").over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    summary = times.groupBy("cookie", "bucket").agg(
+        F.min("event").alias("first"), F.max("event").alias("last"), F.max("inner_start").alias("last_inner"))
     by_bucket = Window.partitionBy("cookie").orderBy("bucket")
-    buckets = buckets.withColumn("prev_bucket_last", F.lag("bucket_last").over(by_bucket))
-
-    times = times.join(buckets.select("cookie", "bucket", "prev_bucket_last"), ["cookie", "bucket"])
-    prev = F.coalesce(F.col("prev_in"), F.col("prev_bucket_last"))
-    is_start = prev.isNull() | ((_micros() - F.unix_micros(prev)) > F.lit(gap))
-    times = times.withColumn("start_here", F.when(is_start, F.col("event")))
-    running = Window.partitionBy("cookie", "bucket").orderBy("event").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    times = materialize(times.withColumn("start_in", F.max("start_here").over(running)))
-
-    starts = times.groupBy("cookie", "bucket").agg(F.max("start_here").alias("last_start"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("carried", F.max("last_start").over(earlier))
-    times = times.join(starts.select("cookie", "bucket", "carried"), ["cookie", "bucket"])
-    assigned = times.select("cookie", "event",
-                            F.coalesce("start_in", "carried").alias("session_start"))
+    prev_last = F.lag("last").over(by_bucket)
+    summary = summary.withColumn(
+        "first_starts", prev_last.isNull() | ((F.unix_micros("first") - F.unix_micros(prev_last)) > gap))
+    summary = summary.withColumn(
+        "bucket_start", F.coalesce(F.col("last_inner"), F.when(F.col("first_starts"), F.col("first"))))
+    summary = summary.withColumn(
+        "carried", F.max("bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+
+    assigned = times.join(summary, ["cookie", "bucket"]).select(
+        "cookie", "event",
+        F.coalesce("start_in", F.when(F.col("first_starts"), F.col("first")), "carried").alias("session_start"))
 
     sessions = per_time.join(assigned, ["cookie", "event"]).groupBy("cookie", "session_start").agg(
         F.max("event").alias("session_end"),
