@@ -73,7 +73,7 @@ def is_held_out(seq_col: str = "seq"):
     return F.pmod(F.col(seq_col), F.lit(5)) == 0
 
 
-def train(features: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 7) -> PipelineModel:
+def train(features: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7) -> PipelineModel:
     """Fit the model on labelled rows that are not held out."""
     train_rows = spread_over_cores(features.where(F.col("isFake").isNotNull() & ~is_held_out()).withColumn(
         "label", F.col("isFake").cast("double")))
