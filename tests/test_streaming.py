@@ -179,3 +179,34 @@ def test_incremental_runs_match_batch_score(spark, small):
     got = publish_jobs.current_scores(spark, sink)
     want = scoring.click_fraud_score(clicks)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_stream_equals_topic_batch(spark, folder):
+    from clickscore.plans import topic_jobs
+    from tests.conftest import tables_dir
+    d = tables_dir(folder)
+    streamed = stream_jobs.score_topic_stream(spark, d)
+    batch = topic_jobs.score_topic_batch(spark, d).select("campaign", "clickFraud")
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
+
+
+def test_stream_source_copies_every_row(spark, small):
+    copied = stream_jobs.click_stream_source(spark, small)
+    table = spark.read.parquet(f"{small}/click_records.parquet")
+    assert copied.count() == table.count() and copied.exceptAll(table).count() == 0
+
+
+def test_watermarked_hours_match_batch_for_closed_hours(spark, small):
+    from clickscore.functions.timestamps import parse_event_time
+    from clickscore.plans import topic_jobs
+    from clickscore.operators import event_time, scoring
+    streamed = stream_jobs.windowed_fraud_stream(spark, small, watermark="2 hours")
+    decoded = topic_jobs.decoded_records(spark, small).where(F.col("error").isNull())
+    timed = scoring.key_by_campaign(decoded).withColumn("ev", parse_event_time("timestamp"))
+    horizon = timed.agg(F.max("ev")).first()[0] - pd.Timedelta(hours=2)
+    batch = event_time.hourly_fraud_share(decoded).where(
+        F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(horizon))
+    got = {(r.campaign, r.hour): (r.clicks, r.fake_clicks) for r in streamed.collect()}
+    want = {(r.campaign, r.hour): (r.clicks, r.fake_clicks) for r in batch.collect()}
+    assert got == want and len(got) > 0
