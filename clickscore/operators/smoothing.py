@@ -121,11 +121,10 @@ def digamma_rising(x: np.ndarray, m: np.ndarray) -> np.ndarray:
     return np.where(big, stable, direct)
 
 
-def _sums(candidates: np.ndarray):
+def _sums(candidates: np.ndarray, chunk: int = 64):
     """A mapInPandas function: per candidate (alpha, beta), the partial sums of
-    the log-likelihood, its gradient (2) and Hessian (3) over the pairs."""
-    a = candidates[:, 0][None, :]
-    b = candidates[:, 1][None, :]
+    the log-likelihood, its gradient (2) and Hessian (3) over the pairs.
+    Candidates are taken ``chunk`` at a time to bound the arrays' size."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((len(candidates), 6))
@@ -135,15 +134,18 @@ def _sums(candidates: np.ndarray):
             k = pdf["fake_clicks"].to_numpy(np.float64)[:, None]
             n = pdf["total_clicks"].to_numpy(np.float64)[:, None]
             w = pdf["weight"].to_numpy(np.float64)[:, None]
-            ll = log_rising(a, k) + log_rising(b, n - k) - log_rising(a + b, n)
-            t_ab, t_nab = trigamma(a + b), trigamma(n + a + b)
-            ga = digamma_rising(a, k) - digamma_rising(a + b, n)
-            gb = digamma_rising(b, n - k) - digamma_rising(a + b, n)
-            haa = trigamma(k + a) - t_nab - trigamma(a) + t_ab
-            hbb = trigamma(n - k + b) - t_nab - trigamma(b) + t_ab
-            hab = t_ab - t_nab
-            for j, term in enumerate((ll, ga, gb, haa, hbb, hab)):
-                acc[:, j] += (w * term).sum(axis=0)
+            for lo in range(0, len(candidates), chunk):
+                a = candidates[lo:lo + chunk, 0][None, :]
+                b = candidates[lo:lo + chunk, 1][None, :]
+                ll = log_rising(a, k) + log_rising(b, n - k) - log_rising(a + b, n)
+                t_ab, t_nab = trigamma(a + b), trigamma(n + a + b)
+                ga = digamma_rising(a, k) - digamma_rising(a + b, n)
+                gb = digamma_rising(b, n - k) - digamma_rising(a + b, n)
+                haa = trigamma(k + a) - t_nab - trigamma(a) + t_ab
+                hbb = trigamma(n - k + b) - t_nab - trigamma(b) + t_ab
+                hab = t_ab - t_nab
+                for j, term in enumerate((ll, ga, gb, haa, hbb, hab)):
+                    acc[lo:lo + chunk, j] += (w * term).sum(axis=0)
         yield pd.DataFrame({"i": np.arange(len(candidates)), "ll": acc[:, 0], "ga": acc[:, 1], "gb": acc[:, 2],
                             "haa": acc[:, 3], "hbb": acc[:, 4], "hab": acc[:, 5]})
 
