@@ -16,7 +16,7 @@ from clickscore.operators import (campaigns, classifier, cookies, event_time, gr
 from clickscore.session import new_work_dir
 from clickscore.sources import tables
 
-# Reference SQL (DuckDB) for the flagship score, written as two counts and an
+# Expected result as DuckDB SQL for the flagship score, written as two counts and an
 # inner join so that it checks the fused single-aggregate form independently.
 CLICK_FRAUD_SCORE_SQL = """
 WITH totals AS (

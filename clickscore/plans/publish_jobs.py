@@ -20,7 +20,7 @@ from clickscore.sources import sinks, tables
 
 SCORE_SCHEMA = "campaign string, clickFraud double"
 
-# Reference SQL (DuckDB): both sinks hold every scored campaign with its score.
+# Expected result as DuckDB SQL: both sinks hold every scored campaign with its score.
 SCORE_FANOUT_SQL = """
 WITH counts AS (
   SELECT campId AS campaign, count(*) AS total_clicks, count(*) FILTER (WHERE isFake) AS fake_clicks

@@ -18,7 +18,7 @@ from clickscore.session import new_work_dir
 from clickscore.sources import streams, tables
 from clickscore.streaming import jobs
 
-# Reference SQL (DuckDB): final all-time counts of every campaign.
+# Expected result as DuckDB SQL: final all-time counts of every campaign.
 RUNNING_CLICK_COUNTS_SQL = """
 SELECT campId AS campaign, count(*) AS total_clicks, count(*) FILTER (WHERE isFake) AS fake_clicks
 FROM click_log WHERE campId IS NOT NULL GROUP BY campId

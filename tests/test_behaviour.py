@@ -16,6 +16,7 @@ CLICKS = "seq long, cookie string, campId string, isFake boolean, timestamp stri
 
 
 def test_sessions_and_bursts_on_odd_rows(spark):
+    # Clicks made up for the test, with edge cases at the gap and bucket borders.
     rows = [
         (1, "k", "a", True, "2026-03-02T00:00:00Z"),
         (2, "k", "a", False, "2026-03-02T00:00:00Z"),        # equal time, same session
@@ -41,7 +42,7 @@ def test_sessions_and_bursts_on_odd_rows(spark):
 
 
 def test_burst_window_is_half_open(spark):
-    # 3 clicks at t, one at t + 60s exactly: the last one is outside [t, t + 60s).
+    # Made-up clicks: 3 at t, then more from t + 60s on, which fall outside [t, t + 60s).
     rows = [(i, "k", "a", i % 2 == 0, ts) for i, ts in enumerate(
         ["2026-03-02T00:00:00Z"] * 3 + ["2026-03-02T00:01:00Z", "2026-03-02T00:01:00.5Z", "2026-03-02T00:01:59Z",
                                          "2026-03-02T00:01:59.9Z"])]
@@ -181,7 +182,7 @@ def test_smoothing_fit_is_a_likelihood_maximum(spark, folder):
 
 
 def test_smoothing_falls_back_when_likelihood_keeps_rising(spark):
-    # Every campaign has the same share: no spread, so alpha + beta grows without bound.
+    # Made-up counts where every campaign has the same share: no spread, so alpha + beta grows without bound.
     counts = spark.createDataFrame([(f"c{i}", 100, 10) for i in range(20)],
                                    "campaign string, total_clicks long, fake_clicks long")
     alpha, beta = smoothing.fit_beta_prior(counts)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB running it."""
+"""Every query with expected-result SQL gives the same rows as DuckDB running it."""
 
 import pytest
 
@@ -52,6 +52,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), sql, d)

@@ -18,6 +18,7 @@ def test_sample_clicks_score_only_campaigns_with_fakes(spark):
 
 
 def test_odd_rows(spark):
+    # Clicks made up for the test.
     rows = [
         (1, "c", None, True, None),       # no campaign: dropped
         (2, "c", "", True, None),         # empty campaign counts

@@ -15,7 +15,7 @@ from clickscore.plans import publish_jobs, stream_jobs
 from clickscore.sources import streams
 from clickscore.streaming import jobs
 
-# Three batches of clicks: (batch, seq, campaign, isFake).
+# Three batches of clicks made up for the test: (seq, campaign, isFake) per batch.
 BATCHES = [
     [(1, "a", False), (2, "b", False), (3, "c", True)],
     [(4, "a", True), (5, "a", False), (6, "b", False)],
@@ -111,6 +111,7 @@ def _write_records(folder, name, rows, stamp):
 
 
 def _record(offset, value):
+    """A made-up input record; tests pass deliberately broken payloads too."""
     return ("t", 0, offset, pd.Timestamp("2026-03-02T00:00:00Z"), 0, None, value)
 
 
