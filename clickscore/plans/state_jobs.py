@@ -49,6 +49,24 @@ SELECT app_id, topic, "partition", committed_at, previous_offset, committed_offs
 FROM w WHERE committed_offset < previous_offset
 """
 
+SCORE_TOPIC_DECODE_SQL = """
+WITH parsed AS (
+  SELECT "partition", "offset", decode(key) AS key_text, value,
+         CASE WHEN value IS NULL OR NOT json_valid(decode(value)) THEN NULL ELSE decode(value) END AS v
+  FROM score_records
+), checked AS (
+  SELECT *, coalesce(json_type(v) = 'OBJECT'
+                     AND json_type(v, '$.campaign') = 'VARCHAR'
+                     AND json_type(v, '$.clickFraud') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'), false) AS ok
+  FROM parsed
+)
+SELECT "partition", "offset", key_text,
+       CASE WHEN ok THEN json_extract_string(v, '$.campaign') END AS campaign,
+       CASE WHEN ok THEN CAST(json_extract(v, '$.clickFraud') AS DOUBLE) END AS clickFraud,
+       CASE WHEN value IS NULL THEN 'deleted' WHEN NOT ok THEN 'malformed' END AS error
+FROM checked
+"""
+
 SCORE_TOPIC_COMPACT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM score_records),
 ranked AS (

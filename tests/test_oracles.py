@@ -30,6 +30,7 @@ CASES = [
     (tj.format_click_timestamps, tj.FORMAT_CLICK_TIMESTAMP_SQL),
     (tj.topic_replay_dedup, tj.TOPIC_REPLAY_DEDUP_SQL),
     (tj.partition_offset_report, tj.PARTITION_OFFSET_REPORT_SQL),
+    (st.score_topic_decode, st.SCORE_TOPIC_DECODE_SQL),
     (st.score_topic_compact, st.SCORE_TOPIC_COMPACT_SQL),
     (st.score_reconcile, st.SCORE_RECONCILE_SQL),
     (st.consumer_lag, st.CONSUMER_LAG_SQL),
