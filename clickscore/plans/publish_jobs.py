@@ -101,7 +101,7 @@ def fan_out(updates: DataFrame, batch_id: int, topic_folder: str | None, console
     records = score_update_records(updates).persist()
     try:
         if kafka is not None:
-            sinks.write_records(records, "", fmt="kafka", **kafka)
+            sinks.write_records(records, None, fmt="kafka", **kafka)
         if topic_folder is not None:
             sinks.write_batch(records, topic_folder, batch_id)
         lines = records.select(F.col("key"), F.col("value"))

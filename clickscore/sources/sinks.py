@@ -32,15 +32,16 @@ def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str,
     return opts
 
 
-def write_records(records: DataFrame, target: str, fmt: str = "parquet", mode: str = "append",
+def write_records(records: DataFrame, target: str | None, fmt: str = "parquet", mode: str = "append",
                   **options: str) -> None:
-    """Write ``key``/``value`` records to a folder or, with ``fmt="kafka"``, a topic."""
-    cols = [c for c in ("key", "value", "seq") if c in records.columns] if fmt != "kafka" else ["key", "value"]
-    writer = records.select(*cols).write.format(fmt).options(**options)
+    """Write ``key``/``value`` records to a folder or, with ``fmt="kafka"`` and
+    ``kafka_options``, to a topic (``target`` is then unused). Folders also keep
+    a ``seq`` column when present, for checking."""
     if fmt == "kafka":
-        writer.save()
-    else:
-        writer.mode(mode).save(target)
+        records.select("key", "value").write.format("kafka").options(**options).save()
+        return
+    cols = [c for c in ("key", "value", "seq") if c in records.columns]
+    records.select(*cols).write.format(fmt).options(**options).mode(mode).save(target)
 
 
 def write_batch(records: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
