@@ -3,9 +3,10 @@
 Features describe how a click's cookie and campaign behave across all clicks,
 never the fake flag itself: cookie volume and campaign spread, the cookie's
 clicks in the same event hour, the campaign's volume, exact repeats, and the
-shape of the timestamp text. Each feature is an aggregate joined back on its
-key (cookie, cookie and hour, campaign, or the full click), so busy cookies
-are split by partial aggregation rather than sorted in one task.
+shape of the timestamp text. The clicks are parsed once and materialized; each
+feature is an aggregate joined back on its key (cookie, cookie and hour,
+campaign, or the full click), so busy cookies are split by partial aggregation
+rather than sorted in one task.
 
 The model is Spark MLlib's random forest, whose trees grow together level by
 level in a few distributed passes. Rows are split by ``seq mod 5``: 0 is held
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators.once import spread_over_cores, with_column_once
+from clickscore.session import materialize
 
 FEATURES = [
     "cookie_clicks", "cookie_campaigns", "cookie_hour_clicks", "cookie_days", "campaign_clicks",
@@ -36,7 +38,7 @@ def click_features(clicks: DataFrame) -> DataFrame:
     """seq, isFake and the behaviour features of every click."""
     base = with_column_once(spread_over_cores(clicks.select("seq", "cookie", "campId", "timestamp", "isFake")),
                             "_event", parse_event_time("timestamp"))
-    base = base.withColumn("_hour", F.date_trunc("hour", F.col("_event")))
+    base = materialize(base.withColumn("_hour", F.date_trunc("hour", F.col("_event"))))
     by_cookie = base.where(F.col("cookie").isNotNull()).groupBy("cookie").agg(
         F.count(F.lit(1)).alias("cookie_clicks"),
         F.count_distinct("campId").alias("cookie_campaigns"),
