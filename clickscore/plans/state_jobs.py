@@ -9,9 +9,7 @@ readers see the old or the new state and never a mix.
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from clickscore.operators import codec, scoring, topic
 from clickscore.plans.topic_jobs import counted_clicks
 from clickscore.session import new_work_dir
 from clickscore.sources import sinks, tables
+from clickscore.sources.versioned import batch_committed, commit_new_version, read_current_version
 
 DEFAULT_APP_ID = "fraud-scorer"
 
@@ -164,36 +163,15 @@ def upsert_counts(spark: SparkSession, state_dir: str, new_clicks: DataFrame) ->
     return commit_new_version(spark, state_dir, merged)
 
 
-def _commit_log(state_dir: str) -> str:
-    return os.path.join(state_dir, "commits")
-
-
-def _read_commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("version long, path string").json(_commit_log(state_dir))
-    except AnalysisException:
+def merge_batch_counts(spark: SparkSession, state_dir: str, clicks: DataFrame, batch: int) -> str | None:
+    """Add one stream batch's clicks to the versioned counts, once: a batch
+    that is already recorded (a replay after a failure) changes nothing."""
+    if batch_committed(spark, state_dir, batch):
         return None
-
-
-def read_current_version(spark: SparkSession, state_dir: str) -> str | None:
-    """Path of the newest committed version of a versioned table, or None."""
-    log = _read_commits(spark, state_dir)
-    last = log.orderBy(F.col("version").desc()).select("path").first() if log is not None else None
-    return last["path"] if last else None
-
-
-def commit_new_version(spark: SparkSession, state_dir: str, df: DataFrame) -> str:
-    """Write ``df`` as a new version of the table under ``state_dir`` and
-    record it as current. A write that fails before its record leaves a
-    folder no reader ever uses."""
-    log = _read_commits(spark, state_dir)
-    latest = (log.agg(F.max("version")).first()[0] if log is not None else None) or 0
-    number = latest + 1
-    path = os.path.join(state_dir, "versions", f"v={number:06d}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(number, path)], "version long, path string").coalesce(1)
-    record.write.mode("errorifexists").json(os.path.join(_commit_log(state_dir), f"v={number:06d}"))
-    return path
+    current = read_current_version(spark, state_dir)
+    delta = scoring.campaign_counts(clicks)
+    merged = scoring.merge_counts(spark.read.parquet(current), delta) if current else delta
+    return commit_new_version(spark, state_dir, merged, batch)
 
 
 def campaign_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscore.operators import scoring
 from clickscore.plans.publish_jobs import current_scores
 from clickscore.session import new_work_dir
 from clickscore.sources import streams, tables
+from clickscore.sources.versioned import read_current_version
 from clickscore.streaming import jobs
 
 # Expected result as DuckDB SQL: final all-time counts of every campaign.
@@ -105,3 +107,14 @@ def score_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = os.path.join(work, "changelog")
     jobs.await_all(jobs.start_changelog(clicks, os.path.join(work, "checkpoint"), folder))
     return spark.read.parquet(folder)
+
+
+def replay_safe_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay-safe scores computed as a stream: each record position counted
+    once, counts kept as versioned tables; the scores of the final version."""
+    work = new_work_dir(spark, "replay_safe_score_stream")
+    records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
+    counts_dir = os.path.join(work, "counts")
+    jobs.await_all(jobs.start_replay_safe_scorer(records, os.path.join(work, "checkpoint"), counts_dir,
+                                                 parse_partitions=spark.sparkContext.defaultParallelism))
+    return scoring.with_score(scoring.scored(spark.read.parquet(read_current_version(spark, counts_dir))))

@@ -28,6 +28,7 @@ from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators import codec, scoring
 from clickscore.operators.once import with_column_once
 from clickscore.plans.publish_jobs import fan_out
+from clickscore.plans.state_jobs import merge_batch_counts
 from clickscore.sources import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -190,6 +191,79 @@ def start_changelog(clicks: DataFrame, checkpoint: str, folder: str, trigger: di
             .outputMode("append").start())
 
 
+POSITION_STATE_SCHEMA = "los array<bigint>, his array<bigint>"
+UNIQUE_CLICK_SCHEMA = "topic string, partition int, offset long, campId string, isFake boolean"
+
+
+def _merge_intervals(los: np.ndarray, his: np.ndarray) -> tuple[list[int], list[int]]:
+    order = np.argsort(los, kind="stable")
+    out_lo: list[int] = []
+    out_hi: list[int] = []
+    for lo, hi in zip(los[order].tolist(), his[order].tolist()):
+        if out_hi and lo <= out_hi[-1] + 1:
+            out_hi[-1] = max(out_hi[-1], hi)
+        else:
+            out_lo.append(lo)
+            out_hi.append(hi)
+    return out_lo, out_hi
+
+
+def _first_sight_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the records of one topic partition whose offset was never seen.
+
+    The state is the set of seen offsets as sorted, disjoint intervals; offsets
+    of a partition are mostly contiguous, so it stays a handful of numbers
+    whatever the volume, and out-of-order or replayed records are handled.
+    """
+    los, his = (np.asarray(state.get[0], dtype=np.int64), np.asarray(state.get[1], dtype=np.int64)) \
+        if state.exists else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+    chunk = pd.concat(list(batches), ignore_index=True).drop_duplicates("offset")
+    if chunk.empty:
+        return
+    offsets = chunk["offset"].to_numpy(np.int64)
+    if len(los):
+        idx = np.searchsorted(los, offsets, side="right") - 1
+        seen = (idx >= 0) & (offsets <= his[np.maximum(idx, 0)])
+    else:
+        seen = np.zeros(len(offsets), dtype=bool)
+    fresh = chunk[~seen]
+    new = np.sort(fresh["offset"].to_numpy(np.int64))
+    if len(new):
+        breaks = np.flatnonzero(np.diff(new) != 1)
+        run_lo = np.concatenate([new[:1], new[breaks + 1]])
+        run_hi = np.concatenate([new[breaks], new[-1:]])
+        merged = _merge_intervals(np.concatenate([los, run_lo]), np.concatenate([his, run_hi]))
+        state.update(merged)
+    yield fresh[["topic", "partition", "offset", "campId", "isFake"]]
+
+
+def first_sight_clicks(clicks: DataFrame) -> DataFrame:
+    """Decoded clicks with each (topic, partition, offset) passed on once, in a
+    stream; a replayed record is dropped however late it comes."""
+    narrow = clicks.select("topic", "partition", "offset", "campId", "isFake")
+    return narrow.groupBy("topic", "partition").applyInPandasWithState(
+        _first_sight_step, UNIQUE_CLICK_SCHEMA, POSITION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_replay_safe_scorer(records: DataFrame, checkpoint: str, counts_dir: str, trigger: dict | None = None,
+                             parse_partitions: int | None = None) -> StreamingQuery:
+    """Count each record position once, continuously, into versioned counts.
+
+    Records are decoded; countable clicks pass the first-sight filter; each
+    micro-batch's counts are merged into the versioned count table under
+    ``counts_dir``, recorded with the batch id so that a replayed batch is not
+    merged twice. Scores are read from the current version.
+    """
+    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"),
+                                  stream_partitions=parse_partitions)
+    clicks = first_sight_clicks(decoded.where(F.col("error").isNull() & F.col("campId").isNotNull()))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch_counts(batch.sparkSession, counts_dir, batch, batch_id)
+
+    return _writer(clicks, checkpoint, trigger).outputMode("append").foreachBatch(merge).start()
+
+
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for queries started with an available-now trigger; re-raise failures."""
     for q in queries if isinstance(queries, list) else [queries]:

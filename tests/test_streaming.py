@@ -211,3 +211,32 @@ def test_watermarked_hours_match_batch_for_closed_hours(spark, small):
     got = {(r.campaign, r.hour): (r.clicks, r.fake_clicks) for r in streamed.collect()}
     want = {(r.campaign, r.hour): (r.clicks, r.fake_clicks) for r in batch.collect()}
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_safe_stream_equals_batch(spark, folder):
+    from clickscore.plans import topic_jobs
+    from tests.conftest import tables_dir
+    d = tables_dir(folder)
+    streamed = stream_jobs.replay_safe_score_stream(spark, d)
+    batch = topic_jobs.replay_safe_score(spark, d)
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
+
+
+def test_first_sight_drops_replays_across_batches(spark):
+    from clickscore.sources.versioned import read_current_version
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, counts, ckpt = (os.path.join(work, n) for n in ("in", "counts", "ckpt"))
+    os.makedirs(src)
+    now = time.time() - 100
+    click = b'{"campId":"x","isFake":true}'
+    genuine = b'{"campId":"x","isFake":false}'
+    # Made-up records: a first export, then a replay of part of it with one new and one late offset.
+    _write_records(src, "a.parquet", [_record(0, click), _record(1, genuine), _record(2, genuine),
+                                      _record(5, genuine)], now)
+    _write_records(src, "b.parquet", [_record(1, genuine), _record(2, genuine), _record(3, click),
+                                      _record(4, genuine), _record(4, genuine)], now + 10)
+    records = streams.records_stream(spark, src, max_files_per_trigger=1)
+    jobs.await_all(jobs.start_replay_safe_scorer(records, ckpt, counts))
+    final = spark.read.parquet(read_current_version(spark, counts)).collect()
+    assert [(r.campaign, r.total_clicks, r.fake_clicks) for r in final] == [("x", 6, 2)]

@@ -211,3 +211,14 @@ def test_versioned_counts_switch_whole(spark, small):
     assert state_jobs.read_current_version(spark, state_dir) == second
     third = state_jobs.upsert_counts(spark, state_dir, clicks)
     assert state_jobs.read_current_version(spark, state_dir) == third and "interrupted" not in third
+
+
+def test_replayed_stream_batch_is_merged_once(spark, small):
+    from clickscore.sources.versioned import read_current_version
+    state_dir = os.path.join(new_work_dir(spark, "test_batch_merge"), "counts")
+    clicks = spark.read.parquet(f"{small}/click_log.parquet")
+    first = state_jobs.merge_batch_counts(spark, state_dir, clicks, 0)
+    assert state_jobs.merge_batch_counts(spark, state_dir, clicks, 0) is None
+    assert read_current_version(spark, state_dir) == first
+    second = state_jobs.merge_batch_counts(spark, state_dir, clicks, 1)
+    assert read_current_version(spark, state_dir) == second
