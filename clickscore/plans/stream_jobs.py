@@ -27,14 +27,27 @@ FROM click_log WHERE campId IS NOT NULL GROUP BY campId
 """
 
 
-def _glob(name: str) -> str:
-    return os.path.basename(tables.table_path("", name))
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw input table as a stream: its folder, or its single file picked
+    out of ``tables_dir`` by name."""
+    path = tables.table_path(tables_dir, tables.CLICK_RECORDS)
+    if os.path.isdir(path):
+        return streams.records_stream(spark, path)
+    return streams.records_stream(spark, tables_dir, glob=os.path.basename(path))
+
+
+def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed click table as a stream, as for ``_records``."""
+    path = tables.table_path(tables_dir, tables.CLICK_LOG)
+    if os.path.isdir(path):
+        return streams.clicks_stream(spark, path)
+    return streams.clicks_stream(spark, tables_dir, glob=os.path.basename(path))
 
 
 def click_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw input topic from its start into a copy; return the copy."""
     work = new_work_dir(spark, "click_stream_source")
-    records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
+    records = _records(spark, tables_dir)
     folder = os.path.join(work, "records")
     jobs.await_all(jobs.start_record_copy(records, os.path.join(work, "checkpoint"), folder))
     return spark.read.schema(streams.RECORD_SCHEMA).parquet(folder)
@@ -50,7 +63,7 @@ def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
 def running_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time counts per campaign kept as streaming state; the final counts."""
     work = new_work_dir(spark, "running_click_counts")
-    clicks = streams.clicks_stream(spark, tables_dir, glob=_glob(tables.CLICK_LOG))
+    clicks = _clicks(spark, tables_dir)
     folder = os.path.join(work, "counts")
     jobs.await_all(jobs.start_running_counts(clicks, os.path.join(work, "checkpoint"), folder))
     return latest_counts(spark, folder)
@@ -59,7 +72,7 @@ def running_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score updates per trigger; the last update per campaign."""
     work = new_work_dir(spark, "score_updates")
-    clicks = streams.clicks_stream(spark, tables_dir, glob=_glob(tables.CLICK_LOG))
+    clicks = _clicks(spark, tables_dir)
     folder = os.path.join(work, "scores")
     jobs.await_all(jobs.start_score_updates(clicks, os.path.join(work, "checkpoint"), folder))
     return current_scores(spark, folder)
@@ -71,7 +84,7 @@ def incremental_score_runs(spark: SparkSession, tables_dir: str, runs: int = 2)
     work = new_work_dir(spark, "incremental_score_runs")
     folder, checkpoint = os.path.join(work, "scores"), os.path.join(work, "checkpoint")
     for _ in range(runs):
-        clicks = streams.clicks_stream(spark, tables_dir, glob=_glob(tables.CLICK_LOG))
+        clicks = _clicks(spark, tables_dir)
         jobs.await_all(jobs.start_score_updates(clicks, checkpoint, folder))
     return current_scores(spark, folder)
 
@@ -79,7 +92,7 @@ def incremental_score_runs(spark: SparkSession, tables_dir: str, runs: int = 2)
 def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the raw input topic continuously; the last published value per key."""
     work = new_work_dir(spark, "score_topic_stream")
-    records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
+    records = _records(spark, tables_dir)
     topic_folder = os.path.join(work, "topic")
     queries = jobs.start_topic_scorer(records, os.path.join(work, "checkpoint"), topic_folder,
                                       os.path.join(work, "quarantine"), print_updates=True,
@@ -92,7 +105,7 @@ def windowed_fraud_stream(spark: SparkSession, tables_dir: str, watermark: str =
     """Hourly fraud share per campaign by event time with a watermark; the
     hours closed by the end of the run."""
     work = new_work_dir(spark, "windowed_fraud_stream")
-    records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
+    records = _records(spark, tables_dir)
     folder = os.path.join(work, "hourly")
     jobs.await_all(jobs.start_hourly_share(records, os.path.join(work, "checkpoint"), folder, watermark,
                                            parse_partitions=spark.sparkContext.defaultParallelism))
@@ -103,7 +116,7 @@ def score_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score changelog computed as a stream with per-campaign state; equal
     to the batch changelog when clicks arrive in seq order."""
     work = new_work_dir(spark, "score_changelog_stream")
-    clicks = streams.clicks_stream(spark, tables_dir, glob=_glob(tables.CLICK_LOG))
+    clicks = _clicks(spark, tables_dir)
     folder = os.path.join(work, "changelog")
     jobs.await_all(jobs.start_changelog(clicks, os.path.join(work, "checkpoint"), folder))
     return spark.read.parquet(folder)
@@ -113,7 +126,7 @@ def replay_safe_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay-safe scores computed as a stream: each record position counted
     once, counts kept as versioned tables; the scores of the final version."""
     work = new_work_dir(spark, "replay_safe_score_stream")
-    records = streams.records_stream(spark, tables_dir, glob=_glob(tables.CLICK_RECORDS))
+    records = _records(spark, tables_dir)
     counts_dir = os.path.join(work, "counts")
     jobs.await_all(jobs.start_replay_safe_scorer(records, os.path.join(work, "checkpoint"), counts_dir,
                                                  parse_partitions=spark.sparkContext.defaultParallelism))

@@ -240,3 +240,14 @@ def test_first_sight_drops_replays_across_batches(spark):
     jobs.await_all(jobs.start_replay_safe_scorer(records, ckpt, counts))
     final = spark.read.parquet(read_current_version(spark, counts)).collect()
     assert [(r.campaign, r.total_clicks, r.fake_clicks) for r in final] == [("x", 6, 2)]
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small):
+    import shutil
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    os.makedirs(os.path.join(work, "click_log.parquet"))
+    shutil.copy(f"{small}/click_log.parquet", os.path.join(work, "click_log.parquet", "part-0.parquet"))
+    got = stream_jobs.score_updates(spark, work)
+    from clickscore.operators import scoring
+    want = scoring.click_fraud_score(spark.read.parquet(f"{small}/click_log.parquet"))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
