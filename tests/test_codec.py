@@ -198,3 +198,42 @@ def test_score_encode_round_trip(spark):
         "offset", F.monotonically_increasing_id())
     back = {(r.key_text, r.campaign, r.clickFraud) for r in codec.decode_scores(enc).collect()}
     assert back == {("a <&>", "a <&>", 0.25), ("", "", 1e-5)}
+
+
+def _python_form(value: bytes):
+    obj = json.loads(value.decode("utf-8", errors="replace"))
+    if not isinstance(obj, dict):
+        return None
+    if "isFake" not in obj:
+        return "missing"
+    flag = obj["isFake"]
+    if flag is None:
+        return "null"
+    if isinstance(flag, bool):
+        return "boolean"
+    if isinstance(flag, int) and flag in (0, 1):
+        return "number"
+    if isinstance(flag, str) and flag.lower() in ("true", "false", "1", "0"):
+        return "string"
+    return "bad"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flag_forms_agree_with_python_json(spark, folder):
+    from tests.conftest import tables_dir
+    records = spark.read.parquet(f"{tables_dir(folder)}/click_records.parquet").select("partition", "offset", "value")
+    forms = {(r.partition, r.offset): r.form for r in codec.flag_encoding(records).collect()}
+    checked = 0
+    for r in records.collect():
+        if not r.value:
+            continue
+        try:
+            want = _python_form(bytes(r.value))
+        except ValueError:
+            continue
+        if want is None:
+            assert (r.partition, r.offset) not in forms
+        else:
+            assert forms[(r.partition, r.offset)] == want, bytes(r.value)
+            checked += 1
+    assert checked > 1000
