@@ -17,7 +17,7 @@ from clickscore.operators import scoring
 from clickscore.plans.publish_jobs import current_scores
 from clickscore.session import new_work_dir
 from clickscore.sources import streams, tables
-from clickscore.sources.versioned import read_current_version
+from clickscore.sources.versioned import commit_new_version, read_current_version
 from clickscore.streaming import jobs
 
 # Expected result as DuckDB SQL: final all-time counts of every campaign.
@@ -80,13 +80,16 @@ def score_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_score_runs(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Scheduled runs on one checkpoint, each reading only files no earlier run
-    read; the later runs here find nothing new and change nothing."""
+    read and stopping when done; the later runs here find nothing new and
+    change nothing. After each run the score table, one row per scored
+    campaign, is rewritten from the updates as a new committed version."""
     work = new_work_dir(spark, "incremental_score_runs")
-    folder, checkpoint = os.path.join(work, "scores"), os.path.join(work, "checkpoint")
+    folder, checkpoint = os.path.join(work, "updates"), os.path.join(work, "checkpoint")
+    table = os.path.join(work, "scores")
     for _ in range(runs):
-        clicks = _clicks(spark, tables_dir)
-        jobs.await_all(jobs.start_score_updates(clicks, checkpoint, folder))
-    return current_scores(spark, folder)
+        jobs.await_all(jobs.start_score_updates(_clicks(spark, tables_dir), checkpoint, folder))
+        commit_new_version(spark, table, current_scores(spark, folder))
+    return spark.read.parquet(read_current_version(spark, table))
 
 
 def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
