@@ -192,6 +192,12 @@ def daily_cumulative_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day", "campaign", "total_clicks", "fake_clicks", "clickFraud")
 
 
+def score_jump_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Days on which a campaign's all-time score rose by more than the
+    threshold (default 5 points) over the day before, for fraud monitoring."""
+    return event_time.score_jumps(daily_cumulative_scores(spark, tables_dir), threshold)
+
+
 def late_clicks_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign, clicks whose broker time trails event time by over an hour."""
     decoded = decoded_records(spark, tables_dir).where(F.col("error").isNull())

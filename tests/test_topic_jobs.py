@@ -222,3 +222,16 @@ def test_replayed_stream_batch_is_merged_once(spark, small):
     assert read_current_version(spark, state_dir) == first
     second = state_jobs.merge_batch_counts(spark, state_dir, clicks, 1)
     assert read_current_version(spark, state_dir) == second
+
+
+def test_score_jump_alerts(spark, folder):
+    daily = topic_jobs.daily_cumulative_scores(spark, folder).toPandas().sort_values(["campaign", "day"])
+    want = set()
+    for camp, grp in daily.groupby("campaign"):
+        scores = grp.clickFraud.tolist()
+        days = grp.day.tolist()
+        for i in range(1, len(scores)):
+            if scores[i] - scores[i - 1] > 0.05:
+                want.add((days[i], camp))
+    got = {(r.day, r.campaign) for r in topic_jobs.score_jump_alerts(spark, folder).collect()}
+    assert got == want
