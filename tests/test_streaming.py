@@ -251,3 +251,28 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, small):
     from clickscore.operators import scoring
     want = scoring.click_fraud_score(spark.read.parquet(f"{small}/click_log.parquet"))
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_watermark_drops_clicks_older_than_it(spark):
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, out, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    now = time.time() - 100
+
+    def click(offset, ts, fake):
+        # A made-up record for the test.
+        return _record(offset, f'{{"campId":"x","isFake":{str(fake).lower()},"timestamp":"{ts}"}}'.encode())
+
+    _write_records(src, "a.parquet", [click(0, "2026-03-02T01:10:00Z", True),
+                                      click(1, "2026-03-02T06:30:00Z", False)], now)
+    _write_records(src, "b.parquet", [click(2, "2026-03-02T06:40:00Z", True)], now + 10)
+    # Third trigger: a click far behind the watermark left by the earlier triggers (06:30 - 2h), and one that
+    # moves the watermark past 07:00 so hour 06 closes.
+    _write_records(src, "c.parquet", [click(3, "2026-03-02T01:20:00Z", True),
+                                      click(4, "2026-03-02T09:00:00Z", False)], now + 20)
+    records = streams.records_stream(spark, src, max_files_per_trigger=1)
+    jobs.await_all(jobs.start_hourly_share(records, ckpt, out, watermark="2 hours"))
+    got = {(r.hour.hour, r.clicks, r.fake_clicks) for r in spark.read.parquet(out).collect()}
+    # Hour 01 closed with one click (the late one dropped); hour 06 closed after the 09:00 click. Spark checks
+    # lateness against the watermark of the trigger before, so the late click comes a trigger later.
+    assert got == {(1, 1, 1), (6, 2, 1)}
