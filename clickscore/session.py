@@ -11,12 +11,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "clickscore", **conf: str) -> SparkSession:
+                  app_name: str = "clickscore", rocksdb_state: bool = False, **conf: str) -> SparkSession:
     """Create or reuse a session tuned for the scoring jobs.
 
     Adaptive execution is on so that shuffle partition counts, join strategies
-    and skewed partitions are re-planned from runtime statistics.
+    and skewed partitions are re-planned from runtime statistics. With
+    ``rocksdb_state`` streaming state lives in RocksDB (off-heap, spilling to
+    local disk, with changelog checkpoints), for many campaigns or cookies;
+    choose it before a query's first start, as the checkpoint fixes it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +37,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -29,16 +29,17 @@ from clickscore.operators import codec, scoring
 from clickscore.operators.once import with_column_once
 from clickscore.plans.publish_jobs import fan_out
 from clickscore.plans.state_jobs import merge_batch_counts
+from clickscore.session import ROCKSDB_PROVIDER
 from clickscore.sources import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, with
     checkpointed changelogs); set before a query's first start."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):

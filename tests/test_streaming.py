@@ -276,3 +276,19 @@ def test_watermark_drops_clicks_older_than_it(spark):
     # Hour 01 closed with one click (the late one dropped); hour 06 closed after the 09:00 click. Spark checks
     # lateness against the watermark of the trigger before, so the late click comes a trigger later.
     assert got == {(1, 1, 1), (6, 2, 1)}
+
+
+def test_running_counts_with_rocksdb_state(spark):
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, sink, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.use_rocksdb_state(spark)
+    try:
+        for i, rows in enumerate(BATCHES):
+            _write_clicks(src, i, rows)
+            jobs.await_all(jobs.start_running_counts(streams.clicks_stream(spark, src), ckpt, sink))
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+    final = {r.campaign: (r.total_clicks, r.fake_clicks) for r in stream_jobs.latest_counts(spark, sink).collect()}
+    assert final == {"a": (4, 1), "b": (2, 0), "c": (2, 2)}
