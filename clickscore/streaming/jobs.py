@@ -240,7 +240,9 @@ def _first_sight_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 
 def first_sight_clicks(clicks: DataFrame) -> DataFrame:
     """Decoded clicks with each (topic, partition, offset) passed on once, in a
-    stream; a replayed record is dropped however late it comes."""
+    stream; a replayed record is dropped however late it comes. A partition's
+    records of one trigger are handled together, so bound the trigger size
+    (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``) for busy partitions."""
     narrow = clicks.select("topic", "partition", "offset", "campId", "isFake")
     return narrow.groupBy("topic", "partition").applyInPandasWithState(
         _first_sight_step, UNIQUE_CLICK_SCHEMA, POSITION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
