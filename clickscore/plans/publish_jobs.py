@@ -20,6 +20,21 @@ from clickscore.sources import sinks, tables
 
 SCORE_SCHEMA = "campaign string, clickFraud double"
 
+# Expected result as DuckDB SQL: the compact click payload, fields in schema order, nulls left out.
+CLICK_PAYLOAD_SQL = """'{' || concat_ws(',',
+    CASE WHEN cookie IS NOT NULL THEN '"cookie":' || to_json(cookie) END,
+    CASE WHEN campId IS NOT NULL THEN '"campId":' || to_json(campId) END,
+    CASE WHEN isFake IS NOT NULL THEN '"isFake":' || CASE WHEN isFake THEN 'true' ELSE 'false' END END,
+    CASE WHEN "timestamp" IS NOT NULL THEN '"timestamp":' || to_json("timestamp") END) || '}'"""
+
+CLICK_ENCODE_SQL = f"""
+SELECT seq, encode({CLICK_PAYLOAD_SQL}) AS payload FROM click_log
+"""
+
+CLICK_SINK_SQL = f"""
+SELECT seq, CAST(NULL AS VARCHAR) AS key, {CLICK_PAYLOAD_SQL} AS value FROM click_log
+"""
+
 # Expected result as DuckDB SQL: both sinks hold every scored campaign with its score.
 SCORE_FANOUT_SQL = """
 WITH counts AS (

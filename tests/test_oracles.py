@@ -37,6 +37,8 @@ CASES = [
     (st.offset_reset_report, st.OFFSET_RESET_REPORT_SQL),
     (st.campaign_counts_upsert, st.CAMPAIGN_COUNTS_UPSERT_SQL),
     (pj.score_fanout, pj.SCORE_FANOUT_SQL),
+    (pj.click_encode, pj.CLICK_ENCODE_SQL),
+    (pj.click_sink, pj.CLICK_SINK_SQL),
     (pj.score_sink, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.score_updates, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.incremental_score_runs, cl.CLICK_FRAUD_SCORE_SQL),
