@@ -27,6 +27,7 @@ CASES = [
     (cl.score_changelog, cl.SCORE_CHANGELOG_SQL),
     (cl.hourly_fraud_share, cl.HOURLY_FRAUD_SHARE_SQL),
     (cl.click_audit_sample, cl.CLICK_AUDIT_SAMPLE_SQL),
+    (cl.generate_clicks, cl.GENERATE_CLICKS_SQL),
     (tj.format_click_timestamps, tj.FORMAT_CLICK_TIMESTAMP_SQL),
     (tj.topic_replay_dedup, tj.TOPIC_REPLAY_DEDUP_SQL),
     (tj.partition_offset_report, tj.PARTITION_OFFSET_REPORT_SQL),
