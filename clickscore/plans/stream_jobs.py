@@ -20,6 +20,11 @@ from clickscore.sources import streams, tables
 from clickscore.sources.versioned import commit_new_version, read_current_version
 from clickscore.streaming import jobs
 
+# Expected result as DuckDB SQL: the stream's copy holds every stored record unchanged.
+CLICK_STREAM_SOURCE_SQL = """
+SELECT topic, "partition", "offset", "timestamp", timestampType, key, value FROM click_records
+"""
+
 # Expected result as DuckDB SQL: final all-time counts of every campaign.
 RUNNING_CLICK_COUNTS_SQL = """
 SELECT campId AS campaign, count(*) AS total_clicks, count(*) FILTER (WHERE isFake) AS fake_clicks

@@ -46,6 +46,7 @@ CASES = [
     (sj.score_updates, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.incremental_score_runs, cl.CLICK_FRAUD_SCORE_SQL),
     (sj.running_click_counts, sj.RUNNING_CLICK_COUNTS_SQL),
+    (sj.click_stream_source, sj.CLICK_STREAM_SOURCE_SQL),
     (sj.score_changelog_stream, cl.SCORE_CHANGELOG_SQL),
     (cl.key_by_campaign, cl.KEY_BY_CAMPAIGN_SQL),
     (cl.filter_fake_clicks, cl.FILTER_FAKE_CLICKS_SQL),
