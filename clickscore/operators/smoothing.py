@@ -184,7 +184,8 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
 
     If the fit runs off to ever larger alpha + beta, the likelihood keeps
     rising with the prior strength and the prior falls back to the pooled share
-    with strength 1e6.
+    with strength 1e6. Without any fake click (or with only fake clicks) no
+    prior with alpha, beta > 0 exists, and both are NaN.
     """
     pairs = (counts.groupBy("fake_clicks", "total_clicks").agg(F.count(F.lit(1)).alias("weight"))
              .select(F.col("fake_clicks").cast("double"), F.col("total_clicks").cast("double"),

@@ -6,6 +6,7 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from clickscore.operators import (campaigns, classifier, cookies, event_time, gr
 from clickscore.session import new_work_dir
 from clickscore.sources import tables
 
+LOG = logging.getLogger(__name__)
+
 # Expected result as DuckDB SQL for the flagship score, written as two counts and an
 # inner join so that it checks the fused single-aggregate form independently.
 CLICK_FRAUD_SCORE_SQL = """
@@ -357,6 +360,7 @@ def fake_click_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     auc = classifier.held_out_auc(scored)
     spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
         os.path.join(work, "metrics"))
+    LOG.info("fake click model saved to %s; held-out AUC %.4f", os.path.join(work, "model"), auc)
     return scored.select("seq", "p_fake")
 
 
