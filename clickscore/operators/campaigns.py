@@ -17,26 +17,35 @@ from clickscore.operators import scoring
 DEFAULT_BLOCK = 1 << 17
 
 
-def campaign_first_fake(clicks: DataFrame) -> DataFrame:
+def campaign_first_fake(clicks: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per campaign with a fake click: the least seq among its fake clicks, the
     number of its clicks before it, and that click's timestamp text.
 
-    The first fake per campaign is a partial aggregate; counting the clicks
-    before it joins each click with its campaign's one-row summary (broadcast
-    by adaptive execution when small, with skew splitting otherwise).
+    The first fake per campaign is a partial aggregate. The clicks before it
+    are the campaign's whole seq blocks before the first fake's block (from
+    per (campaign, block) counts) plus the clicks of that one block below the
+    first fake, so every join is keyed by (campaign, block) and a hot campaign
+    never lands in one task.
     """
-    keyed = scoring.key_by_campaign(clicks)
-    first = scoring.fake_clicks(keyed).groupBy("campaign").agg(
-        F.min(F.struct("seq", "timestamp")).alias("_f"))
+    keyed = scoring.key_by_campaign(clicks).withColumn("_block", F.floor(F.col("seq") / F.lit(block)))
+    first = scoring.fake_clicks(keyed).groupBy("campaign").agg(F.min(F.struct("seq", "timestamp")).alias("_f"))
     first = first.select("campaign", F.col("_f.seq").alias("first_fake_seq"),
-                         F.col("_f.timestamp").alias("first_fake_timestamp"))
-    before = (keyed.select("campaign", "seq").join(first.select("campaign", "first_fake_seq"), "campaign")
-              .where(F.col("seq") < F.col("first_fake_seq"))
-              .groupBy("campaign").agg(F.count(F.lit(1)).alias("clicks_before")))
-    return first.join(before, "campaign", "left").select(
-        "campaign", "first_fake_seq",
-        F.coalesce(F.col("clicks_before"), F.lit(0)).cast("bigint").alias("clicks_before"),
-        "first_fake_timestamp")
+                         F.col("_f.timestamp").alias("first_fake_timestamp"),
+                         F.floor(F.col("_f.seq") / F.lit(block)).alias("_fblock"))
+    per_block = keyed.groupBy("campaign", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    whole_blocks = (per_block.join(first.select("campaign", "_fblock"), "campaign")
+                    .where(F.col("_block") < F.col("_fblock"))
+                    .groupBy("campaign").agg(F.sum("_n").alias("_whole")))
+    same_block = (keyed.select("campaign", "_block", "seq")
+                  .join(first.select("campaign", F.col("_fblock").alias("_block"), "first_fake_seq"),
+                        ["campaign", "_block"])
+                  .where(F.col("seq") < F.col("first_fake_seq"))
+                  .groupBy("campaign").agg(F.count(F.lit(1)).alias("_part")))
+    return (first.join(whole_blocks, "campaign", "left").join(same_block, "campaign", "left")
+            .select("campaign", "first_fake_seq",
+                    (F.coalesce("_whole", F.lit(0)) + F.coalesce("_part", F.lit(0))).cast("bigint")
+                    .alias("clicks_before"),
+                    "first_fake_timestamp"))
 
 
 @F.pandas_udf(T.StringType())

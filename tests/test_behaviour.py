@@ -249,3 +249,12 @@ def test_components_on_a_long_chain(spark):
     got = graph.campaign_cookie_components(spark.createDataFrame(rows, CLICKS)).collect()
     assert {(r.component, r.cookies, r.campaigns) for r in got} == {("k00", 41, 40)}
     assert len(got) == 41
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_first_fake_blocks_give_the_same_rows(spark, block):
+    from clickscore.operators import campaigns
+    from tests.oracle import assert_same_rows
+    d = tables_dir("odd")
+    clicks = spark.read.parquet(f"{d}/click_log.parquet")
+    assert_same_rows(campaigns.campaign_first_fake(clicks, block=block), cl.CAMPAIGN_FIRST_FAKE_SQL, d)
