@@ -238,15 +238,6 @@ WITH names AS (
 SELECT n.normalized, n.campId AS variant, n.clicks FROM names n JOIN shared s USING (normalized)
 """
 
-# Expected result as DuckDB SQL with phi = 0.01; the job's counts are exact.
-HEAVY_HITTER_CAMPAIGNS_SQL = """
-WITH f AS (
-  SELECT campId AS campaign, count(*) AS fake_clicks FROM click_log
-  WHERE isFake AND campId IS NOT NULL GROUP BY campId
-)
-SELECT campaign, fake_clicks AS fake_estimate FROM f WHERE fake_clicks > 0.01 * (SELECT sum(fake_clicks) FROM f)
-"""
-
 CLICK_AUDIT_SAMPLE_SQL = """
 SELECT * FROM click_log
 WHERE ('0x' || substr(md5('0:' || CAST(seq AS VARCHAR)), 1, 8))::BIGINT < 0.01 * 4294967296

@@ -258,3 +258,21 @@ def test_first_fake_blocks_give_the_same_rows(spark, block):
     d = tables_dir("odd")
     clicks = spark.read.parquet(f"{d}/click_log.parquet")
     assert_same_rows(campaigns.campaign_first_fake(clicks, block=block), cl.CAMPAIGN_FIRST_FAKE_SQL, d)
+
+
+def test_heavy_hitters_with_tiny_summaries(spark):
+    from clickscore.operators import sketches
+    # Made-up fake clicks: two hot campaigns and a long tail, in many tasks, with a summary of 10 counters.
+    rows = [(i, "c", "hot-a" if i % 3 == 0 else ("hot-b" if i % 7 == 0 else f"tail-{i % 500}"), True, None)
+            for i in range(20_000)]
+    clicks = spark.createDataFrame(rows, CLICKS).repartition(13)
+    exact = {}
+    for _seq, _cookie, camp, _fake, _ts in rows:
+        exact[camp] = exact.get(camp, 0) + 1
+    total = len(rows)
+    got = {r.campaign: r.fake_estimate
+           for r in sketches.heavy_hitter_campaigns(clicks, phi=0.1, max_error=0.1).collect()}
+    assert {c for c, n in exact.items() if n > 0.1 * total} <= set(got)
+    assert not {c for c, n in exact.items() if n < 0.09 * total} & set(got)
+    for camp, est in got.items():
+        assert exact[camp] <= est <= exact[camp] + 0.1 * total

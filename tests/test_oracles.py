@@ -29,7 +29,6 @@ CASES = [
     (cl.click_audit_sample, cl.CLICK_AUDIT_SAMPLE_SQL),
     (cl.generate_clicks, cl.GENERATE_CLICKS_SQL),
     (cl.campaign_key_variants, cl.CAMPAIGN_KEY_VARIANTS_SQL),
-    (cl.heavy_hitter_campaigns_approx, cl.HEAVY_HITTER_CAMPAIGNS_SQL),
     (tj.format_click_timestamps, tj.FORMAT_CLICK_TIMESTAMP_SQL),
     (tj.topic_replay_dedup, tj.TOPIC_REPLAY_DEDUP_SQL),
     (tj.partition_offset_report, tj.PARTITION_OFFSET_REPORT_SQL),
