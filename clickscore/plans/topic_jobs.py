@@ -67,17 +67,24 @@ def validate_records(records: DataFrame, on_error: str = "keep", quarantine: str
     """Classify every record by decode error: partition, offset, error.
 
     ``keep`` appends error records with raw value and reason to ``quarantine``
-    (when given) and returns every row; ``fail`` stops the job on the first
-    error, so nothing downstream is published.
+    (when given) and returns every row; the payloads are parsed once, into a
+    materialized narrow table (position, reason, and the raw value only where
+    there is an error) that feeds both outputs. ``fail`` stops the job on the
+    first error, so nothing downstream is published.
     """
     cols = [c for c in ("topic", "partition", "offset", "timestamp", "key", "value") if c in records.columns]
     if on_error == "fail":
         decoded = codec.decode_clicks(records.select(*cols), on_error="fail")
         return decoded.select("partition", "offset", "error")
     decoded = decode_keeping_value(records.select(*cols))
-    if quarantine is not None:
-        sinks.write_quarantine(decoded, quarantine)
-    return decoded.select("partition", "offset", "error")
+    if quarantine is None:
+        return decoded.select("partition", "offset", "error")
+    narrow = materialize(decoded.select(
+        *[c for c in ("topic", "partition", "offset", "broker_ts") if c in decoded.columns],
+        *[F.when(F.col("error").isNotNull(), F.col(c)).alias(c) for c in ("key", "value") if c in decoded.columns],
+        "error"))
+    sinks.write_quarantine(narrow, quarantine)
+    return narrow.select("partition", "offset", "error")
 
 
 def decode_keeping_value(raw: DataFrame, errors_only: bool = True) -> DataFrame:
