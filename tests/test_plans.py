@@ -50,3 +50,13 @@ def test_payload_is_parsed_once_per_job(spark, small, job):
 def test_no_cartesian_products(spark, small, job):
     plan = _plan(job(spark, small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from clickscore.operators.once import spread_over_cores
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_over_cores(many).rdd.getNumPartitions() == cores * 2
+    assert "Exchange" not in _plan(spread_over_cores(many))
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread_over_cores(one).rdd.getNumPartitions() == cores
