@@ -235,3 +235,12 @@ def test_score_jump_alerts(spark, folder):
                 want.add((days[i], camp))
     got = {(r.day, r.campaign) for r in topic_jobs.score_jump_alerts(spark, folder).collect()}
     assert got == want
+
+
+def test_consumer_lag_same_rows_with_and_without_broadcast(spark, folder):
+    from clickscore.operators import topic
+    commits = spark.read.parquet(f"{folder}/offset_commits.parquet")
+    records = spark.read.parquet(f"{folder}/click_records.parquet")
+    small = topic.consumer_lag(commits, records)
+    large = topic.consumer_lag(commits, records, broadcast_limit=0)
+    assert small.count() == large.count() and small.exceptAll(large).count() == 0
