@@ -95,3 +95,12 @@ def test_score_is_independent_of_split_and_order(spark, rows, parts):
             t, f = totals.get(camp, (0, 0))
             totals[camp] = (t + 1, f + (fake is True))
     assert whole == {c: f / t for c, (t, f) in totals.items() if f}
+
+
+def test_last_changelog_row_equals_the_score(spark, odd):
+    from clickscore.operators import campaigns
+    clicks = spark.read.parquet(f"{odd}/click_log.parquet")
+    log = campaigns.score_changelog(clicks, block=97)
+    last = log.groupBy("campaign").agg(F.max_by("clickFraud", "seq").alias("clickFraud"))
+    score = scoring.click_fraud_score(clicks)
+    assert last.count() == score.count() and last.exceptAll(score).count() == 0
