@@ -104,3 +104,10 @@ def test_last_changelog_row_equals_the_score(spark, odd):
     last = log.groupBy("campaign").agg(F.max_by("clickFraud", "seq").alias("clickFraud"))
     score = scoring.click_fraud_score(clicks)
     assert last.count() == score.count() and last.exceptAll(score).count() == 0
+
+
+def test_global_share_of_no_clicks_is_null(spark):
+    # Made-up clicks, none with a campaign.
+    clicks = spark.createDataFrame([(1, "c", None, True, None)], CLICK_COLS)
+    row = scoring.global_fraud_share(clicks).first()
+    assert (row.clicks, row.fake_clicks, row.share) == (0, 0, None)
