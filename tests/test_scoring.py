@@ -111,3 +111,11 @@ def test_global_share_of_no_clicks_is_null(spark):
     clicks = spark.createDataFrame([(1, "c", None, True, None)], CLICK_COLS)
     row = scoring.global_fraud_share(clicks).first()
     assert (row.clicks, row.fake_clicks, row.share) == (0, 0, None)
+
+
+def test_with_zero_restricted_to_fakes_equals_the_score(spark, odd):
+    with_zero = jobs.click_fraud_score_with_zero(spark, odd)
+    restricted = with_zero.where(F.col("fake_clicks") >= 1).select("campaign", "clickFraud")
+    score = jobs.click_fraud_score(spark, odd)
+    assert restricted.count() == score.count() and restricted.exceptAll(score).count() == 0
+    assert with_zero.where((F.col("fake_clicks") == 0) & (F.col("clickFraud") != 0.0)).count() == 0
