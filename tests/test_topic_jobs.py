@@ -244,3 +244,29 @@ def test_consumer_lag_same_rows_with_and_without_broadcast(spark, folder):
     small = topic.consumer_lag(commits, records)
     large = topic.consumer_lag(commits, records, broadcast_limit=0)
     assert small.count() == large.count() and small.exceptAll(large).count() == 0
+
+
+def test_score_reconcile_statuses(spark):
+    import datetime as dt
+    import tempfile
+    d = tempfile.mkdtemp(prefix="clickscore-reconcile-")
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up output records and stored counts for the test.
+    records = [
+        ("s", 0, 0, t0, 0, b"a", b'{"campaign":"a","clickFraud":0.5}'),
+        ("s", 0, 1, t0 + dt.timedelta(hours=1), 0, b"b", b'{"campaign":"b","clickFraud":0.1}'),
+        ("s", 0, 2, t0, 0, b"c", b'{"campaign":"c","clickFraud":0.3}'),
+        ("s", 0, 3, t0 + dt.timedelta(hours=1), 0, b"c", None),
+        ("s", 0, 4, t0, 0, b"e", b'{"campaign":"e","clickFraud":1.0}'),
+    ]
+    spark.createDataFrame(records, "topic string, partition int, offset long, timestamp timestamp, "
+                                   "timestampType int, key binary, value binary").write.parquet(
+        f"{d}/score_records.parquet")
+    state = [("a", 10, 5), ("b", 10, 2), ("c", 4, 1), ("d", 8, 2), ("z", 3, 0)]
+    spark.createDataFrame(state, "campaign string, total_clicks long, fake_clicks long").write.parquet(
+        f"{d}/count_state.parquet")
+    got = {r.campaign: (r.published, r.expected, r.status) for r in state_jobs.score_reconcile(spark, d).collect()}
+    assert got == {
+        "a": (0.5, 0.5, "match"), "b": (0.1, 0.2, "mismatch"), "c": (None, 0.25, "unpublished"),
+        "d": (None, 0.25, "unpublished"), "e": (1.0, None, "unexpected"),
+    }
