@@ -1,15 +1,11 @@
-"""Clusters of cookies and campaigns linked by fake clicks.
+"""Connected components, and clusters of cookies and campaigns linked by fake clicks.
 
-The graph has one node per cookie and per campaign (kept apart) and an edge
-for every fake click with both set. A cluster is a connected component,
-labelled by its least cookie.
-
-Components are found by min-label propagation over the distinct edges, as
-repeated joins and aggregates: campaigns take the least label of their
-cookies, cookies the least label of their campaigns, then every cookie jumps
-to its label's label. Each round's labels are checkpointed to the shared
-checkpoint folder to cut the lineage, and rounds stop when no label changes. Min aggregates are partial, and adaptive execution
-splits the join partitions of a hot campaign.
+Components are found by contraction. In every round each node hooks to its
+least neighbour if that is smaller than itself, pointer jumping takes every
+node to the root of its tree, and the links are rewritten between roots. At
+least half of the nodes that still have a link disappear in each round, so both
+the rounds and the jumps grow with the logarithm of a path's length. Each step
+is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.session import checkpoint_root
+from clickscore.session import materialize
 
 
 def fake_click_edges(clicks: DataFrame) -> DataFrame:
@@ -26,43 +22,58 @@ def fake_click_edges(clicks: DataFrame) -> DataFrame:
             .select("cookie", F.col("campId").alias("campaign")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """cookie, component for every cookie with an edge.
+def _roots(links: DataFrame) -> DataFrame:
+    """node, root for every node that hooks to a smaller one."""
+    parents = materialize(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+    while True:
+        above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        jumped = materialize(parents.join(above, "root", "left")
+                             .select("node", F.coalesce("above", "root").alias("root"),
+                                     F.col("above").isNotNull().alias("moved")))
+        parents = jumped.select("node", "root")
+        if jumped.where("moved").isEmpty():
+            return parents
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """node, component for every node of ``edges`` (two columns of one type).
 
-    Each round propagates labels across campaigns, then lets every cookie jump
-    to its label's label (pointer jumping), which halves label chains, so long
-    paths converge in a logarithmic number of rounds. ``max_rounds`` only
-    guards against a runaway loop; reaching it raises instead of returning
-    unfinished labels.
+    A component is named by its least node. Edges with a null end and loops
+    link nothing; repeated edges count once.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("cookie").distinct().withColumn("label", F.col("cookie")).checkpoint()
-    for _ in range(max_rounds):
-        campaign_labels = (edges.join(labels, "cookie").groupBy("campaign")
-                           .agg(F.min("label").alias("clabel")))
-        proposed = (edges.join(campaign_labels, "campaign").groupBy("cookie")
-                    .agg(F.min("clabel").alias("proposed")))
-        spread = (labels.join(proposed, "cookie", "left")
-                  .select("cookie", "label", F.least("label", "proposed").alias("step")))
-        parents = spread.select(F.col("cookie").alias("step"), F.col("step").alias("parent_step"))
-        updated = (spread.join(parents, "step", "left")
-                   .select("cookie", "label", F.least("step", "parent_step").alias("new_label"))
-                   .checkpoint())
-        changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
-        labels = updated.select("cookie", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+    a, b = (F.col(c) for c in edges.columns)
+    links = materialize(edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+                        .select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).distinct())
+    labels = links.select(F.explode(F.array("low", "high")).alias("node")).distinct() \
+        .withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        roots = _roots(links)
+        for end in ("high", "low"):
+            links = (links.join(roots.select(F.col("node").alias(end), F.col("root").alias("_root")), end, "left")
+                     .withColumn(end, F.coalesce("_root", end)).drop("_root"))
+        links = materialize(links.where("low != high")
+                            .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
+                            .distinct())
+        labels = materialize(labels.join(roots.withColumnRenamed("node", "component"), "component", "left")
+                             .select("node", F.coalesce("root", "component").alias("component")))
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """cookie, component for every cookie of (cookie, campaign) ``edges``;
+    a component is named by its least cookie."""
+    cookie, campaign = F.concat(F.lit("a"), "cookie"), F.concat(F.lit("b"), "campaign")
+    return (components(edges.select(cookie.alias("a"), campaign.alias("b"))).where(F.col("node").startswith("a"))
+            .select(F.expr("substring(node, 2)").alias("cookie"),
+                    F.expr("substring(component, 2)").alias("component")))
 
 
 def campaign_cookie_components(clicks: DataFrame) -> DataFrame:
     """Per linked cookie: its component and the component's cookie and campaign counts."""
     edges = fake_click_edges(clicks)
-    components = connected_components(edges)
-    cookie_counts = components.groupBy("component").agg(F.count(F.lit(1)).alias("cookies"))
-    campaign_counts = (edges.join(components, "cookie").select("component", "campaign").distinct()
+    labels = connected_components(edges)
+    cookie_counts = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cookies"))
+    campaign_counts = (edges.join(labels, "cookie").select("component", "campaign").distinct()
                        .groupBy("component").agg(F.count(F.lit(1)).alias("campaigns")))
-    return (components.join(cookie_counts, "component").join(campaign_counts, "component")
+    return (labels.join(cookie_counts, "component").join(campaign_counts, "component")
             .select("cookie", "component", "cookies", "campaigns"))
