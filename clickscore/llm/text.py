@@ -6,6 +6,7 @@ from tab to carriage return; A to Z are lower-cased. Nulls are empty texts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Signs that are not part of the word they stand beside.
+MARKS = string.punctuation + "¡¿«»„“”‘’…–—"
+#: Lengths of word beginnings that are features of their own.
+BEGINNINGS = (4, 5, 6, 7)
 
 
 def word_count(text: Column) -> Column:
@@ -90,3 +95,36 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
         else:
             found.append(np.zeros(0, np.uint64))
     return found
+
+
+def feature_counts(texts: pa.Array, columns: int, shapes: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed bag of words: text, column and count of every distinct column of
+    every text, by text. Words lose the punctuation around them. Columns count
+    the words and their beginnings, or with ``shapes`` the words, the ways they
+    are written (case, digits, signs) and how often a word follows itself."""
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    coded = lists.flatten().dictionary_encode()
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    index = coded.indices.to_numpy(zero_copy_only=False)
+    distinct = coded.dictionary
+    kinds = [pc.utf8_trim(pc.utf8_lower(distinct), MARKS)]
+    if shapes:
+        shape = distinct
+        for pattern, sign in ((r"\p{Ll}+", "x"), (r"\p{Lu}+", "X"), (r"\p{N}+", "9")):
+            shape = pc.replace_substring_regex(shape, pattern, sign)
+        kinds.append(pc.binary_join_element_wise("shape", shape, " "))
+    else:
+        for size in BEGINNINGS:
+            longer = pc.greater(pc.utf8_length(kinds[0]), size)
+            kinds.append(pc.if_else(longer, pc.binary_join_element_wise(pc.utf8_slice_codeunits(kinds[0], 0, size), "", "-"), ""))
+    keys = []
+    if shapes:
+        again = (index[1:] == index[:-1]) & (owner[1:] == owner[:-1])
+        keys.append(owner[1:][again] * columns)
+    for kind in kinds:
+        there = pc.not_equal(kind, "").to_numpy(zero_copy_only=False)[index]
+        column = (word_hashes(kind) % np.uint64(columns)).astype(np.int64)
+        keys.append((owner * columns + column[index])[there])
+    key, count = np.unique(np.concatenate(keys), return_counts=True)
+    return key // columns, key % columns, count
