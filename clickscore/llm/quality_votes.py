@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.llm.labelled import sampled_features, some
-from clickscore.llm.text import feature_counts, slices
-from clickscore.llm.toxicity import with_score
+from clickscore.llm.text import feature_counts, slices, with_score
 
 COLUMNS = 1 << 18
 #: Most frequent columns that the latent space is made from, its dimensions, and voters for a text.

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -128,3 +128,10 @@ def feature_counts(texts: pa.Array, columns: int, shapes: bool = False) -> tuple
         keys.append((owner * columns + column[index])[there])
     key, count = np.unique(np.concatenate(keys), return_counts=True)
     return key // columns, key % columns, count
+
+
+def with_score(docs: DataFrame, score, name: str, kind: str = "double") -> DataFrame:
+    """``docs`` with the column ``name`` that ``score`` appends to Arrow batches."""
+    rest = docs.drop(name)
+    kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
+    return rest.mapInArrow(score, f"{kinds}, {name} {kind}")

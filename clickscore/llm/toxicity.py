@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.llm.labelled import sampled_features, some
-from clickscore.llm.text import feature_counts, slices
+from clickscore.llm.text import feature_counts, slices, with_score
 
 COLUMNS = 1 << 18
 #: The score from which a text counts as toxic.
@@ -127,10 +127,3 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                              [*batch.schema.names, "toxicity"])
 
     return with_score(docs, score, "toxicity")
-
-
-def with_score(docs: DataFrame, score, name: str) -> DataFrame:
-    """``docs`` with the double column ``name`` that ``score`` appends to Arrow batches."""
-    rest = docs.drop(name)
-    kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    return rest.mapInArrow(score, f"{kinds}, {name} double")
