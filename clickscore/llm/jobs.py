@@ -1,18 +1,48 @@
 """Named jobs over a folder of tables, ``(spark, tables_dir) -> DataFrame``.
 
-``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic)
-and ``benchmark`` (item_id, text) are Parquet files or folders in it.
+``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages``
+(page_id, url) are Parquet files or folders in it.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import decontamination, near_duplicates, quality_votes, repeated_lines, source_mixing, toxicity
+from clickscore.llm import (decontamination, near_duplicates, nearest_vectors, quality_votes, repeated_lines,
+                            source_mixing, token_counts, toxicity)
 from clickscore.llm.labelled import id_remainder
+from clickscore.llm.url_rules import Rule, judge_urls
 from clickscore.sources.tables import read_table
 
+#: Which pages may be used: hosts with their subdomains, and how the path begins.
+PAGE_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
+              Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block")]
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest rows of ``embeddings`` to every fiftieth of them."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits and its verdict."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None, most: int = 512) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than ``most`` tokens. The
+    tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, if no file is given."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.token_counts(
+        read_table(spark, tables_dir, "documents")
+        .select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")), file)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > most).alias("over_limit"))
+
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3 takes."""

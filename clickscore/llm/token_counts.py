@@ -263,7 +263,10 @@ class TokenCounter:
         return np.bincount(text, counts, len(texts)).astype(np.int64)
 
 
-compiled = lru_cache(maxsize=2)(TokenCounter)
+@lru_cache(maxsize=2)
+def compiled(definition: str) -> TokenCounter:
+    """One counter for each process, which keeps what it has compiled."""
+    return TokenCounter(definition)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
