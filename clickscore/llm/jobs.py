@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import (decontamination, near_duplicates, nearest_vectors, quality_votes, repeated_lines,
-                            source_mixing, token_counts, toxicity)
+from clickscore.llm import (decontamination, language_scores, near_duplicates, nearest_vectors, quality_votes,
+                            repeated_lines, source_mixing, token_counts, toxicity)
 from clickscore.llm.labelled import id_remainder
 from clickscore.llm.url_rules import Rule, judge_urls
 from clickscore.sources.tables import read_table
@@ -82,3 +82,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.toxicity(docs.select("doc_id", "text"), toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's probability for a language model that a seventh of the documents is held out from.
+    The tokenizer is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, if no file is given."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
+    scored = language_scores.language_scores(read_table(spark, tables_dir, "documents"), ~held_out, file)
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
