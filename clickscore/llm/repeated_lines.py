@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from clickscore.llm.text import word_count
 from clickscore.session import materialize
 
-LINE_START = r"(?<=[.!?]\s{1,3}|\n\s{0,3})(?=\S)"
+#: A character that Unicode keeps out of texts; it is dropped from texts that hold it and lose lines.
+CUT = "\uffff"
 
 
 def lines_of(text: Column) -> Column:
     """The lines with the white space that follows them; joined they are the text."""
-    return F.split(text, LINE_START)
+    return F.split(F.regexp_replace(text, r"([.!?]\s+|\n\s*)", "$1" + CUT), CUT)
 
 
 def _same(ours: Column, theirs: Column) -> Column:
@@ -43,7 +44,7 @@ def fingerprints(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
                          F.monotonically_increasing_id().alias("row"))
              .select("doc_id", "text_hash", "row", F.posexplode(lines_of(F.col("text"))))
              .select("doc_id", "text_hash", "row", F.col("pos").alias("line"),
-                     F.xxhash64(F.rtrim(F.translate("col", "\n\r\t", "   "))).alias("hash"),
+                     F.xxhash64(F.btrim("col", F.lit(" \n\r\t"))).alias("hash"),
                      word_count(F.col("col")).alias("words")).where("words > 0"))
     text = Window.partitionBy("row")
     placed = lines.withColumn("start", F.sum("words").over(text.orderBy("line")) - F.col("words"))
@@ -82,6 +83,19 @@ def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) ->
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("runs")))
 
 
+def _without(lines: Column, runs: Column) -> Column:
+    """The text of the lines outside of sorted ``runs``."""
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("kept"))
+    end = F.struct(F.size(lines).alias("from"), F.size(lines).alias("to"))
+
+    def skip(done: Column, run: Column) -> Column:
+        gap = F.greatest(run["from"] - done["next"], F.lit(0))
+        return F.struct(F.greatest(done["next"], run["to"] + 1).alias("next"),
+                        F.concat(done["kept"], F.slice(lines, done["next"] + 1, gap)).alias("kept"))
+
+    return F.array_join(F.aggregate(F.concat(runs, F.array(end)), start, skip)["kept"], "")
+
+
 def without_repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text, more) with later copies of repeated runs deleted
     from ``text``, and ``deleted_words`` (long) added.
@@ -95,16 +109,8 @@ def without_repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int
     joined = docs.withColumn("_text", F.xxhash64("text")).join(
         runs.select("_id", "_hash", F.col("runs").alias("_runs")),
         F.col("_text").eqNullSafe(F.col("_hash")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    lines = lines_of(F.col("text"))
-    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("kept"))
-    end = F.struct(F.size(lines).alias("from"), F.size(lines).alias("to"))
-
-    def skip(done: Column, run: Column) -> Column:
-        gap = F.greatest(run["from"] - done["next"], F.lit(0))
-        return F.struct(F.greatest(done["next"], run["to"] + 1).alias("next"),
-                        F.concat(done["kept"], F.slice(lines, done["next"] + 1, gap)).alias("kept"))
-
-    rest = F.array_join(F.aggregate(F.concat("_runs", F.array(end)), start, skip)["kept"], "")
+    # the lambda binds the lines, so the text is split once and not for every run
+    rest = F.transform(F.array(lines_of(F.col("text"))), lambda lines: _without(lines, F.col("_runs")))[0]
     return (joined.withColumn("_rest", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(rest))
             .withColumn("deleted_words", F.when(F.col("_runs").isNull(), F.lit(0).cast("long"))
                         .otherwise(word_count(F.col("text")) - word_count(F.col("_rest"))))
