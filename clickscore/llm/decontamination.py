@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.text import MARKS, sequence_hash, slices, split_words, word_hashes
+from clickscore.llm.text import MARKS, sequence_hash, slices, small, split_words, word_hashes
 from clickscore.session import materialize
 
 #: Places of the words that each seed reads.
@@ -113,7 +113,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     several). Null and empty texts hold none."""
     best = materialize(contaminated_texts(docs, items).groupBy("text_hash")
                        .agg(F.min(F.struct((-F.col("agreeing")).alias("less"), "item_id")).alias("best")))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(best, "text_hash", "left")
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(small(best), "text_hash", "left")
             .select("doc_id", F.col("best").isNotNull().alias("contaminated"),
                     F.coalesce(-F.col("best.less"), F.lit(0)).alias("agreeing"), F.col("best.item_id").alias("item_id")))
 
@@ -121,4 +121,4 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a passage of a test item."""
     found = materialize(contaminated_texts(docs, items).select("text_hash").distinct())
-    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")
+    return docs.join(small(found), F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")

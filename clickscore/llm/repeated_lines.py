@@ -71,12 +71,13 @@ def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) ->
     and last lines as a sorted array of structs."""
     prints = materialize(fingerprints(docs, gram_words, run_words))
     place = F.struct("doc_id", "text_hash", "line")
-    several = prints.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where(~F.col("first").eqNullSafe(F.col("last"))).select("gram", "first")
-    matched = prints.join(several, "gram")
-    firsts = (matched.where(place.eqNullSafe(F.col("first")))
-              .groupBy("gram").agg(F.first("before").alias("first_before"), F.first("after").alias("first_after")))
-    later = matched.where(~place.eqNullSafe(F.col("first"))).join(firsts, "gram")
+    # the first place comes with its surroundings, so a frequent gram needs one join, whose partitions Spark can split
+    several = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "text_hash", "line", "before", "after")).alias("first"),
+                                          F.max(place).alias("last"))
+               .withColumn("place", F.struct("first.doc_id", "first.text_hash", "first.line"))
+               .where(~F.col("place").eqNullSafe(F.col("last")))
+               .select("gram", "place", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after")))
+    later = prints.join(several, "gram").where(~place.eqNullSafe(F.col("place")))
     back = _same(F.reverse("before"), F.reverse("first_before"))
     ahead = _same(F.col("after"), F.col("first_after"))
     return (later.select("doc_id", "text_hash", (F.col("line") - back).alias("from"), (F.col("line") + ahead - 1).alias("to"))

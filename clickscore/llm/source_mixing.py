@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscore.llm.text import word_count
+from clickscore.llm.text import small, word_count
 from clickscore.session import materialize
 
 NEWTON_STEPS = 60
@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most: int =
         F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean"))
     rates = materialize(_rates(source_targets(sizes, cycle, most)))
     means = rates.select(F.col("source").alias("_of"), "mean")
-    sized = materialize(sized.where("size > 0").join(means, F.col("source").eqNullSafe(F.col("_of")))
+    sized = materialize(sized.where("size > 0").join(small(means), F.col("source").eqNullSafe(F.col("_of")))
                         .select("source", "size", "draw", (F.col("size") > F.col("mean")).alias("long")))
     long_sums = sized.where("long").groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("sum"))
     goals = materialize(rates.join(long_sums, F.col("source").eqNullSafe(F.col("_source")), "left")
@@ -116,6 +116,6 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most: int =
     own = F.when(F.col("size") > F.col("mean"), F.col("long")).otherwise(F.col("short"))
     extra = (draw < own["cut"]) | ((draw == own["cut"]) & own["last"])
     copies = F.when(F.col("size") > 0, F.least(own["base"] + extra.cast("long"), F.lit(most))).otherwise(1)
-    return (counted.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return (counted.join(small(plan), F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", copies.cast("long")).withColumn("taken", F.col("copies") * F.col("size"))
             .select(*rest.columns, "size", "source_size", "target", "copies", "taken"))

@@ -135,3 +135,9 @@ def with_score(docs: DataFrame, score, name: str, kind: str = "double") -> DataF
     rest = docs.drop(name)
     kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
     return rest.mapInArrow(score, f"{kinds}, {name} {kind}")
+
+
+def small(side: DataFrame, most: int = 100_000) -> DataFrame:
+    """A materialized join side, to be broadcast if it has at most ``most`` rows;
+    otherwise Spark joins it by a shuffle."""
+    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
