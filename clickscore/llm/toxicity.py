@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_unlab
 
     ``labels`` give the toxic examples and the prior. At most ``most_toxic`` of
     them and ``most_unlabelled`` documents, chosen by a hash of their ids, are used for training.
-    Without any toxic label the model scores every text 0.
+    Without any toxic label every score is below 1e-9.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     share = known.agg(F.avg("label")).first()[0]
