@@ -38,11 +38,11 @@ def click_features(clicks: DataFrame) -> DataFrame:
     """seq, isFake and the behaviour features of every click."""
     base = with_column_once(spread_over_cores(clicks.select("seq", "cookie", "campId", "timestamp", "isFake")),
                             "_event", parse_event_time("timestamp"))
-    base = materialize(base.withColumn("_hour", F.date_trunc("hour", F.col("_event"))))
+    base = materialize(base.withColumn("_hour", F.floor(F.unix_seconds("_event") / 3600)))
     by_cookie = base.where(F.col("cookie").isNotNull()).groupBy("cookie").agg(
         F.count(F.lit(1)).alias("cookie_clicks"),
         F.count_distinct("campId").alias("cookie_campaigns"),
-        F.count_distinct(F.to_date("_event")).alias("cookie_days"))
+        F.count_distinct(F.floor(F.unix_seconds("_event") / 86400)).alias("cookie_days"))
     by_cookie_hour = base.where(F.col("cookie").isNotNull() & F.col("_hour").isNotNull()).groupBy(
         "cookie", "_hour").agg(F.count(F.lit(1)).alias("cookie_hour_clicks"))
     by_campaign = base.where(F.col("campId").isNotNull()).groupBy("campId").agg(
@@ -64,7 +64,7 @@ def click_features(clicks: DataFrame) -> DataFrame:
                     "campaign_clicks", "campaign_cookies", "repeats")],
         F.coalesce(F.length(frac).cast("double"), F.lit(-1.0)).alias("fraction_digits"),
         F.coalesce(F.col("timestamp").rlike(r"[+-]\d{2}:\d{2}$").cast("double"), F.lit(0.0)).alias("has_offset"),
-        F.coalesce(F.hour(F.col("_event")).cast("double"), F.lit(-1.0)).alias("event_hour"),
+        F.coalesce(F.pmod(F.floor(F.unix_seconds("_event") / 3600), F.lit(24)).cast("double"), F.lit(-1.0)).alias("event_hour"),
         F.col("cookie").isNull().cast("double").alias("cookie_missing"),
         F.col("campId").isNull().cast("double").alias("campaign_missing"),
         F.col("_event").isNull().cast("double").alias("time_missing"),

@@ -42,10 +42,11 @@ def cookie_click_profile(clicks: DataFrame) -> DataFrame:
 
 def distinct_cookies_per_campaign(clicks: DataFrame) -> DataFrame:
     """Per campaign: distinct cookies, and distinct cookies among fake clicks."""
-    rows = clicks.where(F.col("campId").isNotNull())
-    return rows.groupBy(F.col("campId").alias("campaign")).agg(
-        F.count_distinct("cookie").alias("cookies"),
-        F.count_distinct(F.when(F.col("isFake"), F.col("cookie"))).alias("fake_cookies"),
+    pairs = (clicks.where(F.col("campId").isNotNull()).groupBy(F.col("campId").alias("campaign"), "cookie")
+             .agg(F.max("isFake").alias("fake")))
+    return pairs.groupBy("campaign").agg(
+        F.count("cookie").alias("cookies"),
+        F.count(F.when(F.col("fake"), F.col("cookie"))).alias("fake_cookies"),
     )
 
 

@@ -184,19 +184,23 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
 
     If the fit runs off to ever larger alpha + beta, the likelihood keeps
     rising with the prior strength and the prior falls back to the pooled share
-    with strength 1e6. Without any fake click (or with only fake clicks) no
-    prior with alpha, beta > 0 exists, and both are NaN.
+    with strength 1e6. Without any fake click (or with only fake clicks) the
+    likelihood has no maximum with alpha, beta > 0; the prior is then a share of
+    half a click more of each kind, with the same strength. A fit that has not
+    converged after the last step raises.
     """
     pairs = (counts.groupBy("fake_clicks", "total_clicks").agg(F.count(F.lit(1)).alias("weight"))
              .select(F.col("fake_clicks").cast("double"), F.col("total_clicks").cast("double"),
                      F.col("weight").cast("double")))
     pairs = pairs.persist()
     try:
-        pooled = pairs.agg((F.sum(F.col("fake_clicks") * F.col("weight"))
-                            / F.sum(F.col("total_clicks") * F.col("weight"))).alias("p")).first()["p"]
-        if pooled is None or pooled <= 0.0 or pooled >= 1.0:
-            return float("nan"), float("nan")
+        fakes, clicks = pairs.agg(*(F.coalesce(F.sum(F.col(c) * F.col("weight")), F.lit(0.0))
+                                    for c in ("fake_clicks", "total_clicks"))).first()
+        one_kind = fakes in (0.0, clicks)
+        pooled = (fakes + 0.5) / (clicks + 1) if one_kind else fakes / clicks
         fallback = (pooled * FALLBACK_STRENGTH, (1 - pooled) * FALLBACK_STRENGTH)
+        if one_kind:
+            return fallback
         centre = math.log(pooled / (1 - pooled))
         mus = 1 / (1 + np.exp(-np.linspace(centre - 6, centre + 6, GRID)))
         strengths = np.exp(np.linspace(math.log(1e-2), math.log(RUNAWAY_STRENGTH), GRID))
@@ -220,6 +224,8 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
                 return fallback
             if gain < 1e-11 * max(1.0, abs(current[0])):
                 break
+        else:
+            raise RuntimeError(f"the prior has not converged after {NEWTON_STEPS} steps")
         # Still rising toward infinite strength: the likelihood at the runaway
         # strength, with the same prior mean, is at least as high.
         mean = alpha / (alpha + beta)

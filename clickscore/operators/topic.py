@@ -17,10 +17,10 @@ POSITION = ["topic", "partition", "offset"]
 def dedup_positions(records: DataFrame) -> DataFrame:
     """One row per position. Copies are identical, so any one serves.
 
-    A hash aggregate on the position keeps one copy per task before the
-    shuffle and one per position after it; positions spread evenly.
+    A hash aggregate on whole rows keeps one copy per task before the shuffle
+    and one per position after it, without sorting payloads.
     """
-    return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def partition_offset_report(records: DataFrame) -> DataFrame:

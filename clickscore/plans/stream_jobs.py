@@ -32,11 +32,17 @@ FROM click_log WHERE campId IS NOT NULL GROUP BY campId
 """
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of files, in any store that Spark reads."""
+    name = os.path.basename(path)
+    return all(os.path.basename(file) != name for file in spark.read.parquet(path).inputFiles())
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw input table as a stream: its folder, or its single file picked
     out of ``tables_dir`` by name."""
     path = tables.table_path(tables_dir, tables.CLICK_RECORDS)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return streams.records_stream(spark, path)
     return streams.records_stream(spark, tables_dir, glob=os.path.basename(path))
 
@@ -44,7 +50,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed click table as a stream, as for ``_records``."""
     path = tables.table_path(tables_dir, tables.CLICK_LOG)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return streams.clicks_stream(spark, path)
     return streams.clicks_stream(spark, tables_dir, glob=os.path.basename(path))
 
@@ -86,14 +92,16 @@ def score_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_score_runs(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Scheduled runs on one checkpoint, each reading only files no earlier run
     read and stopping when done; the later runs here find nothing new and
-    change nothing. After each run the score table, one row per scored
-    campaign, is rewritten from the updates as a new committed version."""
+    change nothing. After each run that read a file the score table, one row per
+    scored campaign, is rewritten from the updates as a new committed version."""
     work = new_work_dir(spark, "incremental_score_runs")
     folder, checkpoint = os.path.join(work, "updates"), os.path.join(work, "checkpoint")
     table = os.path.join(work, "scores")
     for _ in range(runs):
-        jobs.await_all(jobs.start_score_updates(_clicks(spark, tables_dir), checkpoint, folder))
-        commit_new_version(spark, table, current_scores(spark, folder))
+        query = jobs.start_score_updates(_clicks(spark, tables_dir), checkpoint, folder)
+        jobs.await_all(query)
+        if any(progress["numInputRows"] for progress in query.recentProgress):
+            commit_new_version(spark, table, current_scores(spark, folder))
     return spark.read.parquet(read_current_version(spark, table))
 
 

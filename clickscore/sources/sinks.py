@@ -66,13 +66,6 @@ def print_lines(df: DataFrame, column: str = "value", out: Callable[[str], None]
     df.select(F.col(column).cast("string")).foreachPartition(emit)
 
 
-def console_sink(max_rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that shows up to ``max_rows`` values per batch."""
-    def show(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("value").cast("string")).show(max_rows, truncate=False)
-    return show
-
-
 def write_quarantine(decoded: DataFrame, folder: str, mode: str = "append") -> None:
     """Write records that failed to decode, with their raw value and reason."""
     cols = [c for c in ("topic", "partition", "offset", "broker_ts", "key", "value", "error")

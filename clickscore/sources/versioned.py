@@ -44,14 +44,16 @@ def batch_committed(spark: SparkSession, state_dir: str, batch: int) -> bool:
 def commit_new_version(spark: SparkSession, state_dir: str, df: DataFrame, batch: int | None = None) -> str:
     """Write ``df`` as a new version of the table under ``state_dir`` and
     record it as current, with the stream ``batch`` that produced it if any.
-    A write that fails before its record leaves a folder no reader ever uses."""
+    A write that fails before its record leaves a folder no reader ever uses,
+    and one that fails while writing its record leaves that folder empty; each
+    record has a folder of its own, so neither stands in the way of a later commit."""
     log = _read_commits(spark, state_dir)
     latest = (log.agg(F.max("version")).first()[0] if log is not None else None) or 0
     number = latest + 1
     path = os.path.join(state_dir, "versions", f"v={number:06d}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
     record = spark.createDataFrame([(number, path, batch)], "version long, path string, batch long").coalesce(1)
-    record.write.mode("errorifexists").json(os.path.join(_commit_log(state_dir), f"v={number:06d}"))
+    record.write.mode("errorifexists").json(os.path.join(_commit_log(state_dir), f"v={number:06d}-{uuid.uuid4().hex[:12]}"))
     return path
 
 
