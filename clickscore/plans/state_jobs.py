@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickscore.functions.scores import fraud_ratio
 from clickscore.operators import codec, scoring, topic
 from clickscore.plans.topic_jobs import counted_clicks
-from clickscore.session import new_work_dir
+from clickscore.session import materialize, new_work_dir
 from clickscore.sources import sinks, tables
 from clickscore.sources.versioned import batch_committed, commit_new_version, read_current_version
 
@@ -192,17 +192,22 @@ def resume_positions(commits: DataFrame, records: DataFrame, app_id: str) -> Dat
         "topic", "partition", F.coalesce("committed", F.lit(0)).cast("bigint").alias("position"))
 
 
+#: Topic partitions whose positions are broadcast.
+MOST_POSITIONS = 100_000
+
+
 def resume_scores(state: DataFrame, commits: DataFrame, records: DataFrame, app_id: str = DEFAULT_APP_ID):
     """New counts and read positions after a stop.
 
     Records at or past the resume position of their partition are decoded and
-    counted (whole repeats count) and added to the stored counts. The
-    per-partition positions are a small table joined by partition (broadcast
-    when small by adaptive execution), so the records are not shuffled for it.
-    Returns (new counts, new positions).
+    counted (whole repeats count) and added to the stored counts. The positions
+    are broadcast if there are at most ``MOST_POSITIONS``, so that payloads are
+    not shuffled to find them; beyond that Spark plans the join. Returns (new
+    counts, new positions).
     """
-    positions = resume_positions(commits, records, app_id)
-    fresh = records.join(positions, ["topic", "partition"]).where(F.col("offset") >= F.col("position")).drop("position")
+    positions = materialize(resume_positions(commits, records, app_id))
+    few = positions.limit(MOST_POSITIONS + 1).count() <= MOST_POSITIONS
+    fresh = records.join(F.broadcast(positions) if few else positions, ["topic", "partition"]).where(F.col("offset") >= F.col("position")).drop("position")
     decoded = codec.decode_clicks(fresh.withColumnRenamed("timestamp", "broker_ts")
                                   .select("topic", "partition", "offset", "value"))
     merged = scoring.merge_counts(state, scoring.campaign_counts(counted_clicks(decoded)))

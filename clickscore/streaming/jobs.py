@@ -212,9 +212,9 @@ def _merge_intervals(los: np.ndarray, his: np.ndarray) -> tuple[list[int], list[
 def _first_sight_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass on the records of one topic partition whose offset was never seen.
 
-    The state is the set of seen offsets as sorted, disjoint intervals; offsets
-    of a partition are mostly contiguous, so it stays a handful of numbers
-    whatever the volume, and out-of-order or replayed records are handled.
+    The state is the set of seen offsets as sorted, disjoint intervals, so
+    out-of-order or replayed records are handled. Every record that was
+    filtered out before leaves a gap, and gaps add intervals.
     """
     los, his = (np.asarray(state.get[0], dtype=np.int64), np.asarray(state.get[1], dtype=np.int64)) \
         if state.exists else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
