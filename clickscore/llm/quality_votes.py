@@ -21,7 +21,7 @@ from clickscore.llm.text import feature_counts, slices, with_score
 
 COLUMNS = 1 << 18
 #: Most frequent columns that the latent space is made from, its dimensions, and voters for a text.
-TERMS, DIMENSIONS, VOTERS = 4096, 48, 25
+TERMS, DIMENSIONS, VOTERS = 2048, 48, 25
 
 
 @dataclass
