@@ -96,7 +96,7 @@ def fit(toxic: tuple[np.ndarray, np.ndarray, np.ndarray, int],
     return ToxicityModel(full, float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_unlabelled: int = 9000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlabelled: int = 6000) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     ``labels`` give the toxic examples and the prior. At most ``most_toxic`` of
