@@ -1,8 +1,8 @@
 """Deleting runs of lines that an earlier document, or an earlier part of the same one, already has.
 
 Line breaks move when text is wrapped anew, so a line here is a physical line
-or a sentence of one, whichever is shorter. Winnowing works on hashes of these
-lines:
+or a sentence of one, whichever is shorter. White space around and between its
+words does not tell lines apart. Winnowing works on hashes of these lines:
 
 1. The gram of a line is the hash of the fewest lines from it on that hold
    ``gram_words`` words.
@@ -17,7 +17,7 @@ Everything is a DataFrame expression; the text itself is shuffled once, at the e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickscore.llm.text import word_count
@@ -28,42 +28,73 @@ CUT = "\uffff"
 
 
 def lines_of(text: Column) -> Column:
-    """The lines with the white space that follows them; joined they are the text."""
-    return F.split(F.regexp_replace(text, r"([.!?]\s+|\n\s*)", "$1" + CUT), CUT)
+    """The lines with what ends them; joined they are the text."""
+    for end in (". ", "! ", "? ", "\n"):
+        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+    return F.split(text, CUT)
 
 
 def _same(ours: Column, theirs: Column) -> Column:
     """How many items two arrays have in common from their start."""
     differs = F.array_position(F.zip_with(ours, theirs, lambda a, b: ~a.eqNullSafe(b)), True)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(ours)).cast("int")
+    return F.when((ours == theirs) | (differs == 0), F.size(ours)).otherwise(differs - 1).cast("int")
 
 
 def fingerprints(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
-    """doc_id, text_hash, line, gram, before, after: the winnowed grams of every text."""
-    lines = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"),
-                         F.monotonically_increasing_id().alias("row"))
-             .select("doc_id", "text_hash", "row", F.posexplode(lines_of(F.col("text"))))
-             .select("doc_id", "text_hash", "row", F.col("pos").alias("line"),
-                     F.xxhash64(F.btrim("col", F.lit(" \n\r\t"))).alias("hash"),
-                     word_count(F.col("col")).alias("words")).where("words > 0"))
+    """doc_id, text_hash, line, gram, size, before, after: the winnowed grams of
+    every text, their number of lines, and the hashes of the lines before and from them on."""
+    # the outer form keeps Spark from splitting every text a second time to see if it has lines
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
+                         F.col("text").rlike(r"[\x09\x0B-\x0D]|\x20\x20|\x20\n").alias("uneven"))
+             .select("doc_id", "text_hash", "row", "uneven", F.posexplode_outer(lines_of(F.col("text"))).alias("line", "col"))
+             .withColumn("col", F.when(F.col("uneven"), F.regexp_replace("col", r"[\x09-\x0D\x20]+", " "))
+                         .otherwise(F.rtrim(F.col("col"), F.lit("\n"))))
+             .withColumn("col", F.trim("col")).where("col != ''")
+             .select("doc_id", "text_hash", "row", "line", F.xxhash64("col").alias("hash"),
+                     (F.octet_length("col") - F.octet_length(F.replace("col", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words")))
     text = Window.partitionBy("row")
-    placed = lines.withColumn("start", F.sum("words").over(text.orderBy("line")) - F.col("words"))
+    order = text.orderBy("line")
+    # a link hashes a line with the one before it, so that sums of links depend on the order. It has 32 bits: no text overflows a sum
+    placed = lines.select(
+        "*", (F.sum("words").over(order) - F.col("words")).alias("start"), F.row_number().over(order).alias("at"),
+        F.shiftright(F.xxhash64(F.lag("hash").over(order), "hash"), 32).alias("link"))
+    placed = placed.withColumn("links", F.sum("link").over(order))
     near = text.orderBy("start")
     slack = run_words - gram_words
-    gram = near.rangeBetween(0, gram_words - 1)
+
+    def up_to(words: int) -> WindowSpec:
+        """All lines that begin at most so many words after this one; Spark adds each line to it only once."""
+        return near.rangeBetween(Window.unboundedPreceding, words)
+
+    gram = up_to(gram_words - 1)
     grams = placed.select(
-        "*", F.xxhash64(F.collect_list("hash").over(gram)).alias("gram"),
+        "doc_id", "text_hash", "row", "line", "at", "hash", "start",
+        F.xxhash64(F.sum("link").over(gram) - F.col("links"), "hash").alias("gram"),
         F.max(F.col("start") + F.col("words")).over(gram).alias("end"),
-        F.collect_list("hash").over(near.rangeBetween(-slack, -1)).alias("before"),
-        F.collect_list("hash").over(near.rangeBetween(0, 2 * run_words)).alias("after"))
+        (F.count("*").over(gram) - F.col("at") + 1).cast("int").alias("size"),
+        (F.col("at") - 1 - F.count("*").over(up_to(-slack - 1))).cast("int").alias("before"),
+        (F.count("*").over(up_to(2 * run_words)) - F.col("at") + 1).cast("int").alias("after"))
     window = F.collect_list(F.struct("gram", "line", "end")).over(near.rangeBetween(0, slack))
     limit = F.col("start") + run_words
     least = F.array_min(F.filter("window", lambda g: (g["line"] == F.col("line")) | (g["end"] <= limit)))["line"]
-    chosen = grams.withColumn("window", window).withColumn("chosen", least)
+    chosen = grams.withColumn("window", window).withColumn("chosen", least).drop("window")
     # a line is a fingerprint if one of the windows that reach it chose it
     voted = F.array_contains(F.collect_list("chosen").over(near.rangeBetween(-slack, 0)), F.col("line"))
-    return (chosen.withColumn("kept", voted).where(F.col("kept") & (F.col("end") - F.col("start") >= gram_words))
-            .select("doc_id", "text_hash", "line", "gram", "before", "after"))
+    whole = F.col("end") - F.col("start") >= gram_words
+    found = F.when(F.col("kept") & whole, F.struct("line", "gram", "size", "at", "before", "after"))
+    texts = chosen.withColumn("kept", voted).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"),
+        F.collect_list(F.struct("line", "hash")).alias("lines"), F.collect_list(found).alias("found"))
+
+    def surrounded(hashes: Column) -> Column:
+        return F.transform("found", lambda f: F.struct(
+            f["line"].alias("line"), f["gram"].alias("gram"), f["size"].alias("size"),
+            F.slice(hashes, f["at"] - f["before"], f["before"]).alias("before"),
+            F.slice(hashes, f["at"], f["after"]).alias("after")))
+
+    # the lambda binds the hashes, so they are sorted once and not for every fingerprint
+    return texts.select("doc_id", "text_hash", F.inline_outer(
+        F.transform(F.array(F.sort_array("lines")["hash"]), surrounded)[0])).where(F.col("gram").isNotNull())
 
 
 def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) -> DataFrame:
@@ -80,8 +111,10 @@ def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) ->
     later = prints.join(several, "gram").where(~place.eqNullSafe(F.col("place")))
     back = _same(F.reverse("before"), F.reverse("first_before"))
     ahead = _same(F.col("after"), F.col("first_after"))
-    return (later.select("doc_id", "text_hash", (F.col("line") - back).alias("from"), (F.col("line") + ahead - 1).alias("to"))
-            .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("runs")))
+    # grams with equal hashes but other lines do not count
+    run = F.when(ahead >= F.col("size"), F.struct((F.col("line") - back).alias("from"), (F.col("line") + ahead - 1).alias("to")))
+    return (later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(run)).alias("runs"))
+            .where(F.size("runs") > 0))
 
 
 def _without(lines: Column, runs: Column) -> Column:

@@ -82,11 +82,12 @@ def test_repeated_runs_are_deleted_from_later_texts(spark, odd_docs):
     passage = ". ".join(prose(seed, 12).replace(".", "") for seed in range(6)) + "."
     rows = [(10, f"Own start here. {passage}\nOwn end.", "a", "x", "y"),
             (11, "Other start.\n" + passage.replace(". ", ".\n", 2) + " Other end.", "a", "x", "y"),
-            (12, "Short line.\nShort line.\nClean text of its own.", "a", "x", "y"), (13, passage, "b", "x", "y")]
+            (12, "Short line.\nShort line.\nClean text of its own.", "a", "x", "y"), (13, passage, "b", "x", "y"),
+            (14, "\t" + passage.replace(" ", "  ", 30), "b", "x", "y")]
     got = {r.doc_id: r for r in repeated_lines.without_repeated_runs(spark.createDataFrame(rows, DOCS).union(odd_docs)).collect()}
     assert got[10].text == rows[0][1] and got[12].text == rows[2][1]
     assert got[11].text == "Other start.\nOther end." and got[11].deleted_words == 72
-    assert got[13].text == ""
+    assert got[13].text == "" and got[14].text == ""
     assert got[1].text is None and got[3].text == " \n " and got[5].text and got[6].text == ""
     assert got[9].text == "same row"
 
