@@ -42,7 +42,7 @@ def _same(ours: Column, theirs: Column) -> Column:
 
 def fingerprints(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
     """doc_id, text_hash, line, gram, size, before, after: the winnowed grams of
-    every text, their number of lines, and the hashes of the lines before and from them on."""
+    every text, their number of lines, and short hashes of the lines before and from them on."""
     # the outer form keeps Spark from splitting every text a second time to see if it has lines
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
                          F.col("text").rlike(r"[\x09\x0B-\x0D]|\x20\x20|\x20\n").alias("uneven"))
@@ -84,7 +84,7 @@ def fingerprints(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
     found = F.when(F.col("kept") & whole, F.struct("line", "gram", "size", "at", "before", "after"))
     texts = chosen.withColumn("kept", voted).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"),
-        F.collect_list(F.struct("line", "hash")).alias("lines"), F.collect_list(found).alias("found"))
+        F.collect_list(F.struct("line", F.hash("hash").alias("hash"))).alias("lines"), F.collect_list(found).alias("found"))
 
     def surrounded(hashes: Column) -> Column:
         return F.transform("found", lambda f: F.struct(
@@ -103,11 +103,12 @@ def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) ->
     prints = materialize(fingerprints(docs, gram_words, run_words))
     place = F.struct("doc_id", "text_hash", "line")
     # the first place comes with its surroundings, so a frequent gram needs one join, whose partitions Spark can split
+    key = F.xxhash64(place)
     several = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "text_hash", "line", "before", "after")).alias("first"),
-                                          F.max(place).alias("last"))
-               .withColumn("place", F.struct("first.doc_id", "first.text_hash", "first.line"))
-               .where(~F.col("place").eqNullSafe(F.col("last")))
-               .select("gram", "place", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after")))
+                                          F.min(key).alias("least"), F.max(key).alias("most"))
+               .where("least < most")
+               .select("gram", F.struct("first.doc_id", "first.text_hash", "first.line").alias("place"),
+                       F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after")))
     later = prints.join(several, "gram").where(~place.eqNullSafe(F.col("place")))
     back = _same(F.reverse("before"), F.reverse("first_before"))
     ahead = _same(F.col("after"), F.col("first_after"))
