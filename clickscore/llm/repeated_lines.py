@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickscore.llm.text import word_count
+from clickscore.llm.text import small, word_count
 from clickscore.session import materialize
 
 #: A character that Unicode keeps out of texts; it is dropped from texts that hold it and lose lines.
@@ -102,14 +102,15 @@ def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) ->
     and last lines as a sorted array of structs."""
     prints = materialize(fingerprints(docs, gram_words, run_words))
     place = F.struct("doc_id", "text_hash", "line")
-    # the first place comes with its surroundings, so a frequent gram needs one join, whose partitions Spark can split
+    # the first place comes with its surroundings, so a frequent gram needs one join. Its side is written out, for Spark
+    # can split the rows of such a gram only if no grouping by gram is part of the join's stage
     key = F.xxhash64(place)
     several = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "text_hash", "line", "before", "after")).alias("first"),
                                           F.min(key).alias("least"), F.max(key).alias("most"))
                .where("least < most")
                .select("gram", F.struct("first.doc_id", "first.text_hash", "first.line").alias("place"),
                        F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after")))
-    later = prints.join(several, "gram").where(~place.eqNullSafe(F.col("place")))
+    later = prints.join(small(materialize(several)), "gram").where(~place.eqNullSafe(F.col("place")))
     back = _same(F.reverse("before"), F.reverse("first_before"))
     ahead = _same(F.col("after"), F.col("first_after"))
     # grams with equal hashes but other lines do not count
