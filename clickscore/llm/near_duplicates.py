@@ -11,8 +11,8 @@
    A tile returns at most one link for each of its texts, never all pairs.
 4. Connected components over these links name the groups.
 
-A pair at the threshold of 0.85 shares no bucket with a probability of about
-1e-6, and less if it is more similar.
+The number of bands follows from the threshold: a pair at it shares no bucket
+with a probability of at most one in a million, and less if it is more similar.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from clickscore.llm.text import BASE, mix, shingle_sets, slices, sequence_hash
 from clickscore.operators.graph import components
 from clickscore.session import materialize
 
-BANDS, ROWS = 30, 6
+#: Samples in a band.
+ROWS = 6
+#: How likely a pair at the threshold may be missed.
+MISSED = 1e-6
 SKETCH_BITS = 512
 #: Shingles in a block, which bounds a tile's memory.
 BLOCK_SHINGLES = 300_000
@@ -37,6 +40,12 @@ BLOCK_SHINGLES = 300_000
 PIECE = 4096
 
 
+def band_count(percent: int) -> int:
+    """The bands with which a pair at the threshold shares no bucket with a probability of at most ``MISSED``."""
+    met = (percent / 100) ** ROWS
+    return 1 if met == 1 else math.ceil(math.log(MISSED) / math.log1p(-met))
+
+
 def min_hashes(sets: list[np.ndarray], samples: int) -> np.ndarray:
     """A row of ``samples`` MinHash values for each non-empty set."""
     joined = np.concatenate(sets)
@@ -53,33 +62,36 @@ def odd_sketches(samples: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     return np.packbits(parity & 1, axis=1)
 
 
-def most_odd_bits(percent: int, samples: int = BANDS * ROWS, bits: int = SKETCH_BITS) -> int:
+def most_odd_bits(percent: int, bits: int = SKETCH_BITS) -> int:
     """The XOR population count that a pair at the threshold exceeds with a
     probability below one in ten million."""
-    apart = 1 - percent / 100
+    samples, apart = band_count(percent) * ROWS, 1 - percent / 100
     differing = samples * apart + 5.5 * math.sqrt(samples * apart * (1 - apart))
     odd = bits / 2 * (1 - (1 - 2 / bits) ** (2 * differing))
     return math.ceil(odd + 3 * math.sqrt(bits) / 2)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = shingle_sets(batch.column("text"))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        bands: list = [None] * len(sets)
-        sketches: list = [None] * len(sets)
-        if full:
-            samples = min_hashes([sets[i] for i in full], BANDS * ROWS)
-            starts = np.arange(len(full) * BANDS) * ROWS
-            keys = sequence_hash(samples.reshape(-1), starts, range(ROWS)).reshape(-1, BANDS).view(np.int64)
-            for i, key, sketch in zip(full, keys, odd_sketches(samples), strict=True):
-                bands[i], sketches[i] = key, sketch.tobytes()
-        digests = [(int(s.sum(dtype=np.uint64)).to_bytes(8) + int(mix(s ^ BASE).sum(dtype=np.uint64)).to_bytes(8))
-                   if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
-             pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-            ["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
+def _signatures(bands: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            buckets: list = [None] * len(sets)
+            sketches: list = [None] * len(sets)
+            if full:
+                samples = min_hashes([sets[i] for i in full], bands * ROWS)
+                starts = np.arange(len(full) * bands) * ROWS
+                keys = sequence_hash(samples.reshape(-1), starts, range(ROWS)).reshape(-1, bands).view(np.int64)
+                for i, key, sketch in zip(full, keys, odd_sketches(samples), strict=True):
+                    buckets[i], sketches[i] = key, sketch.tobytes()
+            digests = [(int(s.sum(dtype=np.uint64)).to_bytes(8) + int(mix(s ^ BASE).sum(dtype=np.uint64)).to_bytes(8))
+                       if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
+                 pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
+
+    return sign
 
 
 def similar_pairs(sets: list[np.ndarray], sketches: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -145,17 +157,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for each row of ``docs`` (doc_id, text, more).
 
     Two documents are linked if the intersection of their sets of distinct
-    5-word shingles is at least ``percent`` % (85 or more) of the union. component_id is the
+    5-word shingles is at least ``percent`` % (50 to 100) of the union. component_id is the
     least doc_id that links lead to, itself included, and kept marks that one.
     Texts that are null or without words are linked with nothing. Rows with the
     same doc_id are the same document. Without a doc_id a row is in no
     component and is kept.
     """
-    if percent < 85:
-        raise ValueError("the bands are made for a similarity of 85 % or more")
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100: the less similar texts may be, the more bands they need")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = materialize(docs.mapInArrow(
-        _signatures, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch binary"))
+        _signatures(band_count(percent)), "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch binary"))
     known = signed.where("doc_id is not null and digest is not null")
     texts = materialize(known.groupBy("digest")
                         .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands", "sketch")).alias("_"))

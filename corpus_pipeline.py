@@ -32,8 +32,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keeps one document of each group of near-duplicates, which share 80 % of their shingles or more."""
+    return near_duplicates.without_near_duplicates(docs, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

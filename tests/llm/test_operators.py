@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickscore.llm import (attention, decontamination, language_scores, near_duplicates, nearest_vectors, quality_votes,
                             repeated_lines, source_mixing, token_counts, toxicity)
 from clickscore.llm.url_rules import Rule, judge_urls
@@ -70,6 +71,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_training_mix_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    rows = []
+    for seed in range(20):
+        base = [f"v{seed}x{i}" for i in range(104)]  # 100 shingles; the copy has 90 of them and 10 of its own
+        rows += [(2 * seed, " ".join(base)), (2 * seed + 1, " ".join(base[:94] + [f"n{seed}x{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == set(range(0, 40, 2))
+    assert near_duplicates.without_near_duplicates(docs).count() == 40
+
+
 def test_family_over_several_tiles_finds_the_same_links(spark, monkeypatch):
     rows = [(i, " ".join([*prose(5, 100).split()[:95], *(f"x{i}{j}" for j in range(i % 3))]), "a", "x", "y") for i in range(40)]
     docs = spark.createDataFrame(rows, DOCS)
