@@ -1,152 +1,152 @@
-"""Deleting runs of lines that an earlier document, or an earlier part of the same one, already has.
+"""Deleting runs of words that an earlier document, or an earlier part of the same one, already has.
 
-Line breaks move when text is wrapped anew, so a line here is a physical line
-or a sentence of one, whichever is shorter. White space around and between its
-words does not tell lines apart. Winnowing works on hashes of these lines:
+A run may begin and end anywhere, also inside a sentence. White space between
+its words does not matter. A window is ``run_words`` words in a row, so a word is
+part of a repeated run exactly if a window over it is repeated:
 
-1. The gram of a line is the hash of the fewest lines from it on that hold
-   ``gram_words`` words.
-2. From each window of ``run_words`` words the least gram is kept as a
-   fingerprint, with the hashes of the lines around it. Two texts with a common
-   run of that length always share a fingerprint, wherever the run lies.
-3. Fingerprints are joined with their first place in the corpus. The match is
-   extended line by line to both sides, and the later copy is deleted.
+1. Each window picks the word with the least hash among those that ``gram_words``
+   words of it begin with. Neighbouring windows with the same pick are a stretch,
+   which has a hash of all its words and one of the gram at its pick.
+2. Stretches are grouped by their words. All copies but the first are repeated.
+3. Equal windows have equal grams. Where stretches with different words share a
+   gram, as at the ends of a repeated run, their windows are compared one by one.
 
-Everything is a DataFrame expression; the text itself is shuffled once, at the end.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.llm.text import small, word_count
 from clickscore.session import materialize
 
-#: A character that Unicode keeps out of texts; it is dropped from texts that hold it and lose lines.
-CUT = "\uffff"
-
-
-def lines_of(text: Column) -> Column:
-    """The lines with what ends them; joined they are the text."""
-    for end in (". ", "! ", "? ", "\n"):
-        text = F.replace(text, F.lit(end), F.lit(end + CUT))
-    return F.split(text, CUT)
-
-
-def _same(ours: Column, theirs: Column) -> Column:
-    """How many items two arrays have in common from their start."""
-    differs = F.array_position(F.zip_with(ours, theirs, lambda a, b: ~a.eqNullSafe(b)), True)
-    return F.when((ours == theirs) | (differs == 0), F.size(ours)).otherwise(differs - 1).cast("int")
-
-
-def fingerprints(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
-    """doc_id, text_hash, line, gram, size, before, after: the winnowed grams of
-    every text, their number of lines, and short hashes of the lines before and from them on."""
-    # the outer form keeps Spark from splitting every text a second time to see if it has lines
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
-                         F.col("text").rlike(r"[\x09\x0B-\x0D]|\x20\x20|\x20\n").alias("uneven"))
-             .select("doc_id", "text_hash", "row", "uneven", F.posexplode_outer(lines_of(F.col("text"))).alias("line", "col"))
-             .withColumn("col", F.when(F.col("uneven"), F.regexp_replace("col", r"[\x09-\x0D\x20]+", " "))
-                         .otherwise(F.rtrim(F.col("col"), F.lit("\n"))))
-             .withColumn("col", F.trim("col")).where("col != ''")
-             .select("doc_id", "text_hash", "row", "line", F.xxhash64("col").alias("hash"),
-                     (F.octet_length("col") - F.octet_length(F.replace("col", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words")))
-    text = Window.partitionBy("row")
-    order = text.orderBy("line")
-    # a link hashes a line with the one before it, so that sums of links depend on the order. It has 32 bits: no text overflows a sum
-    placed = lines.select(
-        "*", (F.sum("words").over(order) - F.col("words")).alias("start"), F.row_number().over(order).alias("at"),
-        F.shiftright(F.xxhash64(F.lag("hash").over(order), "hash"), 32).alias("link"))
-    placed = placed.withColumn("links", F.sum("link").over(order))
-    near = text.orderBy("start")
-    slack = run_words - gram_words
-
-    def up_to(words: int) -> WindowSpec:
-        """All lines that begin at most so many words after this one; Spark adds each line to it only once."""
-        return near.rangeBetween(Window.unboundedPreceding, words)
-
-    gram = up_to(gram_words - 1)
-    grams = placed.select(
-        "doc_id", "text_hash", "row", "line", "at", "hash", "start",
-        F.xxhash64(F.sum("link").over(gram) - F.col("links"), "hash").alias("gram"),
-        F.max(F.col("start") + F.col("words")).over(gram).alias("end"),
-        (F.count("*").over(gram) - F.col("at") + 1).cast("int").alias("size"),
-        (F.col("at") - 1 - F.count("*").over(up_to(-slack - 1))).cast("int").alias("before"),
-        (F.count("*").over(up_to(2 * run_words)) - F.col("at") + 1).cast("int").alias("after"))
-    window = F.collect_list(F.struct("gram", "line", "end")).over(near.rangeBetween(0, slack))
-    limit = F.col("start") + run_words
-    least = F.array_min(F.filter("window", lambda g: (g["line"] == F.col("line")) | (g["end"] <= limit)))["line"]
-    chosen = grams.withColumn("window", window).withColumn("chosen", least).drop("window")
-    # a line is a fingerprint if one of the windows that reach it chose it
-    voted = F.array_contains(F.collect_list("chosen").over(near.rangeBetween(-slack, 0)), F.col("line"))
-    whole = F.col("end") - F.col("start") >= gram_words
-    found = F.when(F.col("kept") & whole, F.struct("line", "gram", "size", "at", "before", "after"))
-    texts = chosen.withColumn("kept", voted).groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"),
-        F.collect_list(F.struct("line", F.hash("hash").alias("hash"))).alias("lines"), F.collect_list(found).alias("found"))
-
-    def surrounded(hashes: Column) -> Column:
-        return F.transform("found", lambda f: F.struct(
-            f["line"].alias("line"), f["gram"].alias("gram"), f["size"].alias("size"),
-            F.slice(hashes, f["at"] - f["before"], f["before"]).alias("before"),
-            F.slice(hashes, f["at"], f["after"]).alias("after")))
-
-    # the lambda binds the hashes, so they are sorted once and not for every fingerprint
-    return texts.select("doc_id", "text_hash", F.inline_outer(
-        F.transform(F.array(F.sort_array("lines")["hash"]), surrounded)[0])).where(F.col("gram").isNotNull())
-
-
-def repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) -> DataFrame:
+#: Low bits of a pick, which hold the word's place; the others are of its hash.
+PLACE = (1 << 31) - 1
+
+
+def words_of(text: Column) -> Column:
+    """The words with the white space after them; joined they are the text."""
+    return F.regexp_extract_all(text, F.lit(r"[\x09-\x0D\x20]*[^\x09-\x0D\x20]+[\x09-\x0D\x20]*"), F.lit(0))
+
+
+def _hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), r"[\x09-\x0D\x20]+"), lambda word: F.xxhash64(word))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _least(items: Column, width: int) -> Column:
+    """The least of each item and the ``width - 1`` after it."""
+    if width == 1:
+        return items
+    half = (width + 1) // 2
+    return _let(_least(items, half), lambda a: F.zip_with(a, F.slice(a, width - half + 1, F.size(a)), lambda x, y: F.least(x, y)))
+
+
+def stretches(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
+    """doc_id, text_hash, at, windows, gram, words: every text's stretches with the place of
+    their first window, their number of windows, and the hashes of their gram and of all their words."""
+
+    def found(hashes: Column) -> Column:
+        windows = F.size(hashes) - run_words + 1
+        picks = F.slice(_least(F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))),
+                               run_words - gram_words + 1), 1, windows)
+
+        def cut(picks: Column) -> Column:
+            starts = F.filter(F.sequence(F.lit(0), windows - 1), lambda i: ~F.get(picks, i).eqNullSafe(F.get(picks, i - 1)))
+            return _let(starts, lambda starts: F.transform(starts, lambda at, i: _let(
+                F.coalesce(F.get(starts, i + 1), windows) - at, lambda n: F.struct(
+                    at.alias("at"), n.alias("windows"),
+                    F.xxhash64(F.slice(hashes, F.get(picks, at).bitwiseAND(F.lit(PLACE)).cast("int") + 1, gram_words)).alias("gram"),
+                    F.xxhash64(F.slice(hashes, at + 1, n + run_words - 1)).alias("words")))))
+
+        return F.when(windows > 0, _let(picks, cut))
+
+    # the outer form keeps Spark from computing everything a second time to see if there are stretches
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline_outer(_let(_hashes(F.col("text")), found))) \
+        .where(F.col("at").isNotNull())
+
+
+def _first_places(places: DataFrame, key: str, *more: str) -> DataFrame:
+    """``key``, first (doc_id, text_hash, at, more) and whether there are other places."""
+    place = F.xxhash64("doc_id", "text_hash", "at")
+    return places.groupBy(key).agg(F.min(F.struct("doc_id", "text_hash", "at", *more)).alias("first"),
+                                   (F.min(place) < F.max(place)).alias("several"))
+
+
+def _later(places: DataFrame, firsts: DataFrame, key: str, size: Column) -> DataFrame:
+    """doc_id, text_hash, from, to: the words of all places but the first. Where a
+    copy overlaps the first place itself, that one stays whole."""
+    first = firsts.where("several").select(key, F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"),
+                                           F.col("first.at").alias("_at"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
+    return (places.join(small(first), key).where(~same | (F.col("at") != F.col("_at")))
+            .select("doc_id", "text_hash", F.when(same, F.greatest(F.col("at"), F.col("_at") + size)).otherwise(F.col("at")).alias("from"),
+                    (F.col("at") + size - 1).alias("to")))
+
+
+def repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) -> DataFrame:
     """doc_id, text_hash, runs: for every text with repeated runs, their first
-    and last lines as a sorted array of structs."""
-    prints = materialize(fingerprints(docs, gram_words, run_words))
-    place = F.struct("doc_id", "text_hash", "line")
-    # the first place comes with its surroundings, so a frequent gram needs one join. Its side is written out, for Spark
-    # can split the rows of such a gram only if no grouping by gram is part of the join's stage
-    key = F.xxhash64(place)
-    several = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "text_hash", "line", "before", "after")).alias("first"),
-                                          F.min(key).alias("least"), F.max(key).alias("most"))
-               .where("least < most")
-               .select("gram", F.struct("first.doc_id", "first.text_hash", "first.line").alias("place"),
-                       F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after")))
-    later = prints.join(small(materialize(several)), "gram").where(~place.eqNullSafe(F.col("place")))
-    back = _same(F.reverse("before"), F.reverse("first_before"))
-    ahead = _same(F.col("after"), F.col("first_after"))
-    # grams with equal hashes but other lines do not count
-    run = F.when(ahead >= F.col("size"), F.struct((F.col("line") - back).alias("from"), (F.col("line") + ahead - 1).alias("to")))
-    return (later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(run)).alias("runs"))
-            .where(F.size("runs") > 0))
-
-
-def _without(lines: Column, runs: Column) -> Column:
-    """The text of the lines outside of sorted ``runs``."""
-    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("kept"))
-    end = F.struct(F.size(lines).alias("from"), F.size(lines).alias("to"))
+    and last words as a sorted array of structs, which may overlap."""
+    # what is joined is written out, for Spark can split the rows of a frequent key only if no grouping by it is part of the join's stage
+    found = materialize(stretches(docs, gram_words, run_words))
+    kinds = materialize(_first_places(found, "words", "windows", "gram"))
+    whole = _later(found, kinds, "words", F.col("windows") + run_words - 1)
+
+    kind = kinds.select("first.*")
+    shared = materialize(kind.groupBy("gram").count().where("count > 1").select("gram"))
+    parts = (kind.join(small(shared), "gram").groupBy("doc_id", "text_hash")
+             .agg(F.collect_list(F.struct("at", "windows")).alias("parts"))
+             .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = texts.join(parts, (texts["text_hash"] == F.col("_hash")) & texts["doc_id"].eqNullSafe(F.col("_id")))
+
+    def single(hashes: Column) -> Column:
+        return F.flatten(F.transform("parts", lambda part: F.transform(
+            F.sequence(part["at"], part["at"] + part["windows"] - 1),
+            lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, run_words)).alias("window")))))
+
+    windows = materialize(texts.select("doc_id", "text_hash", F.inline_outer(_let(_hashes(F.col("text")), single))))
+    partly = _later(windows, materialize(_first_places(windows, "window")), "window", F.lit(run_words))
+    return (whole.union(partly).where(F.col("from") <= F.col("to")).groupBy("doc_id", "text_hash")
+            .agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("runs")))
+
+
+def _without(words: Column, runs: Column) -> Column:
+    """The text of the words outside of sorted ``runs``."""
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<from:int,to:int>>").alias("kept"))
+    end = F.struct(F.size(words).alias("from"), F.size(words).alias("to"))
 
     def skip(done: Column, run: Column) -> Column:
-        gap = F.greatest(run["from"] - done["next"], F.lit(0))
+        gap = F.struct(done["next"].alias("from"), run["from"].alias("to"))
         return F.struct(F.greatest(done["next"], run["to"] + 1).alias("next"),
-                        F.concat(done["kept"], F.slice(lines, done["next"] + 1, gap)).alias("kept"))
+                        F.when(run["from"] > done["next"], F.concat(done["kept"], F.array(gap))).otherwise(done["kept"]).alias("kept"))
 
-    return F.array_join(F.aggregate(F.concat(runs, F.array(end)), start, skip)["kept"], "")
+    kept = F.aggregate(F.concat(runs, F.array(end)), start, skip)["kept"]
+    return F.array_join(F.transform(kept, lambda gap: F.array_join(F.slice(words, gap["from"] + 1, gap["to"] - gap["from"]), "")), "")
 
 
-def without_repeated_runs(docs: DataFrame, gram_words: int = 40, run_words: int = 50) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text, more) with later copies of repeated runs deleted
     from ``text``, and ``deleted_words`` (long) added.
 
-    A run of ``run_words`` words or more that lines of two places share is always found, one
-    below ``gram_words`` never. The copy with the least (doc_id, line) stays; a
-    null doc_id comes first. Rows that are repeated whole count as one document
-    and are all left as they are. Null and empty texts stay what they are.
+    A run is repeated if two places share ``run_words`` words or more, letter for letter; all
+    of them are found. The copy with the least (doc_id, place) stays; a null doc_id comes
+    first. ``gram_words`` changes only the speed. Rows that are repeated whole count as one
+    document and are all left as they are. Null and empty texts stay what they are.
     """
     runs = repeated_runs(docs, gram_words, run_words).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     joined = docs.withColumn("_text", F.xxhash64("text")).join(
         runs.select("_id", "_hash", F.col("runs").alias("_runs")),
         F.col("_text").eqNullSafe(F.col("_hash")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    # the lambda binds the lines, so the text is split once and not for every run
-    rest = F.transform(F.array(lines_of(F.col("text"))), lambda lines: _without(lines, F.col("_runs")))[0]
+    rest = _let(words_of(F.col("text")), lambda words: _without(words, F.col("_runs")))
     return (joined.withColumn("_rest", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(rest))
             .withColumn("deleted_words", F.when(F.col("_runs").isNull(), F.lit(0).cast("long"))
                         .otherwise(word_count(F.col("text")) - word_count(F.col("_rest"))))

@@ -21,7 +21,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deletes runs of lines that an earlier document has. Documents of which
+    """Deletes runs of words that an earlier document has. Documents of which
     nothing is left go; n_chars is that of the remaining text."""
     left = repeated_lines.without_repeated_runs(docs).where(
         (F.col("deleted_words") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))

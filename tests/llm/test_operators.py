@@ -103,6 +103,33 @@ def test_repeated_runs_are_deleted_from_later_texts(spark, odd_docs):
     assert got[9].text == "same row"
 
 
+def test_repeated_runs_equal_brute_force(spark):
+    """Passages that begin and end inside of sentences, or have no sentence at all."""
+    draw = random.Random(8)
+    passages = [[f"p{i}w{j}" + "." * (i % 2 and j % 17 == 0) for j in range(90)] for i in range(6)]
+    texts = []
+    for i in range(60):
+        text = [f"own{i}x{j}" for j in range(draw.randrange(30))]
+        for _ in range(draw.randrange(4)):
+            size = draw.choice([30, 49, 50, 51, 61, 90])
+            start = draw.randrange(91 - size)
+            text += draw.choice(passages)[start:start + size] + [f"own{i}x{draw.randrange(10**6)}"]
+        texts.append(text)
+    texts += [["again"] * 130, ["again"] * 70, ["one", "two", "three"] * 40]
+    first, wanted = {}, {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 49):
+            text_at, place = first.setdefault(tuple(text[at:at + 50]), (i, at))
+            if (text_at, place) != (i, at):
+                gone |= set(range(max(at, place + 50) if text_at == i else at, at + 50))
+        wanted[i] = [w for j, w in enumerate(text) if j not in gone]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_lines.without_repeated_runs(docs).collect()}
+    assert {i: r.text.split() for i, r in got.items()} == wanted
+    assert all(r.deleted_words == len(texts[i]) - len(wanted[i]) for i, r in got.items())
+
+
 def test_contamination_finds_replaced_words_and_leaves_clean_texts(spark, odd_docs):
     item = prose(40, 30).replace(".", "").split()
     changed = list(item)
