@@ -7,6 +7,9 @@ share of toxic text (the prior), plus the loss of unlabelled text as negative
 less the part that the toxic texts among it account for. That difference can't
 be negative for a true classifier; where it falls below zero the step is
 reversed, which stops overfitting.
+
+How high a text must score to count as toxic follows from labelled texts that
+the fit did not use, so it does not depend on how much toxic text there is.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from clickscore.llm.text import feature_counts, slices, with_score
 COLUMNS = 1 << 18
 #: The score from which a text counts as toxic.
 CUT = 0.3
+#: Parts of the texts, each of which one fit leaves out.
+PARTS = 4
 
 
 @dataclass
@@ -88,32 +93,75 @@ def fit(toxic: tuple[np.ndarray, np.ndarray, np.ndarray, int],
         weights = weights - move[:-1]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - pull, 0)
         bias -= move[-1]
-    # no more of the unlabelled texts than the prior may reach the usual cut
-    cut = np.quantile(np.bincount(u_owner, weights[u_column] * u_value, u), 1 - prior) + bias
-    bias -= max(0.0, cut - np.log(CUT / (1 - CUT)))
     full = np.zeros(COLUMNS)
     full[known] = weights
     return ToxicityModel(full, float(bias))
 
 
+def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """The log odds between those of labelled texts that part the toxic ones from
+    the others best. A missed toxic text weighs ``(1 - CUT) / CUT`` times as much as a wrong alarm."""
+    odds = np.log(np.clip(scores, 1e-12, 1 - 1e-12))
+    odds -= np.log1p(-np.clip(scores, 1e-12, 1 - 1e-12))
+    order = np.argsort(odds, kind="stable")
+    odds, toxic = odds[order], toxic[order].astype(np.int64)
+    missed = np.concatenate([[0], np.cumsum(toxic)])
+    alarms = np.concatenate([np.cumsum((1 - toxic)[::-1])[::-1], [0]])
+    edges = np.concatenate([odds[:1] - 1, odds, odds[-1:] + 1])
+    gaps = np.diff(edges)
+    cost = np.where(gaps > 0, (1 - CUT) * missed + CUT * alarms, np.inf)
+    best = np.lexsort((-gaps, cost.round(6)))[0]
+    return float(edges[best:best + 2].mean())
+
+
+def _without_part(parts: np.ndarray, part: int, owner: np.ndarray, column: np.ndarray, count: np.ndarray) \
+        -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """A sample for ``fit`` without the texts of one part."""
+    kept = parts != part
+    inside = kept[owner]
+    return (np.cumsum(kept) - 1)[owner[inside]], column[inside], count[inside], int(kept.sum())
+
+
 def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlabelled: int = 6000) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     ``labels`` give the toxic examples and the prior. At most ``most_toxic`` of
     them and ``most_unlabelled`` documents, chosen by a hash of their ids, are used for training.
+    For the cut, up to ``most_toxic`` labelled texts of each kind are scored by fits without their part of the texts.
     Without any toxic label every score is below 1e-9.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     share = known.agg(F.avg("label")).first()[0]
     if not share:
         return ToxicityModel(np.zeros(COLUMNS), -np.inf)
-    toxic, *positive = sampled_features(docs, some(known.where("label = 1"), most_toxic), COLUMNS)
+    part = F.pmod(F.hash("doc_id"), F.lit(PARTS)).cast("int")
+    chosen = some(known.where("label = 1"), most_toxic)
+    toxic, *positive = sampled_features(docs, chosen.select("doc_id", part.alias("label")), COLUMNS)
     if not len(toxic):
         return ToxicityModel(np.zeros(COLUMNS), -np.inf)
-    other = some(docs.select("doc_id", F.lit(0).alias("label")).distinct(), most_unlabelled)
+    other = some(docs.select("doc_id", part.alias("label")).distinct(), most_unlabelled)
     unlabelled, *mixed = sampled_features(docs, other, COLUMNS)
     prior = float(np.clip(share, 0.001, 0.9))
-    return fit((*positive, len(toxic)), (*mixed, len(unlabelled)), prior)
+    fits = [fit(_without_part(toxic, k, *positive), _without_part(unlabelled, k, *mixed), prior)
+            for k in range(PARTS) if (toxic != k).any() and (unlabelled != k).any()]
+    model = fit((*positive, len(toxic)), (*mixed, len(unlabelled)), prior)
+    if len(fits) < PARTS:
+        return model
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            counted = feature_counts(batch.column("text"), COLUMNS)
+            scores = np.stack([f.scores(*counted, batch.num_rows) for f in fits])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array(scores[batch.column("part").to_numpy(), np.arange(batch.num_rows)])], ["label", "score"])
+
+    judges = chosen.union(some(known.where("label = 0"), most_toxic)).withColumn("part", part)
+    judged = (docs.select("doc_id", "text").join(F.broadcast(judges), "doc_id").select("text", "label", "part")
+              .mapInArrow(judge, "label int, score double").toArrow())
+    # a text without known words is never toxic
+    cut = max(best_cut(judged.column("score").to_numpy(), judged.column("label").to_numpy()), model.bias + 1e-6)
+    model.bias += float(np.log(CUT / (1 - CUT))) - cut
+    return model
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -277,6 +277,22 @@ def test_classifiers_are_right_on_held_out_texts(spark, odd_docs):
     assert len(both) == len(odd_rows()) and all(0 <= r.toxicity <= 1 and 0 <= r.quality_score <= 1 for r in both)
 
 
+def test_toxic_texts_are_found_where_they_are_more_frequent_than_in_labels(spark):
+    """Made-up texts: one in ten labelled ones is toxic, but half of the others."""
+    rows = []
+    for i in range(1600):
+        draw, text = random.Random(i), prose(i, 60).split()
+        toxic = i % 10 == 0 if i < 800 else i % 2 == 0
+        for _ in range(draw.randrange(4, 9) * toxic):
+            text[draw.randrange(60)] = draw.choice(["badword", "worseword", "nastyword"])
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    model = toxicity.train(docs.select("doc_id", "text"), docs.where("doc_id < 800").select("doc_id", "toxic"))
+    flagged = {r.doc_id for r in toxicity.toxicity(docs, model).where(F.col("toxicity") >= toxicity.CUT).collect()}
+    right = [(i in flagged) == bool(toxic) for i, _, toxic in rows if i >= 800]
+    assert sum(right) > 0.9 * len(right)
+
+
 def test_classifiers_without_labels_call_nothing_toxic_or_good(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert max(r.toxicity for r in toxicity.toxicity(odd_docs, toxicity.train(odd_docs, none)).collect()) < 1e-9
