@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import (decontamination, language_scores, near_duplicates, nearest_vectors, quality_votes,
-                            repeated_lines, source_mixing, token_counts, toxicity)
+from clickscore.llm import (centroids, decontamination, language_scores, near_duplicates, nearest_vectors, quality_votes,
+                            repeated_lines, repeated_passages, source_mixing, token_counts, toxicity)
 from clickscore.llm.labelled import id_remainder
 from clickscore.llm.url_rules import Rule, judge_urls
 from clickscore.sources.tables import read_table
@@ -92,3 +92,18 @@ def document_language_scores(spark: SparkSession, tables_dir: str, tokenizer_fil
     scored = language_scores.language_scores(read_table(spark, tables_dir, "documents"), ~held_out, file)
     return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur more than
+    once: its words, how many of them go, and the SHA-256 of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.without_repeated_passages(docs)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster of 16 after 3 rounds, with the spread of the clusters and a digest of their centroids."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

@@ -42,10 +42,10 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512, size: int = 1 <<
             start = stop
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts in order, and where each text's words start (with
-    the total at the end)."""
-    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+def split_as_written(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order and unchanged, and where each text's words
+    start (with the total at the end)."""
+    plain = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
     lists = pc.ascii_split_whitespace(plain)
     words = lists.flatten()
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -56,6 +56,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.concatenate([[0], np.cumsum(counts)])
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As ``split_as_written``, in lower case."""
+    return split_as_written(pc.ascii_lower(texts))
+
+
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word, the same in every process."""
     coded = words.dictionary_encode()
