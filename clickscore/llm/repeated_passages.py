@@ -103,7 +103,7 @@ def _scan(docs: DataFrame, rows: Callable[[Words, pa.RecordBatch], dict], schema
     """What ``rows`` makes of all texts, a few at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=1 << 21):
             yield pa.RecordBatch.from_pydict(rows(Words(batch.column("text")), batch))
 
     return docs.mapInArrow(read, schema)
@@ -175,8 +175,6 @@ def repeated_ranges(docs: DataFrame, window_words: int = 35) -> DataFrame:
             .agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
 
 
-@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
-                           T.StructField("n_removed", T.LongType())]))
 def _outside(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """The words outside of the ranges, with one space between them."""
     words, bounds = split_as_written(texts)
@@ -193,6 +191,13 @@ def _outside(texts: pa.Array, ranges: pa.Array) -> pa.Array:
                                       ["text", "n_words", "n_removed"])
 
 
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType())]))
+def _left(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    parts = [_outside(texts.slice(i, 512), ranges.slice(i, 512)) for i in range(0, max(1, len(texts)), 512)]
+    return pa.concat_arrays(parts)
+
+
 def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
     """``docs`` (doc_id, text, more) with ``text`` cut down to the words that no
     repeated window covers, joined by one space; n_words and n_removed (long)
@@ -203,10 +208,20 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFr
     its windows. Texts shorter than a window keep all words. Null texts stay null and
     have no words. Columns named n_words or n_removed are replaced; others pass through.
     """
-    ranges = repeated_ranges(docs, window_words)
-    rows = docs.select(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("row"))
-    joined = rows.join(ranges, rows["row.doc_id"].eqNullSafe(ranges["doc_id"]) & (F.hash("row.text") == ranges["text_hash"]), "left")
-    left = joined.select("row", _outside("row.text", "ranges").alias("left"))
+    ranges = stored(repeated_ranges(docs, window_words), "repeated_passages")
+    touched = docs.sparkSession.sparkContext.broadcast(_bits(ranges.select(F.xxhash64("doc_id", "text_hash").alias("key"))))
+
+    @F.arrow_udf(T.BooleanType())
+    def may_have_ranges(keys: pa.Array) -> pa.Array:
+        return pa.array(_may_hold(touched.value, keys.to_numpy().view(np.uint64)))
+
+    # only texts that may lose words are shuffled to their ranges
+    rows = docs.select(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("row"),
+                       may_have_ranges(F.xxhash64("doc_id", F.hash("text"))).alias("touched"))
+    joined = rows.where("touched").join(
+        ranges, rows["row.doc_id"].eqNullSafe(ranges["doc_id"]) & (F.hash("row.text") == ranges["text_hash"]), "left").select("row", "ranges")
+    whole = rows.where("not touched").select("row", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
+    left = joined.union(whole).select("row", _left("row.text", "ranges").alias("left"))
     names = [name for name in docs.columns if name not in ("n_words", "n_removed")]
     return left.select(*(F.col("left.text") if name == "text" else F.col("row").getField(name).alias(name) for name in names),
                        "left.n_words", "left.n_removed")
