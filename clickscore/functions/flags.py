@@ -21,6 +21,14 @@ def flag_from_text(text: Column) -> Column:
     return F.when(lowered.isin(*TRUE_WORDS), F.lit(True)).when(lowered.isin(*FALSE_WORDS), F.lit(False))
 
 
+def flag_from_words(word: Column, words: dict[str, bool]) -> Column:
+    """The value that ``words`` gives a word, in any case; null for others."""
+    lowered, found = F.lower(word), F.lit(None).cast("boolean")
+    for value in (True, False):
+        found = F.when(lowered.isin([w.lower() for w, flag in words.items() if flag == value]), F.lit(value)).otherwise(found)
+    return found
+
+
 def flag_form(flag: Column) -> Column:
     """How a payload encodes the flag, from the flag parsed as a VARIANT.
 

@@ -69,7 +69,7 @@ def campaign_key_variants(clicks: DataFrame) -> DataFrame:
             .select("normalized", F.col("campId").alias("variant"), "clicks"))
 
 
-def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFAULT_BLOCK) -> DataFrame:
+def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFAULT_BLOCK, before: DataFrame | None = None) -> DataFrame:
     """The score of each campaign after each of its clicks, in ``order_col``
     order, from its first fake click on: seq, campaign, clickFraud.
 
@@ -78,7 +78,8 @@ def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFA
     values (at most ``block`` clicks, as the order column is unique). Per
     campaign and block, counts are summed; a running sum over the small block
     table gives each block's starting counts, and a running window inside each
-    (campaign, block) adds the rest.
+    (campaign, block) adds the rest. ``before`` holds the counts of earlier
+    clicks (campaign, total_clicks, fake_clicks) on which these go on.
     """
     keyed = scoring.key_by_campaign(clicks).select(
         "campaign", F.col(order_col).alias("_o"), F.col("isFake"),
@@ -90,6 +91,10 @@ def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFA
         "campaign", "_block",
         F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_t0"),
         F.coalesce(F.sum("_bf").over(earlier), F.lit(0)).alias("_f0"))
+    if before is not None:
+        offsets = offsets.join(before, "campaign", "left").select(
+            "campaign", "_block", (F.col("_t0") + F.coalesce("total_clicks", F.lit(0))).alias("_t0"),
+            (F.col("_f0") + F.coalesce("fake_clicks", F.lit(0))).alias("_f0"))
     inside = Window.partitionBy("campaign", "_block").orderBy("_o").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = keyed.join(offsets, ["campaign", "_block"]).select(

@@ -34,9 +34,9 @@ FEATURES = [
 ]
 
 
-def click_features(clicks: DataFrame) -> DataFrame:
-    """seq, isFake and the behaviour features of every click."""
-    base = with_column_once(spread_over_cores(clicks.select("seq", "cookie", "campId", "timestamp", "isFake")),
+def click_features(clicks: DataFrame, keys: tuple[str, ...] = ("seq", "isFake")) -> DataFrame:
+    """``keys`` and the behaviour features of every click."""
+    base = with_column_once(spread_over_cores(clicks.select(*dict.fromkeys([*keys, "cookie", "campId", "timestamp"]))),
                             "_event", parse_event_time("timestamp"))
     base = materialize(base.withColumn("_hour", F.floor(F.unix_seconds("_event") / 3600)))
     by_cookie = base.where(F.col("cookie").isNotNull()).groupBy("cookie").agg(
@@ -58,7 +58,7 @@ def click_features(clicks: DataFrame) -> DataFrame:
                       "campaign_clicks", "campaign_cookies", "repeats"))
     frac = F.regexp_extract("timestamp", r"\.(\d+)", 1)
     return joined.select(
-        "seq", "isFake",
+        *keys,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
           for c in ("cookie_clicks", "cookie_campaigns", "cookie_hour_clicks", "cookie_days",
                     "campaign_clicks", "campaign_cookies", "repeats")],
@@ -75,9 +75,10 @@ def is_held_out(seq_col: str = "seq"):
     return F.pmod(F.col(seq_col), F.lit(5)) == 0
 
 
-def train(features: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7) -> PipelineModel:
-    """Fit the model on labelled rows that are not held out."""
-    train_rows = spread_over_cores(features.where(F.col("isFake").isNotNull() & ~is_held_out()).withColumn(
+def train(features: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7, held_out: bool = True) -> PipelineModel:
+    """Fit the model on labelled rows; with ``held_out`` those held out for evaluation are left aside."""
+    labelled = features.where(F.col("isFake").isNotNull())
+    train_rows = spread_over_cores((labelled.where(~is_held_out()) if held_out else labelled).withColumn(
         "label", F.col("isFake").cast("double")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -94,6 +95,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
                          *[c for c in ("isFake",) if c in scored.columns])
 
 
+def fake_probability(model: PipelineModel, clicks: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and p_fake for clicks that need no label; each feature is taken over all of ``clicks``."""
+    scored = model.transform(click_features(clicks, keys))
+    return scored.select(*keys, vector_to_array("probability")[1].alias("p_fake"))
+
+
 def held_out_auc(scored: DataFrame) -> float:
     """Area under the ROC curve of p_fake against the label on scored rows."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_fake", labelCol="label",

@@ -146,6 +146,12 @@ def flag_encoding(records: DataFrame, value_col: str = "value") -> DataFrame:
     return df.where(ok_object).select(*keep, flag_form(j["isFake"]).alias("form"))
 
 
+def flag_word(value: Column) -> Column:
+    """The text of a payload's fake flag if it is a JSON string, else null."""
+    flag = F.from_json(payload_text(value), PAYLOAD_FORM_SCHEMA, LENIENT_JSON)["isFake"]
+    return F.when(F.schema_of_variant(flag) == "STRING", F.try_variant_get(flag, "$", "string"))
+
+
 def encode_clicks(clicks: DataFrame, keep: tuple[str, ...] = ("seq",), as_binary: bool = True) -> DataFrame:
     """Compact JSON payload of the four click fields in schema order, with null
     fields left out and text written as is (non-ASCII raw)."""

@@ -9,12 +9,14 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.operators import (campaigns, classifier, cookies, event_time, graph, sampling, scoring, sketches,
-                                  smoothing)
-from clickscore.session import new_work_dir
+                                  smoothing, topic)
+from clickscore.plans.topic_jobs import decoded_records
+from clickscore.session import new_work_dir, stored
 from clickscore.sources import tables
 
 LOG = logging.getLogger(__name__)
@@ -338,15 +340,12 @@ def fake_click_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the fake-click model on labelled clicks outside the held-out fifth,
     save it with its held-out AUC, and return p_fake for the held-out clicks."""
     work = new_work_dir(spark, "fake_click_classifier")
-    features = classifier.click_features(tables.click_log(spark, tables_dir)).persist()
-    try:
-        model = classifier.train(features)
-        model.write().overwrite().save(os.path.join(work, "model"))
-        held_out = features.where(F.col("isFake").isNotNull() & classifier.is_held_out())
-        scores_path = os.path.join(work, "held_out_scores")
-        classifier.score(model, held_out).write.mode("overwrite").parquet(scores_path)
-    finally:
-        features.unpersist()
+    features = stored(classifier.click_features(tables.click_log(spark, tables_dir)), "fake_click_classifier")
+    model = classifier.train(features)
+    model.write().overwrite().save(os.path.join(work, "model"))
+    held_out = features.where(F.col("isFake").isNotNull() & classifier.is_held_out())
+    scores_path = os.path.join(work, "held_out_scores")
+    classifier.score(model, held_out).write.mode("overwrite").parquet(scores_path)
     scored = spark.read.parquet(scores_path)
     auc = classifier.held_out_auc(scored)
     spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
@@ -355,6 +354,17 @@ def fake_click_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("seq", "p_fake")
 
 
+def new_click_fake_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a model on the typed clicks; then load it and score the clicks of the
+    input topic, each position once, which need no label."""
+    path = os.path.join(new_work_dir(spark, "new_click_fake_probability"), "model")
+    features = stored(classifier.click_features(tables.click_log(spark, tables_dir)), "new_click_fake_probability")
+    classifier.train(features, held_out=False).write().save(path)
+    decoded = decoded_records(spark, tables_dir).where("error is null").select(*topic.POSITION, "cookie", "campId", "timestamp")
+    clicks = topic.dedup_positions(decoded)
+    return classifier.fake_probability(PipelineModel.load(path), clicks, *topic.POSITION, "campId")
+
+
 # Expected result as DuckDB SQL: the seeded draws for seed 42, campaigns foo and bar, fake rate 0.5, start
 # 2024-01-01 UTC and one click per 4.5 s, one row per click_log seq.
 GENERATE_CLICKS_SQL = """

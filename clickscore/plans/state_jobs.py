@@ -17,7 +17,7 @@ from clickscore.functions.scores import fraud_ratio
 from clickscore.operators import codec, scoring, topic
 from clickscore.plans.topic_jobs import counted_clicks
 from clickscore.session import materialize, new_work_dir
-from clickscore.sources import sinks, tables
+from clickscore.sources import tables, versioned
 from clickscore.sources.versioned import batch_committed, commit_new_version, read_current_version
 
 DEFAULT_APP_ID = "fraud-scorer"
@@ -196,18 +196,21 @@ def resume_positions(commits: DataFrame, records: DataFrame, app_id: str) -> Dat
 MOST_POSITIONS = 100_000
 
 
+def spread_positions(positions: DataFrame) -> DataFrame:
+    """``positions`` to be broadcast if there are at most ``MOST_POSITIONS``, so that payloads
+    are not shuffled to find them; beyond that Spark plans the join."""
+    return F.broadcast(positions) if positions.limit(MOST_POSITIONS + 1).count() <= MOST_POSITIONS else positions
+
+
 def resume_scores(state: DataFrame, commits: DataFrame, records: DataFrame, app_id: str = DEFAULT_APP_ID):
     """New counts and read positions after a stop.
 
     Records at or past the resume position of their partition are decoded and
-    counted (whole repeats count) and added to the stored counts. The positions
-    are broadcast if there are at most ``MOST_POSITIONS``, so that payloads are
-    not shuffled to find them; beyond that Spark plans the join. Returns (new
+    counted (whole repeats count) and added to the stored counts. Returns (new
     counts, new positions).
     """
     positions = materialize(resume_positions(commits, records, app_id))
-    few = positions.limit(MOST_POSITIONS + 1).count() <= MOST_POSITIONS
-    fresh = records.join(F.broadcast(positions) if few else positions, ["topic", "partition"]).where(F.col("offset") >= F.col("position")).drop("position")
+    fresh = records.join(spread_positions(positions), ["topic", "partition"]).where(F.col("offset") >= F.col("position")).drop("position")
     decoded = codec.decode_clicks(fresh.withColumnRenamed("timestamp", "broker_ts")
                                   .select("topic", "partition", "offset", "value"))
     merged = scoring.merge_counts(state, scoring.campaign_counts(counted_clicks(decoded)))
@@ -220,13 +223,12 @@ def resume_scores(state: DataFrame, commits: DataFrame, records: DataFrame, app_
 
 def score_resume(spark: SparkSession, tables_dir: str, app_id: str = DEFAULT_APP_ID) -> DataFrame:
     """Restart scoring after a stop: counts past the last commits added to the
-    stored counts, the new state and commits written, scored campaigns returned."""
-    work = new_work_dir(spark, "score_resume")
+    stored counts, the new counts and positions committed together, scored campaigns returned."""
     merged, positions = resume_scores(tables.count_state(spark, tables_dir),
                                       tables.offset_commits(spark, tables_dir),
                                       tables.click_records(spark, tables_dir), app_id)
-    state_dir = os.path.join(work, "counts")
-    path = commit_new_version(spark, state_dir, merged)
-    sinks.write_table(positions.withColumn("committed_at", F.current_timestamp()),
-                      os.path.join(work, "commits"), mode="append")
-    return scoring.with_score(scoring.scored(spark.read.parquet(path)))
+    state_dir = new_work_dir(spark, "score_resume")
+    written = {"counts": versioned.write_part(merged, state_dir, "counts"),
+               "positions": versioned.write_part(positions.withColumn("committed_at", F.current_timestamp()), state_dir, "positions")}
+    versioned.commit(spark, state_dir, replace=written)
+    return scoring.with_score(scoring.scored(spark.read.parquet(written["counts"])))

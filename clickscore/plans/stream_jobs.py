@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.operators import scoring
-from clickscore.plans.publish_jobs import current_scores
+from clickscore.operators import codec, scoring
+from clickscore.plans.publish_jobs import SCORE_SCHEMA, current_scores
 from clickscore.session import new_work_dir
 from clickscore.sources import streams, tables
-from clickscore.sources.versioned import commit_new_version, read_current_version
+from clickscore.sources.versioned import batch_committed, commit_new_version, read_current_version
 from clickscore.streaming import jobs
 
 # Expected result as DuckDB SQL: the stream's copy holds every stored record unchanged.
@@ -64,6 +65,15 @@ def click_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(streams.RECORD_SCHEMA).parquet(folder)
 
 
+def click_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the typed clicks as a stream; the records as a reader of the topic finds them."""
+    work = new_work_dir(spark, "click_publish_stream")
+    folder = os.path.join(work, "topic")
+    jobs.await_all(jobs.start_click_publisher(_clicks(spark, tables_dir), os.path.join(work, "checkpoint"), folder))
+    written = spark.read.schema("seq long, key binary, value binary").parquet(folder)
+    return written.select("seq", F.col("key").cast("string").alias("key"), codec.payload_text("value").alias("value"))
+
+
 def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The last counts written per campaign across batch folders."""
     written = spark.read.parquet(folder)
@@ -92,17 +102,30 @@ def score_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_score_runs(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Scheduled runs on one checkpoint, each reading only files no earlier run
     read and stopping when done; the later runs here find nothing new and
-    change nothing. After each run that read a file the score table, one row per
-    scored campaign, is rewritten from the updates as a new committed version."""
+    change nothing."""
     work = new_work_dir(spark, "incremental_score_runs")
-    folder, checkpoint = os.path.join(work, "updates"), os.path.join(work, "checkpoint")
-    table = os.path.join(work, "scores")
     for _ in range(runs):
-        query = jobs.start_score_updates(_clicks(spark, tables_dir), checkpoint, folder)
-        jobs.await_all(query)
-        if any(progress["numInputRows"] for progress in query.recentProgress):
-            commit_new_version(spark, table, current_scores(spark, folder))
-    return spark.read.parquet(read_current_version(spark, table))
+        run_scores(_clicks(spark, tables_dir), work)
+    return spark.read.parquet(read_current_version(spark, os.path.join(work, "scores")))
+
+
+def run_scores(clicks: DataFrame, work: str) -> None:
+    """One run: score the clicks that arrived since the last one, then bring the score table up to date.
+
+    The table, one row per scored campaign, is a committed version that records the last stream batch it
+    holds. A run rewrites it if there are later batches, also those of a run that died before it did so.
+    """
+    spark, folder, table = clicks.sparkSession, os.path.join(work, "updates"), os.path.join(work, "scores")
+    jobs.await_all(jobs.start_score_updates(clicks, os.path.join(work, "checkpoint"), folder))
+    try:
+        last = spark.read.parquet(folder).agg(F.max("batch_id")).first()[0]
+        scores = current_scores(spark, folder)
+    except AnalysisException as error:  # no click has ever arrived
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last, scores = None, spark.createDataFrame([], SCORE_SCHEMA)
+    if last is None and read_current_version(spark, table) is None or last is not None and not batch_committed(spark, table, last):
+        commit_new_version(spark, table, scores, last)
 
 
 def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,13 +152,13 @@ def windowed_fraud_stream(spark: SparkSession, tables_dir: str, watermark: str =
 
 
 def score_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The score changelog computed as a stream with per-campaign state; equal
-    to the batch changelog when clicks arrive in seq order."""
+    """The score changelog computed as a stream that goes on from stored counts;
+    equal to the batch changelog when clicks arrive in seq order."""
     work = new_work_dir(spark, "score_changelog_stream")
     clicks = _clicks(spark, tables_dir)
     folder = os.path.join(work, "changelog")
     jobs.await_all(jobs.start_changelog(clicks, os.path.join(work, "checkpoint"), folder))
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).drop("batch_id")
 
 
 def replay_safe_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickscore.functions.flags import flag_from_words
 from clickscore.functions.timestamps import format_click_timestamp
-from clickscore.operators import codec, event_time, scoring, topic
+from clickscore.operators import codec, event_time, in_force, scoring, topic
+from clickscore.operators.once import with_column_once
 from clickscore.session import materialize, new_work_dir
 from clickscore.sources import sinks, tables
 
@@ -87,12 +89,17 @@ def validate_records(records: DataFrame, on_error: str = "keep", quarantine: str
     return narrow.select("partition", "offset", "error")
 
 
-def decode_keeping_value(raw: DataFrame, errors_only: bool = True) -> DataFrame:
+def decode_keeping_value(raw: DataFrame, errors_only: bool = True, flag_words: dict[str, bool] | None = None) -> DataFrame:
     """Records decoded, with the raw value kept alongside: only on rows with
     an error (for a quarantine) unless ``errors_only`` is false. The record
-    timestamp is renamed ``broker_ts``."""
+    timestamp is renamed ``broker_ts``. ``flag_words`` are accepted for the fake flag besides the usual ones."""
     kept = raw.withColumnRenamed("timestamp", "broker_ts").withColumn("_raw", F.col("value"))
     decoded = codec.decode_clicks(kept)
+    if flag_words:
+        word = codec.flag_word(F.when(F.col("error") == codec.BAD_FLAG, F.col("_raw")))
+        decoded = with_column_once(decoded, "_flag", flag_from_words(word, flag_words))
+        decoded = (decoded.withColumn("isFake", F.coalesce("isFake", "_flag"))
+                   .withColumn("error", F.when(F.col("_flag").isNull(), F.col("error"))).drop("_flag"))
     value = F.when(F.col("error").isNotNull(), F.col("_raw")) if errors_only else F.col("_raw")
     return decoded.withColumn("value", value).drop("_raw")
 
@@ -217,6 +224,15 @@ def event_time_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.event_time_lag_quantiles(decoded)
 
 
+def clicks_with_published_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click with the score that was published for its campaign when it arrived."""
+    clicks = counted_clicks(decoded_records(spark, tables_dir)).select(
+        *topic.POSITION, F.col("broker_ts").alias("arrived_at"), F.col("campId").alias("campaign"), "isFake")
+    published = codec.decode_scores(topic.dedup_positions(tables.score_records(spark, tables_dir)))
+    scores = published.select(F.col("key_text").alias("campaign"), F.col("timestamp").alias("published_at"), "partition", "offset", "clickFraud")
+    return in_force.score_in_force(topic.dedup_positions(clicks), scores)
+
+
 CLICK_TABLE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "cookie", "campId", "isFake", "timestamp"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "key", "value", "error"]
 
@@ -230,8 +246,10 @@ def _new_positions(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     try:
         existing = spark.read.parquet(table).select(*topic.POSITION)
-    except AnalysisException:
-        return rows
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return rows
+        raise
     ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     overlap = (existing.join(ranges, ["topic", "partition"])
                .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))

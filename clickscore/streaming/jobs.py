@@ -26,11 +26,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickscore.functions.timestamps import parse_event_time
 from clickscore.operators import codec, scoring
+from clickscore.operators.campaigns import score_changelog
 from clickscore.operators.once import with_column_once
 from clickscore.plans.publish_jobs import fan_out
 from clickscore.plans.state_jobs import merge_batch_counts
 from clickscore.session import ROCKSDB_PROVIDER
 from clickscore.sources import sinks
+from clickscore.sources.versioned import batch_committed, read_current_version
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -63,6 +65,14 @@ def start_record_copy(records: DataFrame, checkpoint: str, folder: str,
             .outputMode("append").start())
 
 
+def start_click_publisher(clicks: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish clicks as they arrive as keyless JSON records, in the trigger that
+    reads them. The file sink's log lets readers of the folder find each click once,
+    also after a stop in the middle of a trigger. ``seq`` is kept beside the record."""
+    records = codec.encode_clicks(clicks).select("seq", F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
+    return _writer(records, checkpoint, trigger).format("parquet").option("path", folder).outputMode("append").start()
+
+
 def start_running_counts(clicks: DataFrame, checkpoint: str, folder: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep all-time total and fake counts per campaign; each trigger writes
@@ -149,103 +159,56 @@ def start_hourly_share(records: DataFrame, checkpoint: str, folder: str, waterma
             .option("path", folder).outputMode("append").start())
 
 
-CHANGELOG_SCHEMA = "seq long, campaign string, clickFraud double"
-COUNT_STATE_SCHEMA = "total long, fake long"
-
-
-def _changelog_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Continue one campaign's running counts over its clicks in this trigger.
-
-    The trigger's clicks of the campaign are ordered by seq (across all
-    chunks); the state holds the counts before them.
-    """
-    total, fake = state.get if state.exists else (0, 0)
-    chunk = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    if chunk.empty:
-        return
-    flags = chunk["isFake"].fillna(False).astype(bool).to_numpy(np.int64)
-    totals = total + np.arange(1, len(chunk) + 1, dtype=np.int64)
-    fakes = fake + np.cumsum(flags)
-    state.update((int(totals[-1]), int(fakes[-1])))
-    keep = fakes >= 1
-    yield pd.DataFrame({
-        "seq": chunk["seq"].to_numpy(np.int64)[keep],
-        "campaign": key[0],
-        "clickFraud": fakes[keep] / totals[keep],
-    })
-
-
-def changelog_stream(clicks: DataFrame) -> DataFrame:
+def start_changelog(clicks: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """The score after each click, from a campaign's first fake click on, as a
     stream. Clicks must arrive in seq order across triggers; within a trigger
-    they are sorted. State is two longs per campaign; a group's clicks within
-    one trigger are held together, so bound the trigger size
-    (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``)."""
-    keyed = scoring.key_by_campaign(clicks).select("campaign", "seq", "isFake")
-    return keyed.groupBy("campaign").applyInPandasWithState(
-        _changelog_step, CHANGELOG_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
+    their order does not matter.
 
-def start_changelog(clicks: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append the score changelog to a Parquet folder."""
-    return (_writer(changelog_stream(clicks), checkpoint, trigger).format("parquet").option("path", folder)
-            .outputMode("append").start())
+    Each trigger's changelog goes on from the counts of those before it, which are
+    kept beside the checkpoint, and runs per block of a campaign's clicks, so no
+    task holds a whole campaign. It is written to its own ``batch_id=N`` folder. A
+    trigger that is repeated after a crash replaces its folder and is counted once.
+    """
+    counts_dir = f"{checkpoint}/counts"
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_committed(spark, counts_dir, batch_id):
+            return
+        current = read_current_version(spark, counts_dir)
+        before = spark.read.parquet(current) if current else None
+        sinks.write_batch(score_changelog(batch, before=before), folder, batch_id)
+        merge_batch_counts(spark, counts_dir, batch, batch_id)
 
-POSITION_STATE_SCHEMA = "los array<bigint>, his array<bigint>"
-UNIQUE_CLICK_SCHEMA = "topic string, partition int, offset long, campId string, isFake boolean"
+    return _writer(clicks, checkpoint, trigger).foreachBatch(add).start()
 
 
-def _merge_intervals(los: np.ndarray, his: np.ndarray) -> tuple[list[int], list[int]]:
-    order = np.argsort(los, kind="stable")
-    out_lo: list[int] = []
-    out_hi: list[int] = []
-    for lo, hi in zip(los[order].tolist(), his[order].tolist()):
-        if out_hi and lo <= out_hi[-1] + 1:
-            out_hi[-1] = max(out_hi[-1], hi)
-        else:
-            out_lo.append(lo)
-            out_hi.append(hi)
-    return out_lo, out_hi
+#: Offsets of a partition that share one state, a bit for each.
+SEEN_OFFSETS = 1 << 15
+UNIQUE_CLICK_SCHEMA = "topic string, partition int, offset long, campId string, isFake boolean"
 
 
 def _first_sight_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on the records of one topic partition whose offset was never seen.
-
-    The state is the set of seen offsets as sorted, disjoint intervals, so
-    out-of-order or replayed records are handled. Every record that was
-    filtered out before leaves a gap, and gaps add intervals.
-    """
-    los, his = (np.asarray(state.get[0], dtype=np.int64), np.asarray(state.get[1], dtype=np.int64)) \
-        if state.exists else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
-    chunk = pd.concat(list(batches), ignore_index=True).drop_duplicates("offset")
-    if chunk.empty:
-        return
-    offsets = chunk["offset"].to_numpy(np.int64)
-    if len(los):
-        idx = np.searchsorted(los, offsets, side="right") - 1
-        seen = (idx >= 0) & (offsets <= his[np.maximum(idx, 0)])
-    else:
-        seen = np.zeros(len(offsets), dtype=bool)
-    fresh = chunk[~seen]
-    new = np.sort(fresh["offset"].to_numpy(np.int64))
-    if len(new):
-        breaks = np.flatnonzero(np.diff(new) != 1)
-        run_lo = np.concatenate([new[:1], new[breaks + 1]])
-        run_hi = np.concatenate([new[breaks], new[-1:]])
-        merged = _merge_intervals(np.concatenate([los, run_lo]), np.concatenate([his, run_hi]))
-        state.update(merged)
-    yield fresh[["topic", "partition", "offset", "campId", "isFake"]]
+    """Pass on the records of one block of offsets that were never seen."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(SEEN_OFFSETS, np.uint8)
+    for chunk in batches:
+        chunk = chunk.drop_duplicates("offset")
+        place = chunk["offset"].to_numpy(np.int64) % SEEN_OFFSETS
+        fresh = chunk[seen[place] == 0]
+        seen[place] = 1
+        yield fresh[["topic", "partition", "offset", "campId", "isFake"]]
+    state.update((np.packbits(seen).tobytes(),))
 
 
 def first_sight_clicks(clicks: DataFrame) -> DataFrame:
     """Decoded clicks with each (topic, partition, offset) passed on once, in a
-    stream; a replayed record is dropped however late it comes. A partition's
-    records of one trigger are handled together, so bound the trigger size
-    (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``) for busy partitions."""
-    narrow = clicks.select("topic", "partition", "offset", "campId", "isFake")
-    return narrow.groupBy("topic", "partition").applyInPandasWithState(
-        _first_sight_step, UNIQUE_CLICK_SCHEMA, POSITION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    stream; a replayed record is dropped however late it comes. State and groups
+    are per block of offsets, so neither grows with a partition: a block takes
+    4 KB, whichever of its records were passed on."""
+    block = F.floor(F.col("offset") / SEEN_OFFSETS).alias("block")
+    narrow = clicks.select("topic", "partition", block, "offset", "campId", "isFake")
+    return narrow.groupBy("topic", "partition", "block").applyInPandasWithState(
+        _first_sight_step, UNIQUE_CLICK_SCHEMA, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_replay_safe_scorer(records: DataFrame, checkpoint: str, counts_dir: str, trigger: dict | None = None,

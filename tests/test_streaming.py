@@ -94,7 +94,7 @@ def test_streaming_changelog_equals_batch(spark, small):
         assert rows
     stream = streams.clicks_stream(spark, src, max_files_per_trigger=1)
     jobs.await_all(jobs.start_changelog(stream, ckpt, sink))
-    streamed = spark.read.parquet(sink)
+    streamed = spark.read.parquet(sink).drop("batch_id")
     batch = campaigns.score_changelog(clicks)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
@@ -292,3 +292,53 @@ def test_running_counts_with_rocksdb_state(spark):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
     final = {r.campaign: (r.total_clicks, r.fake_clicks) for r in stream_jobs.latest_counts(spark, sink).collect()}
     assert final == {"a": (4, 1), "b": (2, 0), "c": (2, 2)}
+
+
+def test_changelog_goes_on_from_stored_counts_after_a_crash(spark, monkeypatch):
+    """A trigger that wrote its changelog but not its counts is repeated and counted once."""
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, sink, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    _write_clicks(src, 0, BATCHES[0])
+    jobs.await_all(jobs.start_changelog(streams.clicks_stream(spark, src), ckpt, sink))
+    _write_clicks(src, 1, BATCHES[1])
+    _write_clicks(src, 2, BATCHES[2])
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "merge_batch_counts", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            jobs.await_all(jobs.start_changelog(streams.clicks_stream(spark, src, max_files_per_trigger=1), ckpt, sink))
+    jobs.await_all(jobs.start_changelog(streams.clicks_stream(spark, src, max_files_per_trigger=1), ckpt, sink))
+    got = sorted((r.seq, r.campaign, r.clickFraud) for r in spark.read.parquet(sink).collect())
+    assert got == [(3, "c", 1.0), (4, "a", 1 / 2), (5, "a", 1 / 3), (7, "a", 1 / 4), (8, "c", 1.0)]
+
+
+def test_seen_offsets_are_kept_per_block(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SEEN_OFFSETS", 8)
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, counts, ckpt = (os.path.join(work, n) for n in ("in", "counts", "ckpt"))
+    os.makedirs(src)
+    click = b'{"campId":"x","isFake":true}'
+    # Made-up records: undecodable ones lie between the others, and all are sent twice.
+    for i in range(2):
+        _write_records(src, f"{i}.parquet", [_record(o, click if o % 3 else b"junk") for o in range(i * 5, 40)], time.time() - 100 + i)
+    jobs.await_all(jobs.start_replay_safe_scorer(streams.records_stream(spark, src, max_files_per_trigger=1), ckpt, counts))
+    from clickscore.sources.versioned import read_current_version
+    assert [r.total_clicks for r in spark.read.parquet(read_current_version(spark, counts)).collect()] == [26]
+
+
+def test_score_table_of_runs_that_died_or_found_nothing(spark, small):
+    from clickscore.operators import scoring
+    from clickscore.sources.versioned import read_current_version
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    arrivals = os.path.join(work, "in")
+    clicks = spark.read.parquet(f"{small}/click_log.parquet")
+    clicks.limit(0).write.parquet(arrivals)
+    stream = lambda: streams.clicks_stream(spark, arrivals)
+    stream_jobs.run_scores(stream(), work)
+    table = os.path.join(work, "scores")
+    assert spark.read.parquet(read_current_version(spark, table)).count() == 0
+    clicks.write.mode("append").parquet(arrivals)
+    # a run that stopped before it wrote the table
+    jobs.await_all(jobs.start_score_updates(stream(), os.path.join(work, "checkpoint"), os.path.join(work, "updates")))
+    stream_jobs.run_scores(stream(), work)
+    assert sorted(spark.read.parquet(read_current_version(spark, table)).collect()) == sorted(scoring.click_fraud_score(clicks).collect())
