@@ -7,9 +7,10 @@ part of a repeated run exactly if a window over it is repeated:
 1. Each window picks the word with the least hash among those that ``gram_words``
    words of it begin with. Neighbouring windows with the same pick are a stretch,
    which has a hash of all its words and one of the gram at its pick.
-2. Stretches are grouped by their words. All copies but the first are repeated.
-3. Equal windows have equal grams. Where stretches with different words share a
-   gram, as at the ends of a repeated run, their windows are compared one by one.
+2. Equal windows have equal grams, so only stretches whose gram occurs again go on.
+   They are grouped by their words. All copies but the first are repeated.
+3. Where stretches with different words share a gram, as at the ends of a repeated
+   run, their windows are compared one by one.
 
 Everything is a DataFrame expression.
 """
@@ -21,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.text import small, word_count
-from clickscore.session import materialize
+from clickscore.llm.text import bit_table, small, with_likely, word_count
+from clickscore.session import stored
 
 #: Low bits of a pick, which hold the word's place; the others are of its hash.
 PLACE = (1 << 31) - 1
@@ -92,29 +93,38 @@ def _later(places: DataFrame, firsts: DataFrame, key: str, size: Column) -> Data
                     (F.col("at") + size - 1).alias("to")))
 
 
+def _touched(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` with the column touched: false where ``others`` surely has nothing for
+    their doc_id and text_hash, so that these texts need no shuffle."""
+    table = bit_table(others.select(F.xxhash64("doc_id", "text_hash").alias("key")), "key")
+    return with_likely(rows, F.xxhash64("doc_id", "text_hash"), table, "touched")
+
+
 def repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) -> DataFrame:
     """doc_id, text_hash, runs: for every text with repeated runs, their first
     and last words as a sorted array of structs, which may overlap."""
     # what is joined is written out, for Spark can split the rows of a frequent key only if no grouping by it is part of the join's stage
-    found = materialize(stretches(docs, gram_words, run_words))
-    kinds = materialize(_first_places(found, "words", "windows", "gram"))
+    every = stored(stretches(docs, gram_words, run_words), "repeated_runs")
+    again = every.groupBy("gram").count().where("count > 1").select("gram")
+    found = stored(every.join(again, "gram", "left_semi"), "repeated_runs")
+    kinds = stored(_first_places(found, "words", "windows", "gram"), "repeated_runs")
     whole = _later(found, kinds, "words", F.col("windows") + run_words - 1)
 
     kind = kinds.select("first.*")
-    shared = materialize(kind.groupBy("gram").count().where("count > 1").select("gram"))
-    parts = (kind.join(small(shared), "gram").groupBy("doc_id", "text_hash")
-             .agg(F.collect_list(F.struct("at", "windows")).alias("parts"))
-             .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.join(parts, (texts["text_hash"] == F.col("_hash")) & texts["doc_id"].eqNullSafe(F.col("_id")))
+    shared = stored(kind.groupBy("gram").count().where("count > 1").select("gram"), "repeated_runs")
+    parts = stored(kind.join(small(shared), "gram").groupBy("doc_id", "text_hash")
+                   .agg(F.collect_list(F.struct("at", "windows")).alias("parts")), "repeated_runs")
+    texts = _touched(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), parts).where("touched")
+    texts = texts.join(parts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
+                       (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
 
     def single(hashes: Column) -> Column:
         return F.flatten(F.transform("parts", lambda part: F.transform(
             F.sequence(part["at"], part["at"] + part["windows"] - 1),
             lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, run_words)).alias("window")))))
 
-    windows = materialize(texts.select("doc_id", "text_hash", F.inline_outer(_let(_hashes(F.col("text")), single))))
-    partly = _later(windows, materialize(_first_places(windows, "window")), "window", F.lit(run_words))
+    windows = stored(texts.select("doc_id", "text_hash", F.inline_outer(_let(_hashes(F.col("text")), single))), "repeated_runs")
+    partly = _later(windows, stored(_first_places(windows, "window"), "repeated_runs"), "window", F.lit(run_words))
     return (whole.union(partly).where(F.col("from") <= F.col("to")).groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("runs")))
 
@@ -140,14 +150,20 @@ def without_repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int
     A run is repeated if two places share ``run_words`` words or more, letter for letter; all
     of them are found. The copy with the least (doc_id, place) stays; a null doc_id comes
     first. ``gram_words`` changes only the speed. Rows that are repeated whole count as one
-    document and are all left as they are. Null and empty texts stay what they are.
+    document and are all left as they are. Null and empty texts stay what they are. A column
+    named deleted_words is replaced; others pass through.
     """
-    runs = repeated_runs(docs, gram_words, run_words).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(
-        runs.select("_id", "_hash", F.col("runs").alias("_runs")),
-        F.col("_text").eqNullSafe(F.col("_hash")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    rest = _let(words_of(F.col("text")), lambda words: _without(words, F.col("_runs")))
-    return (joined.withColumn("_rest", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(rest))
-            .withColumn("deleted_words", F.when(F.col("_runs").isNull(), F.lit(0).cast("long"))
-                        .otherwise(word_count(F.col("text")) - word_count(F.col("_rest"))))
-            .withColumn("text", F.col("_rest")).select(*docs.columns, "deleted_words"))
+    runs = stored(repeated_runs(docs, gram_words, run_words), "repeated_runs")
+    rows = docs.select(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("row"),
+                       "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = _touched(rows, runs)
+    joined = rows.where("touched").join(runs.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
+                                        (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    text = F.col("row.text")
+    rest = F.when(F.col("runs").isNull(), text).otherwise(_let(words_of(text), lambda words: _without(words, F.col("runs"))))
+    deleted = F.when(F.col("runs").isNull(), F.lit(0).cast("long")).otherwise(word_count(text) - word_count(F.col("rest")))
+    left = (joined.select("row", "runs", rest.alias("rest")).select("row", "rest", deleted.alias("deleted"))
+            .union(rows.where("not touched").select("row", "row.text", F.lit(0).cast("long"))))
+    names = [name for name in docs.columns if name != "deleted_words"]
+    return left.select(*(F.col("rest").alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in names),
+                       F.col("deleted").alias("deleted_words"))

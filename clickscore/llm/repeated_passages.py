@@ -31,13 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscore.llm.text import BASE, mix, slices, split_as_written, word_hashes
+from clickscore.llm.text import BASE, ROW_BITS, TABLE_BITS, bit_table, mix, slices, split_as_written, word_hashes
 from clickscore.session import stored
 
 #: Differences of these positions give every number modulo the period.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-#: Size of a bit table, and the bits of one row in which Spark builds it.
-TABLE_BITS, ROW_BITS = 1 << 27, 1 << 15
 OTHER_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -74,10 +72,8 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _bits(keys: DataFrame) -> np.ndarray:
-    """A table of ``TABLE_BITS`` bits with those of all ``keys`` (column key) set."""
-    bit = F.pmod("key", F.lit(TABLE_BITS)) + 1  # Spark's bitmaps count from 1
-    rows = (keys.groupBy((F.bitmap_bucket_number(bit) - 1).alias("row"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
+    """The bit table of ``keys`` (column key) in one piece."""
+    rows = bit_table(keys, "key").toArrow()
     table = np.zeros((TABLE_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row, bits in zip(rows["row"].to_pylist(), rows["bits"].to_pylist(), strict=True):
         table[row] = np.frombuffer(bits, np.uint8)

@@ -146,3 +146,24 @@ def small(side: DataFrame, most: int = 100_000) -> DataFrame:
     """A materialized join side, to be broadcast if it has at most ``most`` rows;
     otherwise Spark joins it by a shuffle."""
     return F.broadcast(side) if side.limit(most + 1).count() <= most else side
+
+
+#: Size of a bit table, and the bits in one of its rows, which Spark's bitmap functions fix.
+TABLE_BITS, ROW_BITS = 1 << 27, 1 << 15
+
+
+def bit_table(keys: DataFrame, key: str) -> DataFrame:
+    """row, bits: a table of ``TABLE_BITS`` bits with those of all ``keys`` set. Its size does not depend on theirs."""
+    bit = F.pmod(F.col(key), F.lit(TABLE_BITS)) + 1  # Spark's bitmaps count from 1
+    return (keys.groupBy((F.bitmap_bucket_number(bit) - 1).cast("int").alias("row"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+
+
+def with_likely(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the column ``name``: false where ``key`` is surely not among the keys of the bit table."""
+    bit = F.pmod(key, F.lit(TABLE_BITS))
+    place = bit % ROW_BITS
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    joined = rows.join(F.broadcast(table), F.floor(bit / ROW_BITS).cast("int") == table["row"], "left")
+    return joined.select(*(rows[c] for c in rows.columns), is_set.alias(name))

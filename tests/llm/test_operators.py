@@ -103,6 +103,14 @@ def test_repeated_runs_are_deleted_from_later_texts(spark, odd_docs):
     assert got[9].text == "same row"
 
 
+def test_repeated_runs_keep_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "a", 7, "r"), (2, text, "b", 8, "s")], "doc_id long, text string, _id string, deleted_words int, row string")
+    left = repeated_lines.without_repeated_runs(docs)
+    assert left.columns == ["doc_id", "text", "_id", "row", "deleted_words"]
+    assert sorted(map(tuple, left.collect())) == [(1, text, "a", "r", 0), (2, "", "b", "s", 60)]
+
+
 def test_repeated_runs_equal_brute_force(spark):
     """Passages that begin and end inside of sentences, or have no sentence at all."""
     draw = random.Random(8)
