@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.text import bit_table, small, with_likely, word_count
+from clickscore.llm.text import bit_table, small, with_likely
+from clickscore.operators.once import with_column_once
 from clickscore.session import stored
 
 #: Low bits of a pick, which hold the word's place; the others are of its hash.
@@ -55,18 +56,26 @@ def stretches(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
     """doc_id, text_hash, at, windows, gram, words: every text's stretches with the place of
     their first window, their number of windows, and the hashes of their gram and of all their words."""
 
+    width = run_words - gram_words + 1
+
+    def place(pick: Column) -> Column:
+        return pick.bitwiseAND(F.lit(PLACE)).cast("int")
+
     def found(hashes: Column) -> Column:
         windows = F.size(hashes) - run_words + 1
-        picks = F.slice(_least(F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))),
-                               run_words - gram_words + 1), 1, windows)
+        # a pick serves windows that follow each other
+        picks = F.array_distinct(F.slice(_least(F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))),
+                                                width), 1, windows))
 
         def cut(picks: Column) -> Column:
-            starts = F.filter(F.sequence(F.lit(0), windows - 1), lambda i: ~F.get(picks, i).eqNullSafe(F.get(picks, i - 1)))
-            return _let(starts, lambda starts: F.transform(starts, lambda at, i: _let(
-                F.coalesce(F.get(starts, i + 1), windows) - at, lambda n: F.struct(
-                    at.alias("at"), n.alias("windows"),
-                    F.xxhash64(F.slice(hashes, F.get(picks, at).bitwiseAND(F.lit(PLACE)).cast("int") + 1, gram_words)).alias("gram"),
-                    F.xxhash64(F.slice(hashes, at + 1, n + run_words - 1)).alias("words")))))
+            # the next pick takes over when a window reaches it, if it is less, or else when windows have left the one before
+            starts = F.transform(picks, lambda pick, i: _let(F.get(picks, i - 1), lambda last: F.when(i == 0, 0).when(
+                pick < last, place(pick) - width + 1).otherwise(place(last) + 1)))
+            return _let(starts, lambda starts: F.zip_with(picks, F.transform(starts, lambda at, i: F.struct(
+                at.alias("at"), (F.coalesce(F.get(starts, i + 1), windows) - at).alias("windows"))), lambda pick, span: F.struct(
+                    span["at"].alias("at"), span["windows"].alias("windows"),
+                    F.xxhash64(F.slice(hashes, place(pick) + 1, gram_words)).alias("gram"),
+                    F.xxhash64(F.slice(hashes, span["at"] + 1, span["windows"] + run_words - 1)).alias("words"))))
 
         return F.when(windows > 0, _let(picks, cut))
 
@@ -130,7 +139,7 @@ def repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) ->
 
 
 def _without(words: Column, runs: Column) -> Column:
-    """The text of the words outside of sorted ``runs``."""
+    """The text of the words outside of sorted ``runs``, and how many words are in them."""
     start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<from:int,to:int>>").alias("kept"))
     end = F.struct(F.size(words).alias("from"), F.size(words).alias("to"))
 
@@ -140,7 +149,8 @@ def _without(words: Column, runs: Column) -> Column:
                         F.when(run["from"] > done["next"], F.concat(done["kept"], F.array(gap))).otherwise(done["kept"]).alias("kept"))
 
     kept = F.aggregate(F.concat(runs, F.array(end)), start, skip)["kept"]
-    return F.array_join(F.transform(kept, lambda gap: F.array_join(F.slice(words, gap["from"] + 1, gap["to"] - gap["from"]), "")), "")
+    return _let(F.transform(kept, lambda gap: F.slice(words, gap["from"] + 1, gap["to"] - gap["from"])), lambda parts: F.struct(
+        F.array_join(F.flatten(parts), "").alias("text"), (F.size(words) - F.size(F.flatten(parts))).cast("long").alias("deleted")))
 
 
 def without_repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) -> DataFrame:
@@ -159,11 +169,11 @@ def without_repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int
     rows = _touched(rows, runs)
     joined = rows.where("touched").join(runs.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
                                         (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    text = F.col("row.text")
-    rest = F.when(F.col("runs").isNull(), text).otherwise(_let(words_of(text), lambda words: _without(words, F.col("runs"))))
-    deleted = F.when(F.col("runs").isNull(), F.lit(0).cast("long")).otherwise(word_count(text) - word_count(F.col("rest")))
-    left = (joined.select("row", "runs", rest.alias("rest")).select("row", "rest", deleted.alias("deleted"))
-            .union(rows.where("not touched").select("row", "row.text", F.lit(0).cast("long"))))
+    text, nothing = F.col("row.text"), F.lit(0).cast("long")
+    rest = F.when(F.col("runs").isNull(), F.struct(text.alias("text"), nothing.alias("deleted"))).otherwise(
+        _let(words_of(text), lambda words: _without(words, F.col("runs"))))
+    left = with_column_once(joined, "rest", rest).select("row", F.col("rest.text").alias("rest"), F.col("rest.deleted").alias("deleted"))
+    left = left.union(rows.where("not touched").select("row", text, nothing))
     names = [name for name in docs.columns if name != "deleted_words"]
     return left.select(*(F.col("rest").alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in names),
                        F.col("deleted").alias("deleted_words"))
