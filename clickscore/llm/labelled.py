@@ -17,6 +17,13 @@ def id_remainder(doc_id: str, by: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(by))
 
 
+def known_labels(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """doc_id, label: the labels 0 and 1 of ``docs``; 1 where a document has both.
+    Labels of other documents say nothing about these and would use up a bounded sample."""
+    return (labels.where(F.col(name).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+            .groupBy("doc_id").agg(F.max(name).cast("int").alias("label")))
+
+
 def some(ids: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of doc_id, so runs agree."""
     return ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *ids.columns).limit(most)
@@ -42,6 +49,6 @@ def sampled_features(docs: DataFrame, chosen: DataFrame, columns: int, shapes: b
              .sort_by("doc_id"))
     lists = found.column("columns").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy()) if len(found) else np.zeros(0, np.int64)
-    return (found.column("label").to_numpy(), np.repeat(np.arange(len(found)), sizes),
+    return (found.column("label").to_numpy(), np.repeat(np.arange(len(found), dtype=np.int32), sizes),
             lists.flatten().to_numpy(zero_copy_only=False),
             found.column("counts").combine_chunks().flatten().to_numpy(zero_copy_only=False))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.labelled import sampled_features, some
+from clickscore.llm.labelled import known_labels, sampled_features, some
 from clickscore.llm.text import feature_counts, slices, with_score
 
 COLUMNS = 1 << 18
@@ -63,7 +63,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 2000) -> QualityModel:
     At most ``most`` labelled documents of each label, chosen by a hash of their
     ids, are voters; this bounds what is broadcast. Without labels every score is 0.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+    known = known_labels(docs, labels, "quality")
     share = float(known.agg(F.avg("label")).first()[0] or 0)
     chosen = some(known.where("label = 0"), most).unionAll(some(known.where("label = 1"), most))
     found, owner, column, count = sampled_features(docs, chosen, COLUMNS, shapes=True)

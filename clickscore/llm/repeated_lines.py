@@ -114,8 +114,8 @@ def repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) ->
     and last words as a sorted array of structs, which may overlap."""
     # what is joined is written out, for Spark can split the rows of a frequent key only if no grouping by it is part of the join's stage
     every = stored(stretches(docs, gram_words, run_words), "repeated_runs")
-    again = every.groupBy("gram").count().where("count > 1").select("gram")
-    found = stored(every.join(again, "gram", "left_semi"), "repeated_runs")
+    again = stored(every.groupBy("gram").count().where("count > 1").select("gram"), "repeated_runs")
+    found = stored(every.join(small(again), "gram", "left_semi"), "repeated_runs")
     kinds = stored(_first_places(found, "words", "windows", "gram"), "repeated_runs")
     whole = _later(found, kinds, "words", F.col("windows") + run_words - 1)
 

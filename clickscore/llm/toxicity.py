@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.labelled import sampled_features, some
+from clickscore.llm.labelled import known_labels, sampled_features, some
 from clickscore.llm.text import feature_counts, slices, with_score
 
 COLUMNS = 1 << 18
@@ -119,7 +119,13 @@ def _without_part(parts: np.ndarray, part: int, owner: np.ndarray, column: np.nd
     """A sample for ``fit`` without the texts of one part."""
     kept = parts != part
     inside = kept[owner]
-    return (np.cumsum(kept) - 1)[owner[inside]], column[inside], count[inside], int(kept.sum())
+    return (np.cumsum(kept, dtype=np.int32) - 1)[owner[inside]], column[inside], count[inside], int(kept.sum())
+
+
+def _heard(sample: list[np.ndarray], columns: np.ndarray) -> list[np.ndarray]:
+    """A sample's counts in ``columns`` alone."""
+    inside = columns[sample[1]]
+    return [part[inside] for part in sample]
 
 
 def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlabelled: int = 6000) -> ToxicityModel:
@@ -130,7 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlab
     For the cut, up to ``most_toxic`` labelled texts of each kind are scored by fits without their part of the texts.
     Without any toxic label every score is below 1e-9.
     """
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    known = known_labels(docs, labels, "toxic")
     share = known.agg(F.avg("label")).first()[0]
     if not share:
         return ToxicityModel(np.zeros(COLUMNS), -np.inf)
@@ -141,6 +147,9 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlab
         return ToxicityModel(np.zeros(COLUMNS), -np.inf)
     other = some(docs.select("doc_id", part.alias("label")).distinct(), most_unlabelled)
     unlabelled, *mixed = sampled_features(docs, other, COLUMNS)
+    # no fit uses a word that fewer than three toxic texts have
+    heard = np.bincount(positive[1], minlength=COLUMNS) > 2
+    positive, mixed = _heard(positive, heard), _heard(mixed, heard)
     prior = float(np.clip(share, 0.001, 0.9))
     fits = [fit(_without_part(toxic, k, *positive), _without_part(unlabelled, k, *mixed), prior)
             for k in range(PARTS) if (toxic != k).any() and (unlabelled != k).any()]

@@ -320,3 +320,14 @@ def test_empty_tables(spark, odd_docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors.nearest(vectors, vectors).isEmpty()
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), [Rule("org", "/", "allow")]).isEmpty()
+
+
+def test_labels_of_other_documents_change_no_score(spark):
+    """More labels without a document than a sample holds; the classes are told apart by made-up words."""
+    kinds = (("foul", 1, 0), ("kind", 0, 1))
+    docs = spark.createDataFrame([(i, f"{kinds[i % 2][0]} {kinds[i % 2][0]}ly " + prose(i, 30)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, *kinds[i % 2][1:]) for i in range(200)], "doc_id long, toxic int, quality int")
+    others = spark.range(1000, 6000).selectExpr("id as doc_id", "cast(id % 3 = 0 as int) as toxic", "cast(id % 5 = 0 as int) as quality")
+    for train, score in ((toxicity.train, toxicity.toxicity), (quality_votes.train, quality_votes.quality)):
+        alone, beside = (sorted(map(tuple, score(docs, train(docs, known)).collect())) for known in (labels, labels.union(others)))
+        assert alone == beside and len({row[-1] > 0.3 for row in alone}) == 2
