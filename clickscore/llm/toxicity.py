@@ -64,11 +64,11 @@ def fit(toxic: tuple[np.ndarray, np.ndarray, np.ndarray, int],
     p, u = toxic[-1], unlabelled[-1]
     in_p, in_u = (np.bincount(sample[1], minlength=COLUMNS) for sample in (toxic, unlabelled))
     known = np.flatnonzero((in_p > 2) & (in_p / p > 1.5 * in_u / u))
-    place = np.full(COLUMNS, -1)
+    place = np.full(COLUMNS, -1, np.int32)
     place[known] = np.arange(len(known))
     rows = []
     for owner, column, count, _ in (toxic, unlabelled):
-        inside = place[column] >= 0
+        inside = (place >= 0)[column]
         rows.append((owner[inside], place[column[inside]], _value(count[inside])))
     (p_owner, p_column, p_value), (u_owner, u_column, u_value) = rows
     n = len(known)
@@ -122,10 +122,11 @@ def _without_part(parts: np.ndarray, part: int, owner: np.ndarray, column: np.nd
     return (np.cumsum(kept, dtype=np.int32) - 1)[owner[inside]], column[inside], count[inside], int(kept.sum())
 
 
-def _heard(sample: list[np.ndarray], columns: np.ndarray) -> list[np.ndarray]:
-    """A sample's counts in ``columns`` alone."""
+def _keep(sample: list[np.ndarray], columns: np.ndarray) -> None:
+    """Cut a sample down to its counts in ``columns``, one array at a time."""
     inside = columns[sample[1]]
-    return [part[inside] for part in sample]
+    for i in range(len(sample)):
+        sample[i] = sample[i][inside]
 
 
 def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlabelled: int = 6000) -> ToxicityModel:
@@ -149,7 +150,8 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlab
     unlabelled, *mixed = sampled_features(docs, other, COLUMNS)
     # no fit uses a word that fewer than three toxic texts have
     heard = np.bincount(positive[1], minlength=COLUMNS) > 2
-    positive, mixed = _heard(positive, heard), _heard(mixed, heard)
+    _keep(positive, heard)
+    _keep(mixed, heard)
     prior = float(np.clip(share, 0.001, 0.9))
     fits = [fit(_without_part(toxic, k, *positive), _without_part(unlabelled, k, *mixed), prior)
             for k in range(PARTS) if (toxic != k).any() and (unlabelled != k).any()]
