@@ -1,7 +1,7 @@
 """Toxicity of texts, learned from confirmed toxic examples and unlabelled text.
 
 Nobody can confirm that a text is harmless as cheaply as that it is toxic, so
-clean examples are not needed. The classifier minimises the non-negative
+the fit takes no clean examples; only the cut uses them. The classifier minimises the non-negative
 positive-unlabelled risk: the loss of positives as positive, weighted with the
 share of toxic text (the prior), plus the loss of unlabelled text as negative
 less the part that the toxic texts among it account for. That difference can't
