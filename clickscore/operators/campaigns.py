@@ -69,9 +69,8 @@ def campaign_key_variants(clicks: DataFrame) -> DataFrame:
             .select("normalized", F.col("campId").alias("variant"), "clicks"))
 
 
-def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFAULT_BLOCK, before: DataFrame | None = None) -> DataFrame:
-    """The score of each campaign after each of its clicks, in ``order_col``
-    order, from its first fake click on: seq, campaign, clickFraud.
+def running_counts(clicks: DataFrame, order_col: str = "seq", block: int = DEFAULT_BLOCK, before: DataFrame | None = None) -> DataFrame:
+    """campaign, ``order_col``, clicks_so_far and fakes_so_far of every click, itself included.
 
     A running count per campaign would sort a hot campaign's clicks in one
     task. Instead clicks are cut into blocks of ``block`` consecutive order
@@ -97,9 +96,38 @@ def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFA
             (F.col("_f0") + F.coalesce("fake_clicks", F.lit(0))).alias("_f0"))
     inside = Window.partitionBy("campaign", "_block").orderBy("_o").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    running = keyed.join(offsets, ["campaign", "_block"]).select(
-        "campaign", "_o",
-        (F.col("_t0") + F.count(F.lit(1)).over(inside)).alias("_t"),
-        (F.col("_f0") + F.count_if(F.col("isFake")).over(inside)).alias("_f"))
-    return running.where(F.col("_f") >= 1).select(
-        F.col("_o").alias(order_col), "campaign", fraud_ratio("_f", "_t").alias("clickFraud"))
+    return keyed.join(offsets, ["campaign", "_block"]).select(
+        "campaign", F.col("_o").alias(order_col),
+        (F.col("_t0") + F.count(F.lit(1)).over(inside)).alias("clicks_so_far"),
+        (F.col("_f0") + F.count_if(F.col("isFake")).over(inside)).alias("fakes_so_far"))
+
+
+def score_changelog(clicks: DataFrame, order_col: str = "seq", block: int = DEFAULT_BLOCK, before: DataFrame | None = None) -> DataFrame:
+    """The score of each campaign after each of its clicks, in ``order_col``
+    order, from its first fake click on: seq, campaign, clickFraud. See ``running_counts``."""
+    return running_counts(clicks, order_col, block, before).where("fakes_so_far >= 1").select(
+        order_col, "campaign", fraud_ratio("fakes_so_far", "clicks_so_far").alias("clickFraud"))
+
+
+def pause_backtest(clicks: DataFrame, thresholds: tuple[float, ...], min_clicks: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """threshold, paused_campaigns, fake_avoided, genuine_lost: what pausing campaigns would have changed.
+
+    A campaign is paused for good after its first click at which it has at least ``min_clicks``
+    clicks and a score above the threshold. Running counts never fall, so both counts at that click
+    are the least ones among all clicks that meet the condition: one aggregate answers all thresholds.
+    """
+    thresholds = sorted({float(t) for t in thresholds})
+    counts = running_counts(clicks, block=block)
+    score = fraud_ratio("fakes_so_far", "clicks_so_far")
+    at = []
+    for i, threshold in enumerate(thresholds):
+        above = (F.col("clicks_so_far") >= min_clicks) & (score > threshold)
+        at += [F.min(F.when(above, F.col(f"{kind}_so_far"))).alias(f"{kind}_{i}") for kind in ("clicks", "fakes")]
+    campaigns = counts.groupBy("campaign").agg(F.max("clicks_so_far").alias("clicks"), F.max("fakes_so_far").alias("fakes"), *at)
+    rows = []
+    for i, threshold in enumerate(thresholds):
+        fake = F.col("fakes") - F.col(f"fakes_{i}")
+        genuine = F.col("clicks") - F.col(f"clicks_{i}") - fake
+        rows.append(F.struct(F.lit(threshold).alias("threshold"), F.count(f"clicks_{i}").alias("paused_campaigns"),
+                             F.coalesce(F.sum(fake), F.lit(0)).alias("fake_avoided"), F.coalesce(F.sum(genuine), F.lit(0)).alias("genuine_lost")))
+    return campaigns.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -64,6 +64,13 @@ LENIENT_JSON = {
     "allowComments": "true",
 }
 
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 SCORE_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("campaign", T.VariantType()),
     T.StructField("clickFraud", T.VariantType()),
@@ -181,17 +188,20 @@ def decode_scores(records: DataFrame, lenient_score: bool = False) -> DataFrame:
 
     A null value is a deletion marker (``error='deleted'``). A value that is not
     a JSON object with a string ``campaign`` and a numeric ``clickFraud`` gives
-    ``error='malformed'``. Escapes are resolved and any number notation accepted.
+    ``error='malformed'``, and so does text after the object. Escapes are resolved and any number
+    notation accepted, but not NaN or numbers too large for a double.
     With ``lenient_score`` a numeric ``clickFraud`` is kept even when the
     campaign field is unusable.
     """
     value = F.col("value")
-    parsed = F.from_json(payload_text(value), SCORE_PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
-                                                                     "columnNameOfCorruptRecord": CORRUPT})
+    text = payload_text(value)
+    parsed = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
+                    F.from_json(text, SCORE_PAYLOAD_SCHEMA, STRICT_JSON))
     df = with_column_once(records, "_j", parsed)
     j = F.col("_j")
     campaign_ok = F.schema_of_variant(j["campaign"]) == "STRING"
-    score_ok = F.schema_of_variant(j["clickFraud"]).rlike(NUMERIC_VARIANT)
+    number = F.try_variant_get(j["clickFraud"], "$", "double")
+    score_ok = F.schema_of_variant(j["clickFraud"]).rlike(NUMERIC_VARIANT) & (F.abs(number) < float("inf"))
     good = value.isNotNull() & j.isNotNull() & j[CORRUPT].isNull() & campaign_ok & score_ok
     error = F.when(value.isNull(), F.lit("deleted")).when(~good | good.isNull(), F.lit("malformed"))
     keep = [c for c in records.columns if c not in ("key", "value")]
@@ -200,6 +210,6 @@ def decode_scores(records: DataFrame, lenient_score: bool = False) -> DataFrame:
         payload_text(F.col("key")).alias("key_text"),
         F.when(good, F.variant_get(j["campaign"], "$", "string")).alias("campaign"),
         F.when(score_ok if lenient_score else good,
-               F.variant_get(j["clickFraud"], "$", "double")).alias("clickFraud"),
+               number).alias("clickFraud"),
         error.alias("error"),
     )

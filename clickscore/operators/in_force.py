@@ -1,4 +1,4 @@
-"""Which published score was in force when something happened to a campaign."""
+"""Which published score was in force for a campaign, and when."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickscore.session import stored
+
 #: Seconds of the time blocks that an as-of join is cut into.
 BLOCK_SECONDS = 600
 
@@ -39,3 +41,39 @@ def score_in_force(clicks: DataFrame, scores: DataFrame, block_seconds: int = BL
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     known = events.withColumn("_score", F.last("_score", ignorenulls=True).over(until)).where("_click is not null")
     return known.select("_click.*", "_score.clickFraud", F.when(F.col("_score.clickFraud").isNotNull(), F.col("_score.published_at")).alias("published_at"))
+
+
+def score_periods(scores: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """campaign, clickFraud, valid_from, valid_to and records for every period in which a score stayed the same.
+
+    ``scores`` are published records (campaign, published_at, partition, offset, clickFraud); repeated
+    ones change nothing, and of several at one time the last by partition and offset counts. A
+    null score ends a period and begins none. records is the number of counting records in the period.
+
+    Records are cut into blocks of time, as in ``score_in_force``. Each block gets the last record
+    before it and the number of earlier records, which shows where periods begin. A period ends
+    where the campaign's next one begins, in its block or in the next block that has a beginning.
+    """
+    last = F.max(F.struct("partition", "offset", "clickFraud")).alias("_last")
+    counting = stored(scores.groupBy("campaign", "published_at").agg(last).select(
+        "campaign", _block("published_at", block_seconds).alias("_block"), "published_at", "_last.clickFraud"), "score_periods")
+    blocks = counting.groupBy("campaign", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct("published_at", "clickFraud")).alias("_end"))
+    by_block = Window.partitionBy("campaign").orderBy("_block")
+    blocks = blocks.select(
+        "campaign", "_block", F.sum("_n").over(Window.partitionBy("campaign")).alias("_all"),
+        (F.sum("_n").over(by_block) - F.col("_n")).alias("_earlier"), F.lag("_end").over(by_block).alias("_carried"))
+    inside = Window.partitionBy("campaign", "_block").orderBy("published_at")
+    before = F.coalesce(F.lag(F.struct("published_at", "clickFraud")).over(inside), "_carried")
+    numbered = counting.join(blocks, ["campaign", "_block"]).select(
+        "campaign", "_block", "published_at", "clickFraud", "_all", before.alias("_before"),
+        (F.col("_earlier") + F.row_number().over(inside)).alias("_number"))
+    same = F.col("_before").isNotNull() & F.col("_before.clickFraud").eqNullSafe(F.col("clickFraud"))
+    begins = stored(numbered.where(~same).drop("_before"), "score_periods")
+    begin = F.struct("published_at", "_number")
+    later = begins.groupBy("campaign", "_block").agg(F.min(begin).alias("_first")).select(
+        "campaign", "_block", F.lead("_first").over(by_block).alias("_later"))
+    ends = begins.join(later, ["campaign", "_block"]).withColumn("_next", F.coalesce(F.lead(begin).over(inside), "_later"))
+    return ends.where("clickFraud is not null").select(
+        "campaign", "clickFraud", F.col("published_at").alias("valid_from"), F.col("_next.published_at").alias("valid_to"),
+        (F.coalesce("_next._number", F.col("_all") + 1) - F.col("_number")).alias("records"))

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.operators import (campaigns, classifier, cookies, event_time, graph, sampling, scoring, sketches,
+from clickscore.operators import (attackers, campaigns, classifier, cookies, event_time, graph, sampling, scoring, sketches,
                                   smoothing, topic)
 from clickscore.plans.topic_jobs import decoded_records
 from clickscore.session import new_work_dir, stored
@@ -245,6 +245,45 @@ SELECT * FROM click_log
 WHERE ('0x' || substr(md5('0:' || CAST(seq AS VARCHAR)), 1, 8))::BIGINT < 0.01 * 4294967296
 """
 
+PAUSE_THRESHOLD_BACKTEST_SQL = """
+WITH running AS (
+  SELECT campId, seq, coalesce(isFake, false) AS fake, count(*) OVER w AS clicks, count(*) FILTER (WHERE isFake) OVER w AS fakes
+  FROM click_log WHERE campId IS NOT NULL
+  WINDOW w AS (PARTITION BY campId ORDER BY seq ROWS UNBOUNDED PRECEDING)
+), thresholds AS (SELECT unnest([0.05, 0.1, 0.2, 0.3, 0.5])::DOUBLE AS threshold),
+pauses AS (
+  SELECT threshold, campId, min(seq) AS paused_at FROM thresholds, running
+  WHERE clicks >= 100 AND fakes::DOUBLE / clicks > threshold GROUP BY ALL
+)
+SELECT threshold, count(DISTINCT p.campId) AS paused_campaigns,
+       count(*) FILTER (WHERE r.fake) AS fake_avoided, count(*) FILTER (WHERE NOT r.fake) AS genuine_lost
+FROM thresholds LEFT JOIN pauses p USING (threshold) LEFT JOIN running r ON r.campId = p.campId AND r.seq > p.paused_at
+GROUP BY threshold
+"""
+
+CAMPAIGNS_WITH_SHARED_ATTACKERS_SQL = """
+WITH attacks AS (SELECT DISTINCT campId, cookie FROM click_log WHERE isFake AND campId IS NOT NULL AND cookie IS NOT NULL),
+sizes AS (SELECT campId, count(*) AS size FROM attacks GROUP BY campId),
+pairs AS (
+  SELECT a.campId AS campaign_a, b.campId AS campaign_b, count(*) AS shared
+  FROM attacks a JOIN attacks b ON a.cookie = b.cookie AND a.campId < b.campId GROUP BY ALL
+)
+SELECT campaign_a, campaign_b, shared, shared::DOUBLE / (a.size + b.size - shared) AS similarity
+FROM pairs JOIN sizes a ON a.campId = campaign_a JOIN sizes b ON b.campId = campaign_b
+WHERE shared >= 3 AND shared::DOUBLE / (a.size + b.size - shared) >= 0.1
+"""
+
+
+def pause_threshold_backtest(spark: SparkSession, tables_dir: str, thresholds: tuple[float, ...] = (0.05, 0.1, 0.2, 0.3, 0.5),
+                             min_clicks: int = 100) -> DataFrame:
+    """Per score threshold, the fake clicks avoided and the genuine ones lost if campaigns were paused above it."""
+    return campaigns.pause_backtest(tables.click_log(spark, tables_dir), thresholds, min_clicks)
+
+
+def campaigns_with_shared_attackers(spark: SparkSession, tables_dir: str, min_similarity: float = 0.1, min_shared: int = 3) -> DataFrame:
+    """Pairs of campaigns attacked by largely the same cookies, to trace one attacker across campaigns."""
+    return attackers.shared_attackers(tables.click_log(spark, tables_dir), min_similarity, min_shared)
+
 
 def distinct_cookies_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cookies per campaign, overall and among fake clicks."""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.functions.scores import fraud_ratio
-from clickscore.operators import codec, scoring, topic
-from clickscore.plans.topic_jobs import counted_clicks
-from clickscore.session import materialize, new_work_dir
+from clickscore.operators import codec, in_force, scoring, topic
+from clickscore.plans.topic_jobs import counted_clicks, published_scores, replay_safe_score
+from clickscore.session import materialize, new_work_dir, stored
 from clickscore.sources import tables, versioned
 from clickscore.sources.versioned import batch_committed, commit_new_version, read_current_version
 
@@ -103,6 +103,21 @@ SELECT coalesce(s.campaign, b.campaign) AS campaign,
 FROM count_state s FULL OUTER JOIN batch b ON s.campaign = b.campaign
 """
 
+PUBLISHED_SCORE_HISTORY_SQL = f"""
+WITH decoded AS (
+  SELECT DISTINCT d.key_text AS campaign, r."timestamp" AS published_at, d."partition", d."offset", d.clickFraud
+  FROM ({SCORE_TOPIC_DECODE_SQL}) d JOIN score_records r USING ("partition", "offset")
+), counting AS (
+  SELECT campaign, published_at, clickFraud FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY campaign, published_at ORDER BY "partition" DESC, "offset" DESC) = 1
+), marked AS (
+  SELECT *, lead(published_at) OVER w AS next_at, row_number() OVER w = 1 OR clickFraud IS DISTINCT FROM lag(clickFraud) OVER w AS begins
+  FROM counting WINDOW w AS (PARTITION BY campaign ORDER BY published_at)
+), runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY campaign ORDER BY published_at) AS run FROM marked)
+SELECT campaign, any_value(clickFraud) AS clickFraud, min(published_at) AS valid_from, arg_max_null(next_at, published_at) AS valid_to, count(*) AS records
+FROM runs WHERE clickFraud IS NOT NULL GROUP BY campaign, run
+"""
+
 
 def score_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every output record parsed into campaign and score, or a reason."""
@@ -232,3 +247,50 @@ def score_resume(spark: SparkSession, tables_dir: str, app_id: str = DEFAULT_APP
                "positions": versioned.write_part(positions.withColumn("committed_at", F.current_timestamp()), state_dir, "positions")}
     versioned.commit(spark, state_dir, replace=written)
     return scoring.with_score(scoring.scored(spark.read.parquet(written["counts"])))
+
+
+def published_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a table of the scores that were in force for each campaign, from when until when, and return it."""
+    out = os.path.join(new_work_dir(spark, "published_score_history"), "history")
+    in_force.score_periods(published_scores(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_corrections(right: DataFrame, records: DataFrame) -> DataFrame:
+    """campaign, published, clickFraud for campaigns whose latest record in the output topic is not ``right`` (campaign, clickFraud).
+
+    published is the score that the topic has now, null if there is none or it is malformed;
+    clickFraud the right one, null where the campaign should have none.
+    """
+    decoded = codec.decode_scores(records.select("partition", "offset", "timestamp", "key", "value"))
+    now = topic.latest_scores(decoded).select("campaign", F.col("clickFraud").alias("published"), F.lit(True).alias("_there"))
+    close = F.abs(F.col("published") - F.col("clickFraud")) <= F.abs(F.col("clickFraud")) * 1e-9
+    return (now.join(right.select("campaign", "clickFraud"), "campaign", "full_outer")
+            .where(~F.coalesce(close, F.lit(False))).select("campaign", "published", "clickFraud"))
+
+
+def repair_score_topic(right: DataFrame, records: DataFrame, target: str, topic_name: str = "scores") -> DataFrame:
+    """Append the ``score_corrections`` of an output topic to the folder ``target`` as new records, and return them.
+
+    The new records follow all of ``records`` in time and offset; offsets may have gaps.
+    ``topic_name`` is used if ``records`` is empty. Without corrections nothing is written.
+    """
+    corrections = stored(score_corrections(right, records), "repair_score_topic")
+    if corrections.isEmpty():
+        return corrections
+    end = records.agg(F.coalesce(F.max("topic"), F.lit(topic_name)).alias("topic"), (F.coalesce(F.max("partition"), F.lit(0)) + 1).alias("partitions"),
+                      (F.coalesce(F.max("offset"), F.lit(-1)) + 1).alias("offset"), F.max("timestamp").alias("last")).first()
+    after = F.greatest(F.current_timestamp(), F.lit(end["last"]).cast("timestamp") + F.expr("interval 1 millisecond"))
+    key = F.col("campaign").cast("binary")
+    corrections.select(
+        F.lit(end["topic"]).alias("topic"), F.pmod(F.hash("campaign"), F.lit(end["partitions"])).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + end["offset"]).alias("offset"), after.alias("timestamp"), F.lit(0).alias("timestampType"),
+        key.alias("key"), F.when(F.col("clickFraud").isNotNull(), codec.score_json().cast("binary")).alias("value"),
+    ).write.mode("append").parquet(target)
+    return corrections
+
+
+def score_topic_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish what makes the output topic hold the right score of every campaign again, after clicks were lost or counted twice."""
+    target = os.path.join(new_work_dir(spark, "score_topic_repair"), "records")
+    return repair_score_topic(replay_safe_score(spark, tables_dir), tables.score_records(spark, tables_dir), target)

@@ -224,13 +224,17 @@ def event_time_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.event_time_lag_quantiles(decoded)
 
 
+def published_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record of the output topic once: campaign, published_at, partition, offset and clickFraud, null if deleted or malformed."""
+    published = codec.decode_scores(topic.dedup_positions(tables.score_records(spark, tables_dir)))
+    return published.select(F.col("key_text").alias("campaign"), F.col("timestamp").alias("published_at"), "partition", "offset", "clickFraud")
+
+
 def clicks_with_published_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every click with the score that was published for its campaign when it arrived."""
     clicks = counted_clicks(decoded_records(spark, tables_dir)).select(
         *topic.POSITION, F.col("broker_ts").alias("arrived_at"), F.col("campId").alias("campaign"), "isFake")
-    published = codec.decode_scores(topic.dedup_positions(tables.score_records(spark, tables_dir)))
-    scores = published.select(F.col("key_text").alias("campaign"), F.col("timestamp").alias("published_at"), "partition", "offset", "clickFraud")
-    return in_force.score_in_force(topic.dedup_positions(clicks), scores)
+    return in_force.score_in_force(topic.dedup_positions(clicks), published_scores(spark, tables_dir))
 
 
 CLICK_TABLE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "cookie", "campId", "isFake", "timestamp"]

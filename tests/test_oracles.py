@@ -52,6 +52,9 @@ CASES = [
     (cl.join_campaign_counts, cl.JOIN_CAMPAIGN_COUNTS_SQL),
     (cl.score_projection, cl.CLICK_FRAUD_SCORE_SQL),
     (cl.fraud_ratio, cl.FRAUD_RATIO_SQL),
+    (cl.pause_threshold_backtest, cl.PAUSE_THRESHOLD_BACKTEST_SQL),
+    (cl.campaigns_with_shared_attackers, cl.CAMPAIGNS_WITH_SHARED_ATTACKERS_SQL),
+    (st.published_score_history, st.PUBLISHED_SCORE_HISTORY_SQL),
     (pj.console_sink, cl.CLICK_FRAUD_SCORE_SQL),
 ]
 
