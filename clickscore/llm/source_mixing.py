@@ -2,22 +2,25 @@
 
 Every document gets a rate, the expected number of its copies in the mix. Of
 all rates that give each source its target of words, those with the least
-relative entropy to "each word once" are exponentially tilted: exp(lambda) with
-one multiplier for each source's constraint. The multipliers are the minimum of the
-convex dual, sum(size * exp(lambda)) - lambda * target, found by Newton
-iterations that run in Spark over the sources' sums. Rates are then rounded to
-whole copies so that each source meets its target to within half of a short document.
+relative entropy to "each document once" are exponentially tilted by size:
+exp(tilt * size), up to the most copies allowed, with one tilt for each source's
+constraint. So sources that give more than they have repeat long documents first,
+and those that give less leave them out first. The tilts are the minimum of the
+convex dual, found by Newton steps that sum over all documents in Spark. Rates are
+then rounded to whole copies so that each source meets its target to within half of
+a short document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscore.llm.text import small, word_count
-from clickscore.session import materialize
+from clickscore.session import materialize, stored
 
-NEWTON_STEPS = 60
+#: The most steps, and how near to its target (as a share of it) a source's sum must come.
+NEWTON_STEPS, TOLERANCE = 60, 1e-6
 #: Bits of a document's draw that one step of the rounding looks at, and the steps.
 DIGIT_BITS, DIGITS = 12, 3
 
@@ -42,43 +45,74 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...], most: int) -> DataF
             .select(*sizes.columns, F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
-def _rates(targets: DataFrame) -> DataFrame:
-    """``targets`` with ``rate``, from Newton iterations on the dual."""
-    share = F.col("target") / F.col("source_size")
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                             lambda x, _: x + share * F.exp(-x) - 1)
-    return targets.withColumn("rate", F.when(F.col("target") > 0, F.exp(multiplier)).otherwise(F.lit(0.0)))
+def _tilts(groups: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """source, tilt: the multipliers with which the rates of ``groups`` (source, size, n) give each target.
 
-
-def _copies(sized: DataFrame, goals: DataFrame, most: int) -> DataFrame:
-    """source, base, cut, last, missing from ``goals`` (source, goal): every document of ``sized``
-    has ``base`` copies, one more if its draw is below ``cut``, or equal to it
-    where ``last`` is true. missing is the goal less what these copies give.
+    Every step sums words and slopes over all documents. What a source gives grows with its tilt,
+    so the steps also narrow an interval; a step that would leave it goes to its middle.
+    """
+    everything = F.col("target") >= F.col("source_size") * F.lit(most * (1 - 1e-9))
+    bound = F.log(F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))) * F.col("mean") / F.col("least")
+    bound = F.when(everything, F.log(F.lit(float(most))) * F.col("mean") / F.col("least") * (1 + 1e-9)).otherwise(bound)
+    state = targets.where("target > 0").select(
+        F.col("source").alias("_of"), "target", "mean", F.when(everything, bound).otherwise(0.0).alias("tilt"),
+        F.least(bound, F.lit(0.0)).alias("low"), F.greatest(bound, F.lit(0.0)).alias("high"))
+    state = materialize(state)
+    for _ in range(NEWTON_STEPS):
+        rate = _rate(most)
+        words = F.col("size") * F.col("n") * rate
+        sums = (groups.join(small(state), F.col("source").eqNullSafe(F.col("_of")))
+                .groupBy("_of", "target", "mean", "tilt", "low", "high")
+                .agg(F.sum(words).alias("given"), F.sum(F.when(rate < most, words * F.col("size") / F.col("mean"))).alias("slope")))
+        off = F.col("given") - F.col("target")
+        low, high = F.when(off < 0, F.col("tilt")).otherwise(F.col("low")), F.when(off >= 0, F.col("tilt")).otherwise(F.col("high"))
+        newton = F.col("tilt") - F.try_divide(off, F.col("slope"))
+        met = F.abs(off) <= TOLERANCE * F.col("target")
+        tilt = F.when(met, F.col("tilt")).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        state = materialize(sums.select("_of", "target", "mean", tilt.alias("tilt"), low.alias("low"), high.alias("high"), met.alias("met")))
+        if state.where("not met").isEmpty():
+            break
+        state = state.drop("met")
+    return state.select("_of", "tilt")
+
+
+def _rate(most: int) -> Column:
+    """The expected copies of a document, from its size and its source's tilt and mean."""
+    return F.least(F.exp(F.col("tilt") * F.col("size") / F.col("mean")), F.lit(float(most)))
+
+
+def _rounded(most: int) -> tuple[Column, Column, Column]:
+    """Whole copies of a document, the part of a copy above them, and its place in the queue for one more copy."""
+    base = F.floor(_rate(most) + 1e-9)
+    part = F.greatest(_rate(most) - base, F.lit(0.0))
+    steps = 1 << DIGIT_BITS * DIGITS
+    return base, part, F.shiftright(F.col("draw") + F.floor((1 - part) * (steps - 1)), 1)
+
+
+def _cuts(queue: DataFrame, goals: DataFrame) -> DataFrame:
+    """source, cut, last, missing from ``goals`` (source, goal): documents of ``queue`` (source, size,
+    place) before the cut get one more copy, and those at it where ``last`` is true. missing is the
+    goal less what these copies give.
 
     The cut is found digit by digit, from the sums of sizes for each digit.
     """
-    sums = sized.groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("all"))
-    base = F.floor(F.least(F.col("goal") / F.col("all"), F.lit(most)) + 1e-9)
-    cuts = (goals.join(sums, F.col("source").eqNullSafe(F.col("_source")))
-            .select("source", base.alias("base"), F.lit(0).cast("long").alias("cut"),
-                    (F.col("goal") - base * F.col("all")).alias("left")))
+    cuts = goals.select("source", F.lit(0).cast("long").alias("cut"), F.col("goal").alias("left"))
     for step in range(DIGITS):
-        place = F.shiftright("draw", DIGIT_BITS * (DIGITS - 1 - step))
-        known = cuts.withColumnRenamed("source", "_source")
-        inside = (sized.join(known, F.col("source").eqNullSafe(F.col("_source")))
-                  .where(F.shiftright(place, DIGIT_BITS) == F.col("cut"))
-                  .groupBy("source", "base", "left", place.alias("digit")).agg(F.sum("size").alias("sum")))
+        digits = F.shiftright("place", DIGIT_BITS * (DIGITS - 1 - step))
+        known = materialize(cuts.select(F.col("source").alias("_source"), "cut", "left"))
+        inside = (queue.join(small(known), F.col("source").eqNullSafe(F.col("_source")))
+                  .where(F.shiftright(digits, DIGIT_BITS) == F.col("cut"))
+                  .groupBy("source", "left", digits.alias("digit")).agg(F.sum("size").alias("sum")))
         before = F.sum("sum").over(Window.partitionBy("source").orderBy("digit")) - F.col("sum")
         # the last digit whose documents begin before the goal, or else the first
-        cuts = materialize(inside.withColumn("left", F.col("left") - before)
-                           .withColumn("begins", F.col("left") >= 0)
-                           .groupBy("source").agg(F.max(F.struct(
-                               "begins", F.when(F.col("begins"), F.col("digit")).otherwise(-F.col("digit")).alias("rank"),
-                               "digit", "base", "left", "sum")).alias("_"))
-                           .select("source", "_.base", F.col("_.digit").alias("cut"), "_.left", "_.sum"))
-    last = (2 * F.col("left") >= F.col("sum")) & (F.col("base") < most)
-    return cuts.select("source", "base", "cut", last.alias("last"),
-                       (F.col("left") - F.when(last, F.col("sum")).otherwise(0)).alias("missing"))
+        cuts = (inside.withColumn("left", F.col("left") - before).withColumn("begins", F.col("left") >= 0)
+                .groupBy("source").agg(F.max(F.struct(
+                    "begins", F.when(F.col("begins"), F.col("digit")).otherwise(-F.col("digit")).alias("rank"),
+                    "digit", "left", "sum")).alias("_"))
+                .select("source", F.col("_.digit").alias("cut"), "_.left", "_.sum"))
+    last = 2 * F.col("left") >= F.col("sum")
+    return materialize(cuts.select("source", "cut", last.alias("last"),
+                                   (F.col("left") - F.when(last, F.col("sum")).otherwise(0)).alias("missing")))
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -86,36 +120,40 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most: int =
 
     size is the number of words, target what the document's source should give
     to the mix, copies how often the document is in it (0 to ``most``), taken
-    copies times size. Null and empty texts have no words and are never
-    repeated. Rows repeated whole have the same number of copies. Runs agree.
+    copies times size; input columns of these names are replaced. Null and empty
+    texts have no words and are never repeated. Rows repeated whole have the same
+    number of copies. Runs agree.
     """
     rest = docs.drop("size", "source_size", "target", "copies", "taken")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DIGIT_BITS * DIGITS)
     counted = rest.withColumn("size", word_count(F.col("text")))
-    sized = materialize(counted.select("source", "size", draw.alias("draw")))
-    sizes = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean"))
-    rates = materialize(_rates(source_targets(sizes, cycle, most)))
-    means = rates.select(F.col("source").alias("_of"), "mean")
-    sized = materialize(sized.where("size > 0").join(small(means), F.col("source").eqNullSafe(F.col("_of")))
-                        .select("source", "size", "draw", (F.col("size") > F.col("mean")).alias("long")))
-    long_sums = sized.where("long").groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("sum"))
-    goals = materialize(rates.join(long_sums, F.col("source").eqNullSafe(F.col("_source")), "left")
-                        .select("source", "target", (F.col("rate") * F.coalesce("sum", F.lit(0))).alias("goal")))
-    long = _copies(sized.where("long"), goals.select("source", "goal"), most)
+    sized = stored(counted.select("source", "size", draw.alias("draw")), "mix_sources")
+    there = F.when(F.col("size") > 0, F.col("size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(there).alias("mean"), F.min(there).alias("least"))
+    targets = materialize(source_targets(sizes, cycle, most))
+    groups = materialize(sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
+    tilts = _tilts(groups, targets, most)
+    plan = materialize(targets.join(tilts, F.col("source").eqNullSafe(F.col("_of")), "left")
+                       .select(F.col("source").alias("_source"), "source_size", "target", "mean", "tilt"))
+    base, part, place = _rounded(most)
+    queue = stored(sized.where("size > 0").join(small(plan), F.col("source").eqNullSafe(F.col("_source")))
+                   .select("source", "size", (F.col("size") > F.col("mean")).alias("long"), base.alias("base"), part.alias("part"),
+                           place.alias("place")).where(F.col("base") < most), "mix_sources")
+    goals = materialize(queue.groupBy("source", "long").agg(F.sum(F.col("size") * F.col("part")).alias("goal")))
+    long = _cuts(queue.where("long"), goals.where("long").select("source", "goal"))
     # the shorter documents make up for what the longer ones are off
     missing = long.select(F.col("source").alias("_source"), "missing")
-    rest_goals = materialize(goals.join(missing, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "source", F.greatest(F.col("target") - F.col("goal") + F.coalesce("missing", F.lit(0.0)), F.lit(0.0)).alias("goal")))
-    short = _copies(sized.where("not long"), rest_goals, most)
-    plan = rates.select(F.col("source").alias("_source"), "source_size", "target", "mean")
-    for name, part in (("long", long), ("short", short)):
-        part = part.select(F.col("source").alias("_of"), F.struct("base", "cut", "last").alias(name))
-        plan = plan.join(part, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of")
+    short = _cuts(queue.where("not long"), goals.where("not long").join(missing, F.col("source").eqNullSafe(F.col("_source")), "left")
+                  .select("source", (F.col("goal") + F.coalesce("missing", F.lit(0.0))).alias("goal")))
+    for name, cuts in (("long", long), ("short", short)):
+        cuts = cuts.select(F.col("source").alias("_of"), F.struct("cut", "last").alias(name))
+        plan = plan.join(cuts, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of")
     plan = materialize(plan)
     own = F.when(F.col("size") > F.col("mean"), F.col("long")).otherwise(F.col("short"))
-    extra = (draw < own["cut"]) | ((draw == own["cut"]) & own["last"])
-    copies = F.when(F.col("size") > 0, F.least(own["base"] + extra.cast("long"), F.lit(most))).otherwise(1)
-    return (counted.join(small(plan), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", copies.cast("long")).withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*rest.columns, "size", "source_size", "target", "copies", "taken"))
+    extra = (place < own["cut"]) | ((place == own["cut"]) & own["last"])
+    copies = (F.when(F.col("size") == 0, 1).when(base < most, base + F.coalesce(extra.cast("long"), F.lit(0)))
+              .otherwise(most).cast("long"))
+    # the documents' columns travel in a struct, as their names may be those used here
+    packed = counted.select(F.struct(*rest.columns).alias("_doc"), "size", draw.alias("draw"))
+    return (packed.join(small(plan), F.col("_doc.source").eqNullSafe(F.col("_source")))
+            .select("_doc.*", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))

@@ -172,6 +172,33 @@ def test_mix_meets_targets(spark, odd_docs):
     assert source_mixing.mix_sources(odd_docs).count() == len(odd_rows())
 
 
+def test_mix_rates_are_tilted_by_size(spark):
+    """Tilts against a root search in Python over the same documents."""
+    draw = random.Random(6)
+    sizes = {source: [draw.randrange(1, 300) for _ in range(200)] + [20_000] * (source == "a") for source in ("a", "b", "c", None)}
+    groups = spark.createDataFrame([(source, size, 1) for source, own in sizes.items() for size in own], "source string, size long, n long")
+    shares = {"a": 0.3, "b": 1.7, "c": 3.0, None: 1.0}
+    targets = spark.createDataFrame(
+        [(source, sum(own), sum(own) / len(own), min(own), shares[source] * sum(own)) for source, own in sizes.items()],
+        "source string, source_size long, mean double, least long, target double")
+    got = {r._of: r.tilt for r in source_mixing._tilts(groups, targets, 3).collect()}
+    for source, own in sizes.items():
+        mean = sum(own) / len(own)
+
+        def given(tilt):
+            return sum(size * min(3, math.exp(min(50, tilt * size / mean))) for size in own)
+
+        assert given(got[source]) == pytest.approx(shares[source] * sum(own), rel=1e-5)
+    assert got["a"] < 0 < got["b"] < got["c"] and abs(got[None]) < 1e-6
+
+
+def test_mix_keeps_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", 1, 2, 3, 4) for i in range(4)],
+                                 "doc_id long, text string, source string, draw int, tilt int, mean int, _source int")
+    mixed = source_mixing.mix_sources(docs)
+    assert mixed.columns[:7] == docs.columns and mixed.first()[3:7] == (1, 2, 3, 4)
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 300), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_mixing.source_targets(sizes, (1, 2, 3), 3).collect()}
