@@ -4,7 +4,8 @@ A spaced seed is the hash of some words of a short stretch; the words at the
 other places may differ. The three masks below together meet every stretch of
 16 words of which any 13 agree. Seeds of the documents that a bitmap of the
 test items' seeds lets through are joined with the items' seeds, and the words
-around each hit decide.
+around each hit decide. Items of 8 to 11 words have shorter masks, which meet all of
+them with as many replaced words as their length allows. Still shorter items must agree word for word.
 """
 
 from __future__ import annotations
@@ -22,16 +23,29 @@ from clickscore.session import materialize
 
 #: Places of the words that each seed reads.
 MASKS = ((0, 2, 3, 4, 6, 7), (0, 1, 2, 3, 7, 8), (0, 1, 4, 8, 9, 10))
+SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 STRETCH, AGREEING = 16, 13
+#: Items with fewer words have short masks; with still fewer, their only seed is the whole item; and with the
+#: fewest, which any text may hold by chance, they are found only in texts that have no other words.
+SHORT, WHOLE, ALONE = 12, 8, 5
+#: Each mask with the least and the most words of the items that it is for.
+ALL_MASKS = [*((mask, SHORT, None) for mask in MASKS), *((mask, WHOLE, SHORT - 1) for mask in SHORT_MASKS),
+             *((tuple(range(n)), n, n) for n in range(1, WHOLE))]
 #: Words kept on each side: every stretch with a seed at place 0 lies within them.
 BEFORE, AFTER = 8, 16
 BITS = 1 << 26
 
-SEEDS = "id long, seed long, around binary, words int"
+SEEDS = "id long, seed long, mask int, around binary, words int"
 
 
-def _seeds(bitmap: np.ndarray | None):
-    """An Arrow function from (id, text) to seeds; with a bitmap, only those it lets through."""
+def needed(words: np.ndarray) -> np.ndarray:
+    """How many words of a stretch must agree with an item of so many words."""
+    return np.where(words < WHOLE, words, np.ceil(np.minimum(words, STRETCH) * AGREEING / STRETCH))
+
+
+def _seeds(bitmap: np.ndarray | None, masks: list[int]):
+    """An Arrow function from (id, text) to the seeds of some of ``ALL_MASKS``. Without a bitmap texts are
+    items and have the seeds for their length; with one, only those are found that it lets through."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -41,24 +55,30 @@ def _seeds(bitmap: np.ndarray | None):
             owner = np.repeat(np.arange(batch.num_rows), length)
             place = np.arange(len(hashes)) - bounds[:-1][owner]
             found = []
-            for number, mask in enumerate(MASKS):
-                starts = np.flatnonzero(place + mask[-1] < length[owner])
+            for number in masks:
+                mask, least, most = ALL_MASKS[number]
+                fits = place + mask[-1] < length[owner]
+                if bitmap is None:
+                    fits &= (length[owner] >= least) & (length[owner] <= (most or length.max(initial=0)))
+                elif len(mask) < ALONE:
+                    fits &= length[owner] == len(mask)
+                starts = np.flatnonzero(fits)
                 seeds = sequence_hash(hashes, starts, mask) + np.uint64(number)
                 if bitmap is not None:
                     bit = seeds % np.uint64(BITS)
                     there = (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
                     starts, seeds = starts[there], seeds[there]
-                found.append((starts, seeds))
-            starts, seeds = (np.concatenate(x) for x in zip(*found, strict=True))
+                found.append((starts, seeds, np.full(len(starts), number, np.int32)))
+            starts, seeds, numbers = (np.concatenate(x) for x in zip(*found, strict=True))
             around = np.arange(-BEFORE, AFTER)
             at = starts[:, None] + around
             inside = (at >= bounds[:-1][owner[starts], None]) & (at < bounds[1:][owner[starts], None])
             near = np.where(inside, hashes[np.clip(at, 0, max(0, len(hashes) - 1))] | np.uint64(1), np.uint64(0)) \
                 if len(starts) else np.zeros((0, len(around)), np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner[starts])), pa.array(seeds.view(np.int64)),
+                [batch.column("id").take(pa.array(owner[starts])), pa.array(seeds.view(np.int64)), pa.array(numbers),
                  pa.array([row.tobytes() for row in near], pa.binary()),
-                 pa.array(length[owner[starts]], pa.int32())], ["id", "seed", "around", "words"])
+                 pa.array(length[owner[starts]], pa.int32())], ["id", "seed", "mask", "around", "words"])
 
     return find
 
@@ -72,8 +92,7 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         for c in ("around", "item_around"))
         sums = np.cumsum(np.pad((ours == theirs) & (ours != 0), ((0, 0), (1, 0))), axis=1, dtype=np.int64)
         best = (sums[:, STRETCH:] - sums[:, :-STRETCH]).max(axis=1)
-        words = np.minimum(batch.column("item_words").to_numpy(), STRETCH)
-        enough = best >= np.ceil(words * AGREEING / STRETCH)
+        enough = best >= needed(batch.column("item_words").to_numpy())
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").filter(pa.array(enough)), batch.column("item_id").filter(pa.array(enough)),
              pa.array(best[enough])], ["id", "item_id", "agreeing"])
@@ -93,16 +112,18 @@ def contaminated_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
     """text_hash, item_id, agreeing: each text of ``docs`` that holds a passage of
     an item (item_id, text), with the most words that agree in a stretch of 16.
 
-    Of items with fewer than 16 words the same share must agree. Items and
-    documents with fewer than 8 words have no seed and never match. Items
-    without an id are read as well.
+    Of items with 8 to 15 words the same share must agree, of shorter ones all words.
+    Items of fewer than 5 words are found only in texts without other words, and items
+    without words in none. Items without an id are read as well.
     """
-    seeds = materialize(items.select(F.col("item_id").alias("id"), "text").mapInArrow(_seeds(None), SEEDS)
-                        .groupBy("seed", F.col("around").alias("item_around"), F.col("words").alias("item_words"))
+    every = list(range(len(ALL_MASKS)))
+    seeds = materialize(items.select(F.col("item_id").alias("id"), "text").mapInArrow(_seeds(None, every), SEEDS)
+                        .groupBy("seed", "mask", F.col("around").alias("item_around"), F.col("words").alias("item_words"))
                         .agg(F.min("id").alias("item_id")))
+    masks = sorted(row["mask"] for row in seeds.select("mask").distinct().collect()) or every[:1]
     hits = docs.select(F.xxhash64("text").alias("id"), "text").where("text is not null") \
-        .mapInArrow(_seeds(_bitmap(seeds)), SEEDS).drop("words").distinct()
-    return (hits.join(seeds, "seed").select("id", "around", "item_id", "item_around", "item_words")
+        .mapInArrow(_seeds(_bitmap(seeds), masks), SEEDS).drop("words").distinct()
+    return (hits.join(seeds, ["seed", "mask"]).select("id", "around", "item_id", "item_around", "item_words")
             .mapInArrow(_agreeing, "id long, item_id long, agreeing long")
             .groupBy(F.col("id").alias("text_hash"), "item_id").agg(F.max("agreeing").alias("agreeing")))
 

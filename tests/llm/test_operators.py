@@ -152,11 +152,41 @@ def test_contamination_finds_replaced_words_and_leaves_clean_texts(spark, odd_do
     assert {i for i, found in got.items() if found} == {20, 21} and len(got) == 13
 
 
-def test_masks_meet_every_stretch_with_three_replaced_words():
+@pytest.mark.parametrize("size", range(1, 17))
+def test_masks_meet_every_stretch_with_replaced_words(size):
     from itertools import combinations
-    for bad in combinations(range(decontamination.STRETCH), 3):
-        assert any(not {s + p for p in mask} & set(bad) for mask in decontamination.MASKS
-                   for s in range(decontamination.STRETCH - mask[-1]))
+    masks = [mask for mask, least, most in decontamination.ALL_MASKS if least <= size <= (most or size)]
+    for bad in combinations(range(size), size - int(decontamination.needed(np.array([size]))[0])):
+        assert any(not {s + p for p in mask} & set(bad) for mask in masks for s in range(size - mask[-1]))
+
+
+def test_contamination_equals_brute_force(spark):
+    """Items of all lengths in texts of made-up words, whole, with replaced words and cut off."""
+    draw = random.Random(9)
+    items = {n: [f"i{n}x{i}" for i in range(n)] for n in range(1, 22)}
+    rows = []
+    for n, item in items.items():
+        for replaced in range(5):
+            changed = list(item)
+            for place in draw.sample(range(n), min(n, replaced)):
+                changed[place] = "other"
+            rows += [(len(rows), " ".join(changed)), (len(rows) + 1, " ".join(["before"] * (n % 5) + changed + ["after"]))]
+        rows.append((len(rows), " ".join(item[:n * 3 // 4])))
+
+    def found(text, item):
+        if len(item) < 5:
+            return text == item
+        enough = len(item) if len(item) < 8 else math.ceil(min(16, len(item)) * 13 / 16)
+        for shift in range(-len(item), len(text)):
+            same = [0 <= i + shift < len(text) and text[i + shift] == word for i, word in enumerate(item)]
+            if max(sum(same[i:i + 16]) for i in range(len(item))) >= enough:
+                return True
+        return False
+
+    expected = {i for i, text in rows if any(found(text.split(), item) for item in items.values())}
+    given = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = decontamination.contamination(spark.createDataFrame(rows, "doc_id long, text string"), given)
+    assert {r.doc_id for r in got.collect() if r.contaminated} == expected and len(expected) > 40
 
 
 def test_mix_meets_targets(spark, odd_docs):
