@@ -71,6 +71,8 @@ class AttentionModel:
     """Weights by name; ids are places in the output tree, id KNOWN begins a text."""
 
     weights: dict[str, np.ndarray]
+    #: The usual size of each weight's slopes, by which steps are scaled.
+    scale: dict[str, np.ndarray] | None = None
 
     @classmethod
     def new(cls) -> AttentionModel:
@@ -160,9 +162,40 @@ def windowed(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(inside, before[at], KNOWN), ids[at], scored, at
 
 
+def spread(scored: np.ndarray, every: int) -> np.ndarray:
+    """One in ``every`` windows of each text, at least one, beginning at another one in the next text."""
+    first = np.flatnonzero(scored[:, 0])  # only a text's first window scores its first place
+    number = np.diff(np.append(first, len(scored)))
+    begin = np.repeat(first + np.minimum(np.arange(len(first)) % every, number - 1), number)
+    after = np.arange(len(scored)) - begin
+    return np.flatnonzero((after >= 0) & (after % every == 0))
+
+
+def flattened(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([value.ravel() for value in weights.values()])
+
+
+def moved(model: AttentionModel, change: np.ndarray) -> AttentionModel:
+    """A copy of the model with a flattened change added to its weights."""
+    ends = np.cumsum([value.size for value in model.weights.values()])
+    parts = np.split(change.astype(np.float32), ends[:-1])
+    return AttentionModel({name: value + part.reshape(value.shape) for (name, value), part in zip(model.weights.items(), parts, strict=True)},
+                          model.scale)
+
+
+def learn(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, rate: float, batch: int = 256) -> None:
+    """Go through the windows once, in batches, and change the model's weights."""
+    for start in range(0, len(inputs), batch):
+        rows = np.s_[start:start + batch]
+        share = len(inputs[rows]) / batch
+        for name, slope in model.slopes(inputs[rows], targets[rows], scored[rows]).items():
+            model.weights[name] -= (rate * share * slope / model.scale[name]).astype(np.float32)
+
+
 def train(ids: np.ndarray, bounds: np.ndarray, steps: int = 900, batch: int = 256, rate: float = 0.01) -> AttentionModel:
     """A model of the texts' ids, trained with Adam and a falling rate."""
     model = AttentionModel.new()
+    model.scale = {name: np.ones_like(value) for name, value in model.weights.items()}
     if not len(ids):
         return model
     inputs, targets, scored, _ = windowed(ids, bounds)
@@ -177,4 +210,6 @@ def train(ids: np.ndarray, bounds: np.ndarray, steps: int = 900, batch: int = 25
             second[name] += 0.01 * (slope**2 - second[name])
             model.weights[name] -= (now * first[name] / (1 - 0.9**step)
                                     / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    # weights that hardly had slopes would otherwise move too far
+    model.scale = {name: (np.sqrt(value) + np.sqrt(value.mean())).astype(np.float32) + np.float32(1e-8) for name, value in second.items()}
     return model

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +300,35 @@ def test_attention_slopes_equal_differences():
         assert (loss[0] - loss[1]) / 2e-4 == pytest.approx(slopes[name][place], rel=1e-3, abs=1e-6)
 
 
+def test_windows_to_learn_from_cover_every_text():
+    bounds = np.append(0, np.cumsum([1, 500, 20, 0, 17, 300, 16]))
+    _, _, scored, at = attention.windowed(np.zeros(bounds[-1], np.int64), bounds)
+    rows = attention.spread(scored, 8)
+    texts = np.searchsorted(bounds, at[rows][:, 0], "right")
+    assert len(np.unique(texts)) == 6 and len(scored) / 8 <= len(rows) <= len(scored) / 8 + 6
+
+
+@needs_tokenizers
+def test_language_model_learns_from_every_training_text(spark):
+    """Made-up texts: a sample has only the first kind, in which other subwords follow each other than in the second."""
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        tokenizer = file.read()
+    first, second = ("one two three four five six " * 8, "six four two five three one " * 8)
+    place = np.arange(32_000) % attention.KNOWN
+    pieces, bounds = language_scores._subwords(pa.array([first] * 40), tokenizer)
+    start = attention.train(place[pieces], bounds, steps=60)
+    texts = spark.createDataFrame([(first if i % 2 else second,) for i in range(6000)], "text string").repartition(4)
+    after, seen = language_scores.learn_from_all(start, texts, place, tokenizer)
+    assert seen >= 6000
+
+    def likely(network, text):
+        pieces, bounds = language_scores._subwords(pa.array([text]), tokenizer)
+        return network.log_probabilities(*attention.windowed(place[pieces], bounds)[:3]).mean()
+
+    assert likely(after, second) > likely(start, second) + 0.5
+    assert language_scores.learn_from_all(start, texts.limit(0), place, tokenizer) == (start, 0)
+
+
 @needs_tokenizers
 def test_base_score_counts_words_of_training_texts(spark, odd_docs):
     rows = [r for r in odd_rows() if r[0] != 9] + [(9, "same row", "b", "x", "y")]
