@@ -181,10 +181,14 @@ def upsert_counts(spark: SparkSession, state_dir: str, new_clicks: DataFrame) ->
 def merge_batch_counts(spark: SparkSession, state_dir: str, clicks: DataFrame, batch: int) -> str | None:
     """Add one stream batch's clicks to the versioned counts, once: a batch
     that is already recorded (a replay after a failure) changes nothing."""
+    return add_batch_counts(spark, state_dir, scoring.campaign_counts(clicks), batch)
+
+
+def add_batch_counts(spark: SparkSession, state_dir: str, delta: DataFrame, batch: int) -> str | None:
+    """As ``merge_batch_counts``, for clicks that are counted already."""
     if batch_committed(spark, state_dir, batch):
         return None
     current = read_current_version(spark, state_dir)
-    delta = scoring.campaign_counts(clicks)
     merged = scoring.merge_counts(spark.read.parquet(current), delta) if current else delta
     return commit_new_version(spark, state_dir, merged, batch)
 

@@ -133,10 +133,8 @@ def score_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score_topic_stream")
     records = _records(spark, tables_dir)
     topic_folder = os.path.join(work, "topic")
-    queries = jobs.start_topic_scorer(records, os.path.join(work, "checkpoint"), topic_folder,
-                                      os.path.join(work, "quarantine"), print_updates=True,
-                                      parse_partitions=spark.sparkContext.defaultParallelism)
-    jobs.await_all(queries)
+    jobs.await_all(jobs.start_topic_scorer(records, os.path.join(work, "checkpoint"), topic_folder,
+                                           os.path.join(work, "quarantine")))
     return current_scores(spark, topic_folder)
 
 

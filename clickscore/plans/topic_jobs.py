@@ -43,6 +43,9 @@ FROM click_records GROUP BY "partition"
 """
 
 
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "key", "value", "error"]
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.click_records(spark, tables_dir)
 
@@ -89,12 +92,13 @@ def validate_records(records: DataFrame, on_error: str = "keep", quarantine: str
     return narrow.select("partition", "offset", "error")
 
 
-def decode_keeping_value(raw: DataFrame, errors_only: bool = True, flag_words: dict[str, bool] | None = None) -> DataFrame:
+def decode_keeping_value(raw: DataFrame, errors_only: bool = True, flag_words: dict[str, bool] | None = None,
+                         on_error: str = "keep") -> DataFrame:
     """Records decoded, with the raw value kept alongside: only on rows with
     an error (for a quarantine) unless ``errors_only`` is false. The record
     timestamp is renamed ``broker_ts``. ``flag_words`` are accepted for the fake flag besides the usual ones."""
     kept = raw.withColumnRenamed("timestamp", "broker_ts").withColumn("_raw", F.col("value"))
-    decoded = codec.decode_clicks(kept)
+    decoded = codec.decode_clicks(kept, on_error=on_error)
     if flag_words:
         word = codec.flag_word(F.when(F.col("error") == codec.BAD_FLAG, F.col("_raw")))
         decoded = with_column_once(decoded, "_flag", flag_from_words(word, flag_words))
@@ -156,38 +160,32 @@ def replay_safe_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.click_fraud_counts(topic.dedup_positions(clicks))
 
 
-def score_records_batch(records: DataFrame, scores_out: str, quarantine_out: str) -> None:
-    """Replay a whole input export once: write the score table (replacing
-    earlier output) and the undecodable records with their reasons.
-
-    One read and one parse feed both outputs through a single aggregate:
-    countable clicks group by campaign, undecodable records by position (their
-    copies are identical). Its small result, campaigns plus rare bad records,
-    is materialized and split into the two outputs, so no decoded copy of the
-    input is ever cached.
+def counts_and_rejects(records: DataFrame, on_error: str = "keep") -> tuple[DataFrame, DataFrame]:
+    """The counts of every campaign in ``records``, and the undecodable records with
+    their reason and how often each is there (``copies``).
+
+    One read, one parse and one aggregate feed both. Countable clicks group by
+    campaign and undecodable records by all their columns, which are null in clicks,
+    so that rows are counted by hash before the shuffle. The small result is
+    checkpointed; with ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark
+    removes it after use. ``on_error="fail"`` stops at the first undecodable record.
     """
-    decoded = decode_keeping_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
-    ok = F.col("error").isNull()
-    counted = ok & F.col("campId").isNotNull()
-    bad = ~ok
-
-    def on_bad(name: str):
-        return F.when(bad, F.col(name)).alias(name)
-
-    keyed = decoded.where(counted | bad).select(
-        F.when(counted, F.col("campId")).alias("campaign"),
-        on_bad("topic"), on_bad("partition"), on_bad("offset"),
-        "isFake", "error", on_bad("broker_ts"), on_bad("key"), "value")
-    summary = materialize(keyed.groupBy("campaign", "topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("total_clicks"),
-        F.count_if(F.col("isFake")).alias("fake_clicks"),
-        F.first("error", ignorenulls=True).alias("error"),
-        F.first("broker_ts", ignorenulls=True).alias("broker_ts"),
-        F.first("key", ignorenulls=True).alias("key"),
-        F.first("value", ignorenulls=True).alias("value")))
-    counts = summary.where(F.col("campaign").isNotNull()).select("campaign", "total_clicks", "fake_clicks")
+    decoded = decode_keeping_value(records.select("topic", "partition", "offset", "timestamp", "key", "value"), on_error=on_error)
+    bad = F.col("error").isNotNull()
+    rejected = [F.when(bad, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS]
+    summary = materialize(decoded.where(bad | F.col("campId").isNotNull())
+                          .groupBy(F.when(~bad, F.col("campId")).alias("campaign"), *rejected)
+                          .agg(F.count(F.lit(1)).alias("total_clicks"), F.count_if(F.col("isFake")).alias("fake_clicks")))
+    return (summary.where(~bad).select("campaign", "total_clicks", "fake_clicks"),
+            summary.where(bad).select(*QUARANTINE_COLUMNS, F.col("total_clicks").alias("copies")))
+
+
+def score_records_batch(records: DataFrame, scores_out: str, quarantine_out: str) -> None:
+    """Replay a whole input export once: write the score table (replacing earlier
+    output) and the undecodable records, each once, with their reasons."""
+    counts, rejects = counts_and_rejects(records)
     sinks.write_table(scoring.with_score(scoring.scored(counts)), scores_out)
-    sinks.write_quarantine(summary.where(F.col("campaign").isNull()), quarantine_out, mode="overwrite")
+    sinks.write_quarantine(rejects, quarantine_out, mode="overwrite")
 
 
 def score_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +236,6 @@ def clicks_with_published_score(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 CLICK_TABLE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "cookie", "campId", "isFake", "timestamp"]
-QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "key", "value", "error"]
 
 
 def _new_positions(rows: DataFrame, table: str) -> DataFrame:

@@ -29,7 +29,8 @@ from clickscore.operators import codec, scoring
 from clickscore.operators.campaigns import score_changelog
 from clickscore.operators.once import with_column_once
 from clickscore.plans.publish_jobs import fan_out
-from clickscore.plans.state_jobs import merge_batch_counts
+from clickscore.plans.state_jobs import add_batch_counts, merge_batch_counts
+from clickscore.plans.topic_jobs import counts_and_rejects
 from clickscore.session import ROCKSDB_PROVIDER
 from clickscore.sources import sinks
 from clickscore.sources.versioned import batch_committed, read_current_version
@@ -99,39 +100,34 @@ def start_score_updates(clicks: DataFrame, checkpoint: str, folder: str,
 
 def start_topic_scorer(records: DataFrame, checkpoint_root: str, topic_folder: str | None, quarantine_folder: str,
                        console_folder: str | None = None, print_updates: bool = True, on_error: str = "keep",
-                       trigger: dict | None = None, parse_partitions: int | None = None,
-                       kafka: dict[str, str] | None = None) -> list[StreamingQuery]:
+                       trigger: dict | None = None, kafka: dict[str, str] | None = None) -> StreamingQuery:
     """Score campaigns continuously from the raw input topic.
 
-    Payloads are decoded with a fixed click schema. In ``keep`` mode a second
-    query appends undecodable records with their reason to the quarantine; in
-    ``fail`` mode the scoring query stops at the first one. Each trigger
-    publishes, for every scored campaign whose counts changed, a record keyed
-    by campaign with a JSON value, to the topic folder and the console, from
-    one computation. Counts and read positions are kept under
-    ``checkpoint_root``. ``parse_partitions`` spreads each micro-batch over
-    that many tasks before parsing. With ``kafka`` options the updates also go
-    to a Kafka topic (at least once, keyed by campaign).
+    Each trigger reads and parses its records once, with a fixed click schema. In
+    ``keep`` mode undecodable records go to the quarantine with their reason; in
+    ``fail`` mode the query stops at the first one. The trigger's counts are merged
+    into the all-time counts, and for every scored campaign whose counts changed a
+    record keyed by campaign with a JSON value goes to the topic folder and the
+    console, from one computation. With ``kafka`` options the updates also go to a
+    Kafka topic (at least once, keyed by campaign).
+
+    Counts and read positions are kept under ``checkpoint_root``. A trigger that is
+    repeated after a crash is counted once, and replaces what it wrote before.
     """
-    decoded = codec.decode_clicks(records.withColumnRenamed("timestamp", "broker_ts"), on_error=on_error,
-                                  stream_partitions=parse_partitions)
-    clicks = decoded.where(F.col("error").isNull() & F.col("campId").isNotNull())
-    updates = score_updates(clicks)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        fan_out(batch, batch_id, topic_folder, console_folder, print_updates, kafka)
-
-    queries = [
-        _writer(updates, f"{checkpoint_root}/scores", trigger, None).outputMode("update")
-        .foreachBatch(publish).start()
-    ]
-    if on_error == "keep":
-        raw = records.withColumnRenamed("timestamp", "broker_ts").withColumn("_raw", F.col("value"))
-        bad = codec.decode_clicks(raw, stream_partitions=parse_partitions).where(F.col("error").isNotNull()).select(
-            "topic", "partition", "offset", "broker_ts", "key", F.col("_raw").alias("value"), "error")
-        queries.append(_writer(bad, f"{checkpoint_root}/quarantine", trigger).format("parquet")
-                       .option("path", quarantine_folder).outputMode("append").start())
-    return queries
+    counts_dir = f"{checkpoint_root}/counts"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta, rejects = counts_and_rejects(batch, on_error)
+        if on_error == "keep":
+            every_copy = rejects.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+            sinks.write_batch(every_copy, quarantine_folder, batch_id)
+        add_batch_counts(spark, counts_dir, delta, batch_id)
+        counts = spark.read.parquet(read_current_version(spark, counts_dir))
+        changed = counts.join(delta.select("campaign"), "campaign", "left_semi")
+        fan_out(scoring.to_scores(scoring.scored(changed)), batch_id, topic_folder, console_folder, print_updates, kafka)
+
+    return _writer(records, f"{checkpoint_root}/scores", trigger).foreachBatch(score).start()
 
 
 def hourly_share_stream(records: DataFrame, watermark: str = "2 hours",

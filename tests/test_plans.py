@@ -60,3 +60,12 @@ def test_spread_leaves_split_inputs_alone(spark):
     assert "Exchange" not in _plan(spread_over_cores(many))
     one = spark.range(0, 1000, numPartitions=1)
     assert spread_over_cores(one).rdd.getNumPartitions() == cores
+
+
+def test_counts_and_rejects_parse_once_and_hash(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tj, "materialize", lambda df: seen.append(df) or df)
+    tj.counts_and_rejects(tj._records(spark, small))
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    plan = _plan(seen[0])
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and plan.count("FileScan") == 1

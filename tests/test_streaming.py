@@ -134,6 +134,27 @@ def test_topic_scorer_quarantines_and_resumes(spark):
     assert [(r.offset, r.error, bytes(r.value)) for r in bad] == [(1, "malformed_json", b"junk")]
 
 
+def test_topic_scorer_repeats_a_trigger_after_a_crash(spark, monkeypatch):
+    """A stop between the counts and the published scores counts nothing twice and loses no update."""
+    work = tempfile.mkdtemp(prefix="clickscore-stream-")
+    src, topic, quarantine, ckpt = (os.path.join(work, n) for n in ("in", "topic", "quarantine", "ckpt"))
+    os.makedirs(src)
+    bad = _record(1, b"junk")
+    _write_records(src, "a.parquet", [_record(0, b'{"campId":"x","isFake":1}'), bad, bad, _record(2, b'{"campId":"x"}'),
+                                      _record(3, b'{"isFake":true}')], time.time() - 50)
+
+    def crash(*_args, **_kwargs):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "fan_out", crash)
+        with pytest.raises(Exception, match="stopped by the test"):
+            jobs.await_all(jobs.start_topic_scorer(streams.records_stream(spark, src), ckpt, topic, quarantine))
+    jobs.await_all(jobs.start_topic_scorer(streams.records_stream(spark, src), ckpt, topic, quarantine, print_updates=False))
+    assert [tuple(r) for r in publish_jobs.current_scores(spark, topic).collect()] == [("x", 0.5)]
+    assert [r.offset for r in spark.read.parquet(quarantine).collect()] == [1, 1]
+
+
 def test_topic_scorer_strict_mode_stops(spark):
     work = tempfile.mkdtemp(prefix="clickscore-stream-")
     src = os.path.join(work, "in")
