@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from clickscore.llm.text import slices, with_score
 
@@ -63,17 +63,26 @@ NEXT, BEGINS = _splitter()
 
 
 @lru_cache(maxsize=1)
-def _character_kinds() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
-    table[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
+def character_kinds() -> bytes:
+    """The kind of every character as the tokenizers library classes it, whose
+    version of Unicode is not that of Python. Found once, before the tasks start."""
+    table = np.full(0x110000, OTHER, np.uint8)
+    surrogates, block = range(0xD800, 0xE000), 0x800
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        others = pre_tokenizers.Split(Regex(pattern), "removed")
+        for start in range(0, len(table), block):
+            if start not in surrogates:
+                fits = np.ones(block, bool)
+                for _, (begin, end) in others.pre_tokenize_str("".join(map(chr, range(start, start + block)))):
+                    fits[begin:end] = False
+                table[start:start + block][fits] = kind
     table[[ord(TEXT_BORDER), ord(SPECIAL)]] = BORDER
-    return table
+    return table.tobytes()
 
 
-def kinds_of(points: np.ndarray) -> np.ndarray:
+def kinds_of(points: np.ndarray, character: np.ndarray) -> np.ndarray:
     """The splitter's input for code points; it looks up to two characters ahead."""
-    kind = _character_kinds()[points]
+    kind = character[points]
     after = np.append(kind[1:], BORDER)
     ends = (kind == SPACE) & (after != SPACE) & (after != BORDER)
     one, two = np.append(points[1:], 0), np.append(points[2:], [0, 0])[:len(points)]
@@ -109,7 +118,8 @@ def piece_starts(kinds: np.ndarray) -> np.ndarray:
 class TokenCounter:
     """Counts tokens as a byte-level BPE tokenizer file defines them."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kinds: bytes):
+        self.character = np.frombuffer(kinds, np.uint8)
         spec = json.loads(definition)
         model, before = spec["model"], spec["pre_tokenizer"]
         if model["type"] != "BPE" or before["type"] != "ByteLevel" or before["add_prefix_space"] or spec["normalizer"]:
@@ -252,7 +262,7 @@ class TokenCounter:
         data = np.frombuffer(whole.encode("utf-8", "surrogatepass"), np.uint8)
         width = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
         offset = np.append(0, np.cumsum(width))
-        begins = piece_starts(kinds_of(points))
+        begins = piece_starts(kinds_of(points, self.character))
         starts = offset[begins]
         sizes = np.diff(np.append(starts, len(data)))
         first = points[begins]
@@ -264,9 +274,9 @@ class TokenCounter:
 
 
 @lru_cache(maxsize=2)
-def compiled(definition: str) -> TokenCounter:
+def compiled(definition: str, kinds: bytes) -> TokenCounter:
     """One counter for each process, which keeps what it has compiled."""
-    return TokenCounter(definition)
+    return TokenCounter(definition, kinds)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -275,9 +285,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     begin or end. Special tokens written in a text count as one token."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    kinds = character_kinds()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = compiled(definition)
+        counter = compiled(definition, kinds)
         for batch in slices(batches, rows=2048, size=1 << 22):
             found = counter.count(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())],

@@ -276,8 +276,12 @@ def test_token_counts_equal_the_tokenizer(spark, odd_docs):
     reference = Tokenizer.from_file(file)
     draw = random.Random(1)
     signs = [*" \n\t'  ABCabcstrevmld109.,!-é€漢🙂\xa0", "<|endoftext|>", "'re", "'ll", "the ", "    "]
-    texts = ["".join(draw.choices(signs, k=draw.randrange(50))) for _ in range(3000)] + [None, "a" * 3000, "漢字" * 900]
-    counter = token_counts.TokenCounter(open(file, encoding="utf-8").read())
+    texts = ["".join(draw.choices(signs, k=draw.randrange(50))) for _ in range(3000)]
+    # characters of every script, among them some that Python's own table does not know as letters
+    drawn = [chr(c) for c in [0x1C89, 0xA7CB, 0xA7DA, *draw.sample(range(0x80, 0xD800), 9000), *draw.sample(range(0x10000, 0x32000), 9000)]]
+    texts += ["".join(draw.choice([sign, " " + sign, sign + "a1"]) for sign in drawn[i:i + 20]) for i in range(0, len(drawn), 20)]
+    texts += [None, "a" * 3000, "漢字" * 900]
+    counter = token_counts.TokenCounter(open(file, encoding="utf-8").read(), token_counts.character_kinds())
     assert counter.count(texts).tolist() == [len(reference.encode(t or "", add_special_tokens=False).ids) for t in texts]
     for row in token_counts.token_counts(odd_docs, file).collect():
         assert row.n_tokens == len(reference.encode(row.text or "", add_special_tokens=False).ids)
