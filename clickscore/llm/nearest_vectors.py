@@ -111,8 +111,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both have vec_id and embedding (an array of numbers). score is the cosine;
     ties go to the smaller vec_id. Rows with the query's own vec_id are not its
-    neighbours, and of other rows that are repeated each counts. Only
-    vectors of equal length are compared. Null ids, and vectors that are null, empty, zero or
+    neighbours, and of other rows that are repeated each counts. A vec_id asks once:
+    of several rows in ``queries`` the one whose vector is least in order asks. Only vectors of equal length are compared. Null ids, and vectors that are null, empty, zero or
     hold a null or a number that is not finite, take no part.
     """
 
@@ -123,7 +123,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 .where(finite & F.exists(numbers, lambda x: x != 0))
                 .select(F.col("vec_id").cast("long").alias("id"), numbers.alias("vector")))
 
-    asked = usable(queries)
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = materialize(asked.repartition(max(1, math.ceil(asked.count() / BLOCK_ROWS))).mapInArrow(_pack, BLOCK))
     blocks = materialize(usable(vectors).mapInArrow(_pack, BLOCK))
     stripes = max(1, math.ceil(blocks.count() / STRIPE_BLOCKS))

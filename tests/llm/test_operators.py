@@ -257,6 +257,13 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert np.allclose([s for _, s in near], cosine[best])
 
 
+def test_repeated_rows_ask_once_and_each_is_a_neighbour(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "b"), (1, [9.0, 1.0], "c"), (2, [1.0, 0.0], "d"), (2, [1.0, 0.0], "d"), (3, [0.0, 1.0], None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    got = nearest_vectors.nearest(table, table.where("vec_id = 1"), k=9).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 0.0)]
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [Rule("org", "/", "allow"), Rule("a.org", "/x", "block"), Rule("a.org", "/xy", "allow"), Rule("com", "", "block")]
     urls = [None, "", "a.org/x", "http://A.org/x?q", "http://b.a.org/xyz#f", "http://ba.org/x", "x://com", "http://org", "https://c.com:80/x", "http:///x"]
