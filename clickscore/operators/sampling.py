@@ -15,6 +15,8 @@ from clickscore.functions.timestamps import format_click_timestamp
 DEMO_CAMPAIGNS = ("foo", "bar")
 # Mean pause between demo clicks, in microseconds (uniform 0-9 s).
 MEAN_PAUSE_MICROS = 4_500_000
+# Microseconds at the begin of year 1 and of year 10000, between which years have four digits.
+FIRST_MICROS, END_MICROS = -62_135_596_800_000_000, 253_402_300_800_000_000
 
 
 def audit_sample(clicks: DataFrame, rate: float = 0.01, seed: int = 0, id_col: str = "seq") -> DataFrame:
@@ -29,7 +31,8 @@ def generate_clicks(ids: DataFrame, id_col: str = "id", campaigns: tuple[str, ..
                     start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Synthetic clicks, one per id: a 32-hex-digit cookie, a campaign drawn
     uniformly, a fake flag drawn with ``fake_rate`` and a time ``start + id *
-    4.5 s``, rendered as click timestamp text.
+    4.5 s``, rendered as click timestamp text. Any bigint is an id: where years
+    would leave 1 to 9999, times go round and come in at the other end.
 
     Row ``id`` uses md5 of ``<seed>:<field>:<id>``; the cookie is the full
     digest and the other draws take its first eight hex digits as an integer.
@@ -38,7 +41,10 @@ def generate_clicks(ids: DataFrame, id_col: str = "id", campaigns: tuple[str, ..
     seed_text = F.lit(str(seed))
     campaign_array = F.array(*[F.lit(c) for c in campaigns])
     start_micros = int(start.timestamp() * 1_000_000)
-    ts = F.timestamp_micros(F.lit(start_micros) + ident.cast("bigint") * F.lit(MEAN_PAUSE_MICROS))
+    lowest = -((start_micros - FIRST_MICROS) // MEAN_PAUSE_MICROS)
+    number = F.lit((END_MICROS - 1 - start_micros) // MEAN_PAUSE_MICROS - lowest + 1)
+    step = F.pmod(F.pmod(ident.cast("bigint"), number) - lowest, number) + lowest
+    ts = F.timestamp_micros(F.lit(start_micros) + step * F.lit(MEAN_PAUSE_MICROS))
     return ids.select(
         ident.cast("bigint").alias("seq"),
         F.md5(F.concat_ws(":", seed_text, F.lit("cookie"), ident.cast("string"))).alias("cookie"),

@@ -209,6 +209,17 @@ def test_generated_clicks_are_repeatable(spark):
     assert first.timestamp == "2024-01-01T00:00:04.500Z" and len(first.cookie) == 32
 
 
+def test_any_bigint_is_a_click_id(spark, tmp_path):
+    """Made-up ids, also those whose time would overflow or leave the years of four digits."""
+    ends = [-14186592000, 55932940799]
+    ids = [0, 1, -1, *ends, ends[0] - 1, ends[1] + 1, 10**12, 10**15, 2**63 - 1, -2**63]
+    spark.createDataFrame([(i,) for i in ids], "seq long").write.parquet(f"{tmp_path}/click_log.parquet")
+    spark_rows = {r.seq: r.timestamp for r in cl.generate_clicks(spark, str(tmp_path)).collect()}
+    assert len(spark_rows) == len(ids) and all(len(t) == 24 for t in spark_rows.values())
+    assert spark_rows[-1] == "2023-12-31T23:59:55.500Z" and spark_rows[ends[1]] == spark_rows[ends[0] - 1] == "9999-12-31T23:59:55.500Z"
+    assert spark_rows[ends[0]] == spark_rows[ends[1] + 1] == "0001-01-01T00:00:00.000Z"
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_classifier_held_out_auc(spark, folder):
     from clickscore.operators import classifier
