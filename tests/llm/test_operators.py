@@ -354,6 +354,24 @@ def test_base_score_counts_words_of_training_texts(spark, odd_docs):
         assert row.score < 0
 
 
+@needs_tokenizers
+def test_unseen_strings_cost_no_more_than_unseen_words(spark):
+    """Made-up texts: the last ones are long strings of signs that no training text has."""
+    draw = random.Random(5)
+    rows = [(i, prose(i, 60)) for i in range(60)]
+    rows += [(100 + i, " ".join("".join(draw.choices("qxzjkvQXZ0123456789+/", k=80)) for _ in range(10))) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_scores.language_scores(docs, F.col("doc_id") < 50, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
+    assert len(got) == 65 and all(math.isfinite(r.score) and r.score > r.base_score - 0.302 for r in got)
+
+
+def test_unlikely_subwords_have_finite_scores():
+    model = attention.AttentionModel.new()
+    model.weights["group_bias"][:2] = -200, 200
+    targets = np.zeros((1, attention.WINDOW), np.int64)
+    assert np.isfinite(model.log_probabilities(targets, targets, np.ones(targets.shape, bool))).all()
+
+
 def labelled(spark):
     """Made-up texts: one in four is toxic (has bad words), one in four is of low quality (shouts)."""
     rows = []
