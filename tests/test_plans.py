@@ -69,3 +69,14 @@ def test_counts_and_rejects_parse_once_and_hash(spark, small, monkeypatch):
     assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     plan = _plan(seen[0])
     assert "HashAggregate" in plan and "SortAggregate" not in plan and plan.count("FileScan") == 1
+
+
+def test_click_features_are_joined_by_narrow_keys(spark):
+    """Clicks made up for the test. No shuffle is dealt by the texts of cookies, campaigns or times."""
+    from clickscore.operators.classifier import click_features
+    clicks = spark.createDataFrame([(1, "k", "a", True, "2026-03-02T00:00:00.5Z"), (2, None, "a", None, None)],
+                                   "seq long, cookie string, campId string, isFake boolean, timestamp string")
+    features = click_features(clicks)
+    shuffles = [line for line in _plan(features).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(re.search(r"\b(cookie|campId|timestamp|_cookie_text)#", line) for line in shuffles)
+    assert sorted(features.columns)[:2] == ["campaign_clicks", "campaign_cookies"] and features.count() == 2
