@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscore.llm.text import BASE, ROW_BITS, TABLE_BITS, bit_table, mix, slices, split_as_written, word_hashes
+from clickscore.llm.text import BASE, ROW_BITS, TABLE_BITS, bit_table, mix, slices, split_as_written, with_likely, word_hashes
 from clickscore.session import stored
 
 #: Differences of these positions give every number modulo the period.
@@ -99,7 +99,7 @@ def _scan(docs: DataFrame, rows: Callable[[Words, pa.RecordBatch], dict], schema
     """What ``rows`` makes of all texts, a few at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=1 << 21):
+        for batch in slices(batches, size=1 << 19):
             yield pa.RecordBatch.from_pydict(rows(Words(batch.column("text")), batch))
 
     return docs.mapInArrow(read, schema)
@@ -205,19 +205,14 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFr
     have no words. Columns named n_words or n_removed are replaced; others pass through.
     """
     ranges = stored(repeated_ranges(docs, window_words), "repeated_passages")
-    touched = docs.sparkSession.sparkContext.broadcast(_bits(ranges.select(F.xxhash64("doc_id", "text_hash").alias("key"))))
-
-    @F.arrow_udf(T.BooleanType())
-    def may_have_ranges(keys: pa.Array) -> pa.Array:
-        return pa.array(_may_hold(touched.value, keys.to_numpy().view(np.uint64)))
-
-    # only texts that may lose words are shuffled to their ranges
-    rows = docs.select(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("row"),
-                       may_have_ranges(F.xxhash64("doc_id", F.hash("text"))).alias("touched"))
+    # only texts that may lose words are shuffled to their ranges; found without Python, so that a task needs one Python process, not two
+    rows = docs.select(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("document"))
+    touched = bit_table(ranges.select(F.xxhash64("doc_id", "text_hash").alias("key")), "key")
+    rows = with_likely(rows, F.xxhash64("document.doc_id", F.hash("document.text")), touched, "touched")
     joined = rows.where("touched").join(
-        ranges, rows["row.doc_id"].eqNullSafe(ranges["doc_id"]) & (F.hash("row.text") == ranges["text_hash"]), "left").select("row", "ranges")
-    whole = rows.where("not touched").select("row", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
-    left = joined.union(whole).select("row", _left("row.text", "ranges").alias("left"))
+        ranges, rows["document.doc_id"].eqNullSafe(ranges["doc_id"]) & (F.hash("document.text") == ranges["text_hash"]), "left").select("document", "ranges")
+    whole = rows.where("not touched").select("document", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
+    left = joined.union(whole).select("document", _left("document.text", "ranges").alias("left"))
     names = [name for name in docs.columns if name not in ("n_words", "n_removed")]
-    return left.select(*(F.col("left.text") if name == "text" else F.col("row").getField(name).alias(name) for name in names),
+    return left.select(*(F.col("left.text") if name == "text" else F.col("document").getField(name).alias(name) for name in names),
                        "left.n_words", "left.n_removed")

@@ -68,3 +68,10 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert repeated_passages.without_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_task_needs_one_python_process(spark, capsys):
+    """Each process keeps its own copy of what it reads, so two at a time would take twice the memory.
+    Texts that may lose words and all others are read by different tasks."""
+    repeated_passages.without_repeated_passages(spark.createDataFrame(made_up(), DOCS)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
