@@ -316,7 +316,8 @@ def test_windows_to_learn_from_cover_every_text():
     _, _, scored, at = attention.windowed(np.zeros(bounds[-1], np.int64), bounds)
     rows = attention.spread(scored, 8)
     texts = np.searchsorted(bounds, at[rows][:, 0], "right")
-    assert len(np.unique(texts)) == 6 and len(scored) / 8 <= len(rows) <= len(scored) / 8 + 6
+    assert sorted(rows) == list(range(len(scored)))
+    assert len(np.unique(texts[:len(scored) // 8 + 6])) == 6
 
 
 @needs_tokenizers
@@ -340,6 +341,18 @@ def test_language_model_learns_from_every_training_text(spark):
     assert language_scores.learn_from_all(start, texts.limit(0), place, tokenizer) == (start, 0)
 
 
+@needs_tokenizers
+def test_language_model_learns_from_every_window(spark):
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        tokenizer = file.read()
+    rows = [prose(i, 40 * i) for i in range(8)]
+    place = np.arange(32_000) % attention.KNOWN
+    pieces, bounds = language_scores._subwords(pa.array(rows), tokenizer)
+    start = attention.train(place[pieces], bounds, steps=1)
+    _, seen = language_scores.learn_from_all(start, spark.createDataFrame([(t,) for t in rows], "text string"), place, tokenizer)
+    assert seen == len(attention.windows(bounds)[0])
+
+
 @needs_tokenizers
 def test_base_score_counts_words_of_training_texts(spark, odd_docs):
     rows = [r for r in odd_rows() if r[0] != 9] + [(9, "same row", "b", "x", "y")]
