@@ -28,6 +28,8 @@ from clickscore.session import stored
 
 #: Low bits of a pick, which hold the word's place; the others are of its hash.
 PLACE = (1 << 31) - 1
+#: Bytes of a word's hash as text. Its first bit is always set, so that all have the same length.
+DIGITS = 16
 
 
 def words_of(text: Column) -> Column:
@@ -52,6 +54,16 @@ def _least(items: Column, width: int) -> Column:
     return _let(_least(items, half), lambda a: F.zip_with(a, F.slice(a, width - half + 1, F.size(a)), lambda x, y: F.least(x, y)))
 
 
+def _digits(hashes: Column) -> Column:
+    """All hashes one after the other in ``DIGITS`` bytes each, so that those of a run of words are one piece."""
+    return F.array_join(F.transform(hashes, lambda x: F.hex(x.bitwiseOR(F.lit(-1 << 63)))), "").cast("binary")
+
+
+def _run(digits: Column, at: Column, words: Column | int) -> Column:
+    """A hash of ``words`` words from place ``at`` on."""
+    return F.xxhash64(F.substring(digits, at * DIGITS + 1, F.lit(words) * DIGITS))
+
+
 def stretches(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
     """doc_id, text_hash, at, windows, gram, words: every text's stretches with the place of
     their first window, their number of windows, and the hashes of their gram and of all their words."""
@@ -67,20 +79,22 @@ def stretches(docs: DataFrame, gram_words: int, run_words: int) -> DataFrame:
         picks = F.array_distinct(F.slice(_least(F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))),
                                                 width), 1, windows))
 
-        def cut(picks: Column) -> Column:
+        def cut(picks: Column, digits: Column) -> Column:
             # the next pick takes over when a window reaches it, if it is less, or else when windows have left the one before
-            starts = F.transform(picks, lambda pick, i: _let(F.get(picks, i - 1), lambda last: F.when(i == 0, 0).when(
-                pick < last, place(pick) - width + 1).otherwise(place(last) + 1)))
-            return _let(starts, lambda starts: F.zip_with(picks, F.transform(starts, lambda at, i: F.struct(
-                at.alias("at"), (F.coalesce(F.get(starts, i + 1), windows) - at).alias("windows"))), lambda pick, span: F.struct(
-                    span["at"].alias("at"), span["windows"].alias("windows"),
-                    F.xxhash64(F.slice(hashes, place(pick) + 1, gram_words)).alias("gram"),
-                    F.xxhash64(F.slice(hashes, span["at"] + 1, span["windows"] + run_words - 1)).alias("words"))))
+            starts = F.transform(picks, lambda pick, i: F.when(i == 0, 0).when(
+                pick < F.get(picks, i - 1), place(pick) - width + 1).otherwise(place(F.get(picks, i - 1)) + 1))
+            spans = _let(starts, lambda starts: F.transform(starts, lambda at, i: F.struct(
+                at.alias("at"), (F.coalesce(F.get(starts, i + 1), windows) - at).alias("windows"))))
+            return F.zip_with(picks, spans, lambda pick, span: F.struct(
+                span["at"].alias("at"), span["windows"].alias("windows"), _run(digits, place(pick), gram_words).alias("gram"),
+                _run(digits, span["at"], span["windows"] + run_words - 1).alias("words")))
 
-        return F.when(windows > 0, _let(picks, cut))
+        return F.when(windows > 0, _let(picks, lambda picks: _let(_digits(hashes), lambda digits: cut(picks, digits))))
 
+    # a text's own hash is taken before its stretches become rows, or Spark takes it again for each of them;
     # the outer form keeps Spark from computing everything a second time to see if there are stretches
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline_outer(_let(_hashes(F.col("text")), found))) \
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")) \
+        .select("doc_id", "text_hash", F.inline_outer(_let(_hashes(F.col("text")), found))) \
         .where(F.col("at").isNotNull())
 
 
@@ -127,12 +141,12 @@ def repeated_runs(docs: DataFrame, gram_words: int = 20, run_words: int = 50) ->
     texts = texts.join(parts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
                        (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
 
-    def single(hashes: Column) -> Column:
+    def single(digits: Column) -> Column:
         return F.flatten(F.transform("parts", lambda part: F.transform(
             F.sequence(part["at"], part["at"] + part["windows"] - 1),
-            lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, run_words)).alias("window")))))
+            lambda at: F.struct(at.alias("at"), _run(digits, at, run_words).alias("window")))))
 
-    windows = stored(texts.select("doc_id", "text_hash", F.inline_outer(_let(_hashes(F.col("text")), single))), "repeated_runs")
+    windows = stored(texts.select("doc_id", "text_hash", F.inline_outer(_let(_digits(_hashes(F.col("text"))), single))), "repeated_runs")
     partly = _later(windows, stored(_first_places(windows, "window"), "repeated_runs"), "window", F.lit(run_words))
     return (whole.union(partly).where(F.col("from") <= F.col("to")).groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("runs")))

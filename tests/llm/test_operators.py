@@ -113,6 +113,13 @@ def test_repeated_runs_keep_columns_of_any_name(spark):
     assert sorted(map(tuple, left.collect())) == [(1, text, "a", "r", 0), (2, "", "b", "s", 60)]
 
 
+def test_texts_are_hashed_before_their_stretches_become_rows(spark):
+    docs = spark.createDataFrame([(1, prose(1, 200))], "doc_id long, text string")
+    plan = repeated_lines.stretches(docs, 20, 50)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate", 1)
+    assert "xxhash64(text" in below and "xxhash64(text" not in above
+
+
 def test_repeated_runs_equal_brute_force(spark):
     """Passages that begin and end inside of sentences, or have no sentence at all."""
     draw = random.Random(8)
